@@ -2,6 +2,7 @@
 
 from terrace.operators.constraints import (
     ConstraintViolation,
+    check_table,
     conform_columns,
     enforce_not_null,
     enforce_unique,
@@ -13,6 +14,7 @@ from terrace.operators.keys import gapless_keys
 
 __all__ = [
     "ConstraintViolation",
+    "check_table",
     "conform_columns",
     "enforce_not_null",
     "enforce_unique",
