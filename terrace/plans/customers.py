@@ -170,6 +170,11 @@ def derive_dimension(feed_rows: DataFrame, landed_files: DataFrame) -> DataFrame
                         F.col("created_at").cast("timestamp_ntz"))
 
 
+def _parse_ts(text):
+    import datetime as dt
+    return dt.datetime.fromisoformat(text)
+
+
 # ------------------------------------------------------------------- batch by batch
 class CustomerLoader:
     """Runs the raw and dimension loads per batch against a ``TableStore``.
@@ -193,26 +198,46 @@ class CustomerLoader:
 
     def plan(self) -> list:
         """Batches in load order with their rows read and high-water mark before."""
-        return (batch_summary(self.feed_rows, self.landed_files)
-                .orderBy("batch_ts", "batch_id").collect())
+        batches = batch_summary(self.feed_rows, self.landed_files).orderBy("batch_ts", "batch_id").collect()
+        # One row per landed file: small, and read once for the whole run.
+        self._files: dict = {}
+        for f in self.landed_files.select("file_id", "batch_id", "landed_at").collect():
+            self._files.setdefault(f["batch_id"], []).append((f["file_id"], f["landed_at"]))
+        return batches
 
     def finished(self) -> set[int]:
-        return {int(p) for p in self.store.committed_parts(self.LOG)}
+        return {int(r["version"]) for r in self.store.commits(self.LOG, ["load"])}
 
     def dimension(self) -> DataFrame:
         return self.store.read(self.DIMENSION, DIMENSION_SCHEMA)
 
     def load_log(self) -> DataFrame:
-        return self.store.read(self.LOG, LOAD_LOG_SCHEMA)
+        """One row per finished batch, read from the store's commit log."""
+        rows = [tuple(json.loads(r["info"])[c] for c in LOAD_LOG_SCHEMA.names)
+                for r in self.store.commits(self.LOG, ["load"])]
+        for i, r in enumerate(rows):
+            rows[i] = (r[0], _parse_ts(r[1]), *r[2:])
+        return self.spark.createDataFrame(rows, LOAD_LOG_SCHEMA)
+
+    def _log(self, batch, raw_rows, status, added) -> None:
+        """Record the batch as finished: one commit-log entry after its loads commit."""
+        row = {"batch_id": int(batch["batch_id"]), "run_ts": batch["batch_ts"].isoformat(),
+               "rows_read": int(batch["rows_read"]), "raw_rows": int(raw_rows or 0),
+               "high_water": int(batch["high_water_before"]) + int(batch["rows_read"]),
+               "dimension_status": status, "dimension_rows": int(added)}
+        self.store.commit(self.LOG, "load", str(batch["batch_id"]), row)
 
     def raw(self) -> DataFrame:
         return self.store.read(self.RAW, RAW_SCHEMA)
 
     def batch_lines(self, batch) -> DataFrame:
         """The batch's feed lines; its file ids (a handful) are pushed into the feed scan."""
-        files = self.landed_files.where(F.col("batch_id") == batch["batch_id"]).select("file_id", "landed_at")
-        ids = [r["file_id"] for r in files.collect()]
-        return self.feed_rows.where(F.col("file_id").isin(*ids)).join(F.broadcast(files), "file_id")
+        if not hasattr(self, "_files"):
+            self.plan()
+        files = self._files.get(batch["batch_id"], [])
+        ids = [f for f, _ in files]
+        arrivals = self.spark.createDataFrame(files, "file_id long, landed_at timestamp_ntz")
+        return self.feed_rows.where(F.col("file_id").isin(*ids)).join(F.broadcast(arrivals), "file_id")
 
     def load_raw(self, batch, fallback: DataFrame | None = None):
         lines = self.batch_lines(batch)
@@ -250,10 +275,7 @@ class CustomerLoader:
 
     def log_raw_only(self, batch, raw_rows) -> None:
         """Load-log row for a raw load run on its own (no dimension run)."""
-        row = (int(batch["batch_id"]), batch["batch_ts"], int(batch["rows_read"]), int(raw_rows or 0),
-               int(batch["high_water_before"]) + int(batch["rows_read"]), "not_run", 0)
-        self.store.append(self.spark.createDataFrame([row], LOAD_LOG_SCHEMA).coalesce(1), self.LOG,
-                          str(batch["batch_id"]))
+        self._log(batch, raw_rows, "not_run", 0)
 
     def run_batch(self, batch, stop_at: str | None = None) -> None:
         raw = self.load_raw(batch)
@@ -262,10 +284,7 @@ class CustomerLoader:
         status, added = self.load_dimension(batch)
         if stop_at == "after_dimension":
             raise InterruptedError("stopped after dimension append")
-        row = (int(batch["batch_id"]), batch["batch_ts"], int(batch["rows_read"]), int(raw.rows or 0),
-               int(batch["high_water_before"]) + int(batch["rows_read"]), status, int(added))
-        self.store.append(self.spark.createDataFrame([row], LOAD_LOG_SCHEMA).coalesce(1), self.LOG,
-                          str(batch["batch_id"]))
+        self._log(batch, raw.rows, status, added)
 
     def run(self, batches: set[int] | None = None) -> DataFrame:
         """Load every unfinished batch (or only ``batches``) in order; return the dimension.
