@@ -21,10 +21,11 @@ def _col(c) -> Column:
 def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key where repeated deliveries of a key are identical copies.
 
-    Any copy may be kept, so Spark's hash-aggregate dedup (with map-side combine) is
-    used rather than an ordered window.
+    Copies are equal in every column, so ``distinct`` keeps exactly one row per key;
+    it is a hash aggregate with map-side combine (``dropDuplicates`` on the key alone
+    would keep ``first`` of each other column, a sort-based aggregate for strings).
     """
-    return df.dropDuplicates(list(keys))
+    return df.distinct()
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence, keep_null_keys: bool = True,

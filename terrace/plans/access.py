@@ -63,7 +63,7 @@ def exception_overruns(grants: DataFrame, audit: DataFrame) -> DataFrame:
     """Time-bound exceptions approved for too long, or still used after expiry."""
     exc = grants.where(F.col("expires_at").isNotNull()).select(
         "grant_id", "user_id", "dataset", "granted_at", "expires_at")
-    allowed = events(audit.where(F.col("outcome") == "allow")).select(
+    allowed = events(audit.where(F.col("outcome") == "allow"), ["user_id", "dataset", "event_ts"]).select(
         "user_id", "dataset", "event_ts")
     # Pre-aggregate events per (user, dataset, time) before the range join.
     per_ts = allowed.groupBy("user_id", "dataset", "event_ts").agg(F.count(F.lit(1)).alias("n"))
@@ -82,7 +82,8 @@ def exception_overruns(grants: DataFrame, audit: DataFrame) -> DataFrame:
 def access_without_grant(audit: DataFrame, grants: DataFrame) -> DataFrame:
     """Allowed data accesses with no grant active at that moment in either system."""
     ev = events(audit.where((F.col("outcome") == "allow") & F.col("dataset").isNotNull()
-                            & F.col("action").isin(*DATA_ACTIONS)))
+                            & F.col("action").isin(*DATA_ACTIONS)),
+                ["event_ts", "user_id", "role", "dataset", "action"])
     g = grants.select("user_id", "dataset", "granted_at", "revoked_at", "expires_at").alias("g")
     cond = ((F.col("e.user_id") == F.col("g.user_id")) & (F.col("e.dataset") == F.col("g.dataset"))
             & active_at(F.col("e.event_ts"), "g."))

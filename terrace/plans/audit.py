@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrace.functions.hashing import row_hash
-from terrace.operators.dedup import one_per_key
 
 AUDIT_COLUMNS = ["event_id", "event_ts", "user_id", "role", "dataset", "action", "outcome",
                  "source_ip", "request_id", "detail", "ingested_at"]
@@ -41,9 +40,17 @@ SCHEMA_CHANGE_ACTIONS = ("ddl_alter", "schema_migration")
 AUTH_FAILURE_ACTIONS = ("login_failed", "authz_denied")
 
 
-def events(audit: DataFrame) -> DataFrame:
-    """One row per event id (repeated deliveries are identical copies)."""
-    return one_per_key(audit, ["event_id"])
+def events(audit: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per event id, keeping ``columns`` (default: all).
+
+    Repeated deliveries are identical copies, so ``distinct`` over the event id and
+    the needed columns is one row per event: a hash aggregate with map-side combine,
+    and only those columns are read from the scan.
+    """
+    cols = list(columns or audit.columns)
+    if "event_id" not in cols:
+        cols = ["event_id", *cols]
+    return audit.select(*cols).distinct()
 
 
 def month_start(c) -> F.Column:
@@ -60,7 +67,7 @@ def audit_search(audit: DataFrame, start, end, **equals) -> DataFrame:
         F.col("event_ts") < F.lit(end).cast("timestamp_ntz"))
     for name, value in equals.items():
         cond = cond & (F.col(name) == F.lit(value))
-    return events(audit.where(cond)).select(*AUDIT_COLUMNS)
+    return events(audit.where(cond), AUDIT_COLUMNS).select(*AUDIT_COLUMNS)
 
 
 def export_records(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
@@ -77,7 +84,7 @@ def audit_anomalies(audit: DataFrame, z_limit: float = 3.0) -> DataFrame:
     """User-days whose event count is more than ``z_limit`` deviations above the
     user's mean for that month (months with under two active days, or no spread,
     give nothing)."""
-    daily = (events(audit).groupBy("user_id", F.to_date("event_ts").alias("event_date"))
+    daily = (events(audit, ["user_id", "event_ts"]).groupBy("user_id", F.to_date("event_ts").alias("event_date"))
              .agg(F.count(F.lit(1)).alias("events")))
     month = Window.partitionBy("user_id", month_start("event_date"))
     stats = daily.select(
@@ -139,7 +146,8 @@ def digest_differences(original: DataFrame, copy: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- reports
 def privileged_activity(audit: DataFrame) -> DataFrame:
     """Monthly administrative and privileged-role actions per user, role and action."""
-    ev = events(audit.where(F.col("action").isin(*PRIVILEGED_ACTIONS) | F.col("role").isin(*PRIVILEGED_ROLES)))
+    ev = events(audit.where(F.col("action").isin(*PRIVILEGED_ACTIONS) | F.col("role").isin(*PRIVILEGED_ROLES)),
+                ["event_ts", "user_id", "role", "action", "dataset"])
     return (ev.groupBy(month_start("event_ts").alias("month_start"), "user_id", "role", "action")
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("dataset").alias("datasets"),
                  F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")))
@@ -147,7 +155,7 @@ def privileged_activity(audit: DataFrame) -> DataFrame:
 
 def auth_failure_spikes(audit: DataFrame, threshold: int = 10) -> DataFrame:
     """Clock hours in which a user had at least ``threshold`` failed logins or denials."""
-    ev = events(audit.where(F.col("action").isin(*AUTH_FAILURE_ACTIONS)))
+    ev = events(audit.where(F.col("action").isin(*AUTH_FAILURE_ACTIONS)), ["user_id", "event_ts", "source_ip"])
     return (ev.groupBy("user_id", F.date_trunc("hour", "event_ts").cast("timestamp_ntz").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("failures"), F.count_distinct("source_ip").alias("source_ips"))
             .where(F.col("failures") >= threshold))
@@ -155,7 +163,8 @@ def auth_failure_spikes(audit: DataFrame, threshold: int = 10) -> DataFrame:
 
 def ddl_change_history(audit: DataFrame) -> DataFrame:
     """Numbered schema changes per dataset with the previous change's time."""
-    ev = events(audit.where(F.col("action").isin(*SCHEMA_CHANGE_ACTIONS) & F.col("dataset").isNotNull()))
+    ev = events(audit.where(F.col("action").isin(*SCHEMA_CHANGE_ACTIONS) & F.col("dataset").isNotNull()),
+                ["dataset", "event_ts", "user_id", "role", "action"])
     w = Window.partitionBy("dataset").orderBy("event_ts", "event_id")
     return ev.select("dataset", F.row_number().over(w).cast("bigint").alias("change_no"), "event_id",
                      "event_ts", "user_id", "role", "action", F.lag("event_ts").over(w).alias("previous_ts"))
@@ -164,7 +173,8 @@ def ddl_change_history(audit: DataFrame) -> DataFrame:
 def pii_access(audit: DataFrame, catalog: DataFrame) -> DataFrame:
     """Monthly allowed reads and exports of personal-data datasets per user."""
     pii = catalog.where(F.col("classification") == "pii").select("dataset")
-    ev = events(audit.where((F.col("outcome") == "allow") & F.col("action").isin("select", "export")))
+    ev = events(audit.where((F.col("outcome") == "allow") & F.col("action").isin("select", "export")),
+                ["dataset", "event_ts", "user_id", "action"])
     ev = ev.join(F.broadcast(pii), "dataset", "left_semi")  # the catalog: one row per dataset
     return (ev.groupBy(month_start("event_ts").alias("month_start"), "dataset", "user_id")
             .agg(F.count_if(F.col("action") == "select").alias("reads"),
@@ -174,7 +184,8 @@ def pii_access(audit: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def access_rollup_daily(audit: DataFrame) -> DataFrame:
     """Daily events, exact distinct users and denials per dataset and action."""
-    return (events(audit).groupBy(F.to_date("event_ts").alias("event_date"), "dataset", "action")
+    return (events(audit, ["event_ts", "dataset", "action", "user_id", "outcome"])
+            .groupBy(F.to_date("event_ts").alias("event_date"), "dataset", "action")
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"),
                  F.count_if(F.col("outcome") == "deny").alias("denied")))
 
@@ -182,7 +193,7 @@ def access_rollup_daily(audit: DataFrame) -> DataFrame:
 def top_export_datasets(audit: DataFrame, top: int = 5) -> DataFrame:
     """Top datasets by allowed exports per month, competition ranking, ties kept."""
     ev = events(audit.where((F.col("action") == "export") & (F.col("outcome") == "allow")
-                            & F.col("dataset").isNotNull()))
+                            & F.col("dataset").isNotNull()), ["event_ts", "dataset"])
     counts = ev.groupBy(month_start("event_ts").alias("month_start"), "dataset").agg(
         F.count(F.lit(1)).alias("exports"))
     w = Window.partitionBy("month_start").orderBy(F.col("exports").desc())
@@ -199,7 +210,7 @@ def latest_activity_per_user(audit: DataFrame) -> DataFrame:
 
 def request_trace(audit: DataFrame) -> DataFrame:
     """Per request id: users, time span, event count, ordered actions, any denial."""
-    ev = events(audit)
+    ev = events(audit, ["request_id", "user_id", "event_ts", "action", "outcome"])
     steps = F.sort_array(F.collect_list(F.struct("event_ts", "event_id", "action")))
     return (ev.groupBy("request_id")
             .agg(F.sort_array(F.collect_set("user_id")).alias("user_ids"),
@@ -218,7 +229,7 @@ def approx_distinct_users_daily(audit: DataFrame, rsd: float = 0.01) -> DataFram
 
 def ingest_lag_quantiles(audit: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 95th and 99th percentile of arrival delay per day."""
-    ev = events(audit).select(
+    ev = events(audit, ["event_ts", "ingested_at"]).select(
         F.to_date("event_ts").alias("event_date"),
         (F.unix_micros(F.col("ingested_at").cast("timestamp")) -
          F.unix_micros(F.col("event_ts").cast("timestamp"))).cast("double").alias("us"))

@@ -44,7 +44,7 @@ def governance_scorecard(spark: SparkSession, catalog: DataFrame, audit: DataFra
                          cases: DataFrame, feed_rows: DataFrame, landed_files: DataFrame,
                          purchases: DataFrame, as_of=SCORECARD_DATE) -> DataFrame:
     month = F.trunc("event_ts", "month")
-    access = (events(audit.where(F.col("dataset").isNotNull()))
+    access = (events(audit.where(F.col("dataset").isNotNull()), ["event_ts", "dataset", "outcome", "user_id"])
               .groupBy(month.alias("month_start"), "dataset")
               .agg(F.count_if(F.col("outcome") == "allow").alias("allowed_events"),
                    F.count_if(F.col("outcome") == "deny").alias("denied_events"),
