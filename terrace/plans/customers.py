@@ -36,6 +36,7 @@ from terrace.functions.emails import is_valid_email
 from terrace.operators.constraints import ConstraintViolation
 from terrace.operators.dedup import first_per_key
 from terrace.operators.keys import gapless_keys
+from terrace.operators.tables import insert_if_absent, project_rename, stamp_load_time
 from terrace.store import TableStore
 
 RAW_SCHEMA = T.StructType([
@@ -108,8 +109,7 @@ def number_lines(lines: DataFrame, high_water: int = 0) -> DataFrame:
 def raw_snapshot(numbered: DataFrame, run_ts) -> DataFrame:
     """First line per exact e-mail (NULL e-mails all kept), stamped with the run time."""
     kept = first_per_key(numbered.select("id", "name", "email"), ["email"], ["id"], keep_null_keys=True)
-    return kept.select("id", "name", "email",
-                       F.lit(run_ts).cast("timestamp_ntz").alias("ingestion_timestamp"))
+    return stamp_load_time(kept, "ingestion_timestamp", run_ts)
 
 
 @dataclass
@@ -130,11 +130,11 @@ def dimension_increment(spark: SparkSession, snapshot: DataFrame, dimension: Dat
                          F.count_if(F.col("email").isNotNull() & F.col("name").isNull()).alias("null_names")).first()
     if flags["null_emails"] or flags["null_names"]:
         return DimensionIncrement(True, spark.createDataFrame([], DIMENSION_SCHEMA))
-    lowered = selected.select(F.col("id").alias("customer_id"),
-                              F.lower("name").alias("customer_name"),
-                              F.lower("email").alias("customer_email"))
-    winners = first_per_key(lowered, ["customer_email"], ["customer_id"], keep_null_keys=False)
-    new = winners.join(dimension.select("customer_email"), "customer_email", "left_anti")
+    lowered = project_rename(selected, {"customer_id": "id", "customer_name": F.lower("name"),
+                                        "customer_email": F.lower("email")})
+    # Lower-casing can make two raw e-mails equal: the lowest id wins, then e-mails
+    # the dimension already holds are skipped (insert-only).
+    new = insert_if_absent(lowered, dimension, ["customer_email"], ["customer_id"])
     keyed = gapless_keys(new, ["customer_id"], "customer_key", start=max_key,
                          buckets=[F.floor(F.col("customer_id") / LINE_BUCKET_WIDTH)])
     rows = keyed.select("customer_key", "customer_id", "customer_name", "customer_email",

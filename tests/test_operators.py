@@ -54,3 +54,32 @@ def test_gapless_keys_random_large_bucket(spark):
     df = spark.createDataFrame(rows, "f long, line long")
     keyed = gapless_keys(df, ["f", "line"], "k").select("k").collect()
     assert sorted(r.k for r in keyed) == list(range(1, 3001))
+
+
+def test_latest_per_key_null_time_is_newest_and_ties_take_lowest_id(spark):
+    import datetime as dt
+
+    from terrace.operators import latest_per_key
+    t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    rows = [(1, "a", t1), (2, "a", t2), (3, "a", t2), (4, "b", None), (5, "b", t2), (6, None, t1), (7, None, t2)]
+    df = spark.createDataFrame(rows, "id long, k string, ts timestamp_ntz")
+    got = sorted(r.id for r in latest_per_key(df, ["k"], "ts", "id").collect())
+    assert got == [2, 4, 7]
+
+
+def test_insert_if_absent_adds_new_keys_only(spark):
+    from terrace.operators import insert_if_absent
+    target = spark.createDataFrame([("a@x", 1)], "e string, id long")
+    batch = spark.createDataFrame([("a@x", 5), ("b@x", 7), ("b@x", 6), (None, 8)], "e string, id long")
+    assert sorted(tuple(r) for r in insert_if_absent(batch, target, ["e"], ["id"]).collect()) == [("b@x", 6)]
+
+
+def test_source_fallback(spark):
+    import pytest
+
+    from terrace.operators import source_fallback
+    empty = spark.createDataFrame([], "name string")
+    sample = spark.createDataFrame([("Alice Example",)], "name string")
+    assert source_fallback(empty, sample).count() == 1
+    with pytest.raises(ValueError):
+        source_fallback(empty, None)
