@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrace.functions.emails import is_valid_email
-from terrace.operators.constraints import ConstraintViolation
+from terrace.operators.constraints import ConstraintViolation, check_table
 from terrace.operators.dedup import first_per_key
 from terrace.operators.keys import gapless_keys
 from terrace.operators.tables import insert_if_absent, project_rename, stamp_load_time
@@ -219,13 +219,16 @@ class CustomerLoader:
             rows[i] = (r[0], _parse_ts(r[1]), *r[2:])
         return self.spark.createDataFrame(rows, LOAD_LOG_SCHEMA)
 
+    @staticmethod
+    def _log_row(batch, raw_rows, status, added) -> dict:
+        return {"batch_id": int(batch["batch_id"]), "run_ts": batch["batch_ts"].isoformat(),
+                "rows_read": int(batch["rows_read"]), "raw_rows": int(raw_rows or 0),
+                "high_water": int(batch["high_water_before"]) + int(batch["rows_read"]),
+                "dimension_status": status, "dimension_rows": int(added)}
+
     def _log(self, batch, raw_rows, status, added) -> None:
         """Record the batch as finished: one commit-log entry after its loads commit."""
-        row = {"batch_id": int(batch["batch_id"]), "run_ts": batch["batch_ts"].isoformat(),
-               "rows_read": int(batch["rows_read"]), "raw_rows": int(raw_rows or 0),
-               "high_water": int(batch["high_water_before"]) + int(batch["rows_read"]),
-               "dimension_status": status, "dimension_rows": int(added)}
-        self.store.commit(self.LOG, "load", str(batch["batch_id"]), row)
+        self.store.commit(self.LOG, "load", str(batch["batch_id"]), self._log_row(batch, raw_rows, status, added))
 
     def raw(self) -> DataFrame:
         return self.store.read(self.RAW, RAW_SCHEMA)
@@ -247,18 +250,26 @@ class CustomerLoader:
             lines = fallback
         numbered = number_lines(lines, int(batch["high_water_before"]))
         snapshot = raw_snapshot(numbered, batch["batch_ts"])
-        version = f"{batch['batch_id']}-{uuid.uuid4().hex[:8]}"
+        version = f"b{batch['batch_id']}-{uuid.uuid4().hex[:8]}"
         result = self.store.publish(snapshot, self.RAW, version, required=["id"], keys=["id"],
                                     info={"batch_id": batch["batch_id"]})
         if not result.published:
             raise ConstraintViolation(f"raw snapshot of batch {batch['batch_id']} refused", result.report)
         return result
 
+    def committed_part_rows(self) -> dict[int, int]:
+        """Rows of each batch's committed dimension part, by batch id."""
+        out = {}
+        for r in self.store.commits(self.DIMENSION, ["part"]):
+            info = json.loads(r["info"])
+            out[int(info["batch_id"])] = out.get(int(info["batch_id"]), 0) + int(info.get("rows", 0))
+        return out
+
     def load_dimension(self, batch) -> tuple[str, int]:
         part = str(batch["batch_id"])
-        if part in self.store.committed_parts(self.DIMENSION):
-            rows = [r for r in self.store.commits(self.DIMENSION, ["part"]) if r["version"] == part]
-            return "ok", int(json.loads(rows[-1]["info"]).get("rows", 0))
+        done = self.committed_part_rows()
+        if int(batch["batch_id"]) in done:
+            return "ok", done[int(batch["batch_id"])]
         snapshot = self.raw()
         dimension = self.dimension()
         # Keys run 1..n without gaps, so the largest key is the rows appended so far.
@@ -268,7 +279,7 @@ class CustomerLoader:
             return "failed", 0
         # New e-mails are anti-joined against the dimension, and the written part is
         # checked for repeats before it is committed, so e-mails stay unique.
-        rows = self.store.append(inc.rows, self.DIMENSION, part, {"batch_id": batch["batch_id"]},
+        rows = self.store.append(inc.rows, self.DIMENSION, part, {"batch_id": int(batch["batch_id"])},
                                  required=["customer_key", "customer_id", "customer_name", "customer_email"],
                                  keys=["customer_email"])
         return "ok", rows
@@ -286,19 +297,112 @@ class CustomerLoader:
             raise InterruptedError("stopped after dimension append")
         self._log(batch, raw.rows, status, added)
 
-    def run(self, batches: set[int] | None = None) -> DataFrame:
-        """Load every unfinished batch (or only ``batches``) in order; return the dimension.
-
-        Batches are taken strictly in order: a batch outside ``batches`` that is not
-        finished stops the run, so a later batch never overtakes an earlier one.
-        """
+    def pending(self, batches: set[int] | None = None) -> list:
+        """Unfinished batches in load order (stopping at the first one not in ``batches``)."""
         done = self.finished()
+        out = []
         for batch in self.plan():
             if batch["batch_id"] in done:
                 continue
             if batches is not None and batch["batch_id"] not in batches:
                 break
-            self.run_batch(batch)
+            out.append(batch)
+        return out
+
+    def run(self, batches: set[int] | None = None, stop_after: int | None = None,
+            stage_only: bool = False) -> DataFrame:
+        """Load every unfinished batch (or the leading ones in ``batches``); return the dimension.
+
+        All pending batches are computed in one distributed pass: one job writes each
+        batch's raw snapshot as its own version folder, one job checks them (and
+        finds the batches whose dimension run fails), one job writes each batch's new
+        dimension rows as its own part. Then, batch by batch in order, one atomic
+        commit publishes the snapshot, appends the part and records the load-log row.
+        Because ids rise with batch order, this equals loading the batches one after
+        another. A stop before a commit leaves only unlisted folders, which the rerun
+        replaces. ``stop_after`` and ``stage_only`` stop a run on purpose (drills).
+        """
+        todo = self.pending(batches)
+        if not todo:
+            return self.dimension()
+        run_id = uuid.uuid4().hex[:8]
+        versions = {int(b["batch_id"]): f"b{b['batch_id']}-{run_id}" for b in todo}
+        meta = self.spark.createDataFrame(
+            [(int(b["batch_id"]), b["batch_ts"], versions[int(b["batch_id"])]) for b in todo],
+            "batch_id long, batch_ts timestamp_ntz, v string")
+        files = [(f, int(b["batch_id"]), t) for b in todo for f, t in self._files.get(b["batch_id"], [])]
+        arrivals = self.spark.createDataFrame(files, "file_id long, batch_id long, landed_at timestamp_ntz")
+        # One row per pending batch and per landed file: small, broadcast to the scan.
+        lines = (self.feed_rows.where(F.col("file_id").isin(*[f for f, _, _ in files]))
+                 .join(F.broadcast(arrivals), "file_id").join(F.broadcast(meta), "batch_id"))
+        numbered = gapless_keys(lines, BATCH_ORDER + LINE_ORDER, "id", start=int(todo[0]["high_water_before"]),
+                                buckets=[F.col("batch_ts"), F.col("batch_id")] + _line_buckets())
+        raw = first_per_key(numbered.select("v", "id", "name", "email", "batch_ts"), ["v", "email"], ["id"],
+                            keep_null_keys=True)
+        self.store.stage_partitions(raw.select("id", "name", "email", F.col("batch_ts").alias("ingestion_timestamp"),
+                                               "v"), self.RAW, "v")
+        staged = (self.spark.read.parquet(self.store.table_path(self.RAW))
+                  .where(F.col("v").isin(*versions.values())))
+        # Checks of the written snapshots, and the dimension run's failure rule.
+        raw_stats = {r["v"]: r for r in staged.groupBy("v").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("id").isNull()).alias("null_ids"),
+            (F.count(F.lit(1)) - F.count_distinct("id")).alias("dup_ids"),
+            F.count_if(F.col("email").isNull()).alias("null_emails"),
+            F.count_if(F.col("email").isNotNull() & F.col("name").isNull()).alias("null_names")).collect()}
+        ok, failed = [], set()
+        already = self.committed_part_rows()  # appended before a stop, not yet logged
+        for b in todo:
+            stats = raw_stats.get(versions[int(b["batch_id"])])
+            if stats is None:
+                raise ConstraintViolation(f"batch {b['batch_id']} has no rows and no fallback")
+            if stats["null_ids"] or stats["dup_ids"]:
+                raise ConstraintViolation(f"raw snapshot of batch {b['batch_id']} breaks its key")
+            if stats["null_emails"] or stats["null_names"]:
+                failed.add(int(b["batch_id"]))
+            elif int(b["batch_id"]) not in already:
+                ok.append(versions[int(b["batch_id"])])
+        max_key = sum(json.loads(r["info"]).get("rows", 0) for r in self.store.commits(self.DIMENSION, ["part"]))
+        added = {}
+        if ok:
+            candidates = staged.where(F.col("v").isin(*ok)).join(F.broadcast(meta), "v")
+            # Part folders are named per run, so folders left by a stopped run are
+            # never mistaken for this run's output.
+            lowered = project_rename(candidates, {
+                "customer_id": "id", "customer_name": F.lower("name"), "customer_email": F.lower("email"),
+                "created_at": "batch_ts", "part": F.concat(F.lit("b"), F.col("batch_id").cast("string"),
+                                                            F.lit(f"-{run_id}"))})
+            new = insert_if_absent(lowered, self.dimension(), ["customer_email"], ["customer_id"])
+            keyed = gapless_keys(new, ["customer_id"], "customer_key", start=int(max_key),
+                                 buckets=[F.floor(F.col("customer_id") / LINE_BUCKET_WIDTH)])
+            self.store.stage_partitions(keyed.select(*DIMENSION_SCHEMA.names, "part"), self.DIMENSION, "part")
+            parts = [f"b{v.split('-')[0][1:]}-{run_id}" for v in ok]
+            written = (self.spark.read.parquet(self.store.table_path(self.DIMENSION))
+                       .where(F.col("part").isin(*parts)))
+            _, report = check_table(written, ["customer_key", "customer_id", "customer_name", "customer_email"],
+                                    ["customer_email"])
+            if report:
+                raise ConstraintViolation("new dimension rows break the dimension's rules", report)
+            added = {r["part"]: r["n"] for r in written.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
+        if stage_only:
+            raise InterruptedError("stopped after staging, before any commit")
+        for i, b in enumerate(todo):
+            if stop_after is not None and i >= stop_after:
+                raise InterruptedError(f"stopped after {i} batch commits")
+            version = versions[int(b["batch_id"])]
+            n_raw = int(raw_stats[version]["rows"])
+            status = "failed" if int(b["batch_id"]) in failed else "ok"
+            part = f"b{b['batch_id']}-{run_id}"
+            entries = [(self.RAW, "version", version, {"rows": n_raw, "batch_id": int(b["batch_id"])})]
+            if status == "ok" and int(b["batch_id"]) in already:
+                n_dim = already[int(b["batch_id"])]
+            elif status == "ok":
+                n_dim = int(added.get(part, 0))
+                if n_dim:
+                    entries.append((self.DIMENSION, "part", part, {"rows": n_dim, "batch_id": int(b["batch_id"])}))
+            else:
+                n_dim = 0
+            entries.append((self.LOG, "load", str(b["batch_id"]), self._log_row(b, n_raw, status, n_dim)))
+            self.store.commit_many(entries)
         return self.dimension()
 
 

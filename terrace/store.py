@@ -70,6 +70,27 @@ class TableStore:
         if self._cache is not None:
             self._cache.append(T.Row(**dict(zip(LOG_SCHEMA.names, row))))
 
+    def commit_many(self, entries: Sequence[tuple[str, str, str, dict]]) -> None:
+        """Several commit entries in one single-file write: all take effect or none."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [(t, k, str(v), now, json.dumps(i or {}, default=str, sort_keys=True)) for t, k, v, i in entries]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        if self._cache is not None:
+            self._cache.extend(T.Row(**dict(zip(LOG_SCHEMA.names, r))) for r in rows)
+
+    def table_path(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    def stage_partitions(self, df: DataFrame, table: str, column: str) -> None:
+        """Write ``df`` as folders ``<table>/<column>=<value>/`` in one job.
+
+        Only the folders of the values present are replaced (dynamic overwrite); the
+        folders become versions (``column`` = 'v') or parts (``column`` = 'part') when
+        committed, and stay invisible to readers until then.
+        """
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(column).parquet(self.table_path(table)))
+
     def _entries(self) -> list:
         if self._cache is None:
             self._cache = self._log().orderBy("committed_at", "version").collect()
