@@ -491,9 +491,7 @@ def run_silver_customer_load(spark: SparkSession, folder: str) -> DataFrame:
     """Dimension load of the first batch's raw snapshot into an empty dimension."""
     loader = _loader(spark, folder, "silver_customer_load")
     first = loader.plan()[0]
-    loader.load_raw(first)
-    loader.load_dimension(first)
-    return loader.dimension()
+    return loader.run({first["batch_id"]})
 
 
 def run_customer_dimension_replay(spark: SparkSession, folder: str) -> DataFrame:
