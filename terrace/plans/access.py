@@ -112,7 +112,14 @@ def _read(spark, folder, name):
 
 
 def run_grant_reconciliation(spark, folder: str) -> DataFrame:
-    return grant_reconciliation(_read(spark, folder, "access_grants"), REVIEW_DATE)
+    """Reconcile grants and send the report to reviewers with the review notices."""
+    from terrace.session import run_folder
+    grants = _read(spark, folder, "access_grants")
+    report = grant_reconciliation(grants, REVIEW_DATE)
+    outbox = run_folder(spark, "grant_reconciliation")
+    report.write.mode("errorifexists").parquet(outbox + "/reconciliation")
+    review_due_notices(grants, REVIEW_DATE).write.mode("errorifexists").parquet(outbox + "/review_notices")
+    return spark.read.parquet(outbox + "/reconciliation")
 
 
 GRANT_RECONCILIATION_SQL = """

@@ -25,6 +25,7 @@ use this form so they need no sequential replay.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -39,6 +40,8 @@ from terrace.operators.keys import gapless_keys
 from terrace.operators.tables import insert_if_absent, project_rename, stamp_load_time
 from terrace.store import TableStore
 
+LOG = logging.getLogger(__name__)
+
 RAW_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -255,6 +258,7 @@ class CustomerLoader:
                                     info={"batch_id": batch["batch_id"]})
         if not result.published:
             raise ConstraintViolation(f"raw snapshot of batch {batch['batch_id']} refused", result.report)
+        LOG.info("batch %s: inserted %s row(s) into the raw snapshot", batch["batch_id"], result.rows)
         return result
 
     def committed_part_rows(self) -> dict[int, int]:
@@ -403,6 +407,8 @@ class CustomerLoader:
                 n_dim = 0
             entries.append((self.LOG, "load", str(b["batch_id"]), self._log_row(b, n_raw, status, n_dim)))
             self.store.commit_many(entries)
+            LOG.info("batch %s: raw snapshot %s row(s), dimension %s, %s row(s) added", b["batch_id"], n_raw,
+                     status, n_dim)
         return self.dimension()
 
 

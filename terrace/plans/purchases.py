@@ -259,36 +259,45 @@ FROM t JOIN (SELECT channel, sum((cs - bs) * ln(cs / bs)) AS psi FROM sh GROUP B
 """
 
 
+GOLD_KEYS = ["purchase_date", "channel", "currency"]
+# Purchases received after this time reach the curated table as late restatements.
+FIRST_PUBLICATION = "2026-07-01 00:00:00"
+
+
 def run_gold_customer_revenue_daily(spark, folder: str) -> DataFrame:
-    """Build daily revenue, gate it, and publish it as a day-partitioned version."""
+    """Publish daily revenue for purchases received by the first publication, behind
+    the quality gate, then recompute only the days that later purchases touch."""
     from terrace.session import run_folder
     from terrace.store import TableStore
     store = TableStore(spark, run_folder(spark, "gold_customer_revenue_daily"))
-    daily = revenue_daily(clean_purchases(_read(spark, folder, "purchases")), _dimension(spark, folder))
+    clean = clean_purchases(_read(spark, folder, "purchases"))
+    dimension = _dimension(spark, folder)
+    cutoff = F.lit(FIRST_PUBLICATION).cast("timestamp_ntz")
+    daily = revenue_daily(clean.where(F.col("received_at") <= cutoff), dimension)
     result = store.publish(daily, "gold_customer_revenue_daily", "1",
-                           required=["purchase_date", "channel", "currency", "revenue"],
-                           keys=["purchase_date", "channel", "currency"])
+                           required=["purchase_date", "channel", "currency", "revenue"], keys=GOLD_KEYS)
     if not result.published:
         raise RuntimeError(f"revenue table refused by its quality gate: {result.report}")
+    refreshed = refresh_late_days(store, "gold_customer_revenue_daily", clean, dimension, FIRST_PUBLICATION)
+    if not refreshed.published:
+        raise RuntimeError(f"late-day refresh refused: {refreshed.report}")
     return store.read("gold_customer_revenue_daily")
 
 
-def refresh_late_days(spark, store, table: str, clean: DataFrame, dimension: DataFrame,
-                      arrived_after) -> DataFrame:
+def refresh_late_days(store, table: str, clean: DataFrame, dimension: DataFrame, arrived_after):
     """Recompute only the days that received purchases after ``arrived_after``.
 
-    The days touched are found with one aggregate; only their purchases are re-read
-    and aggregated, and the result replaces those days in a new version.
+    The touched days (one row per day: small) are found with one aggregate; only
+    their purchases are aggregated again, and a new version replaces those days.
     """
+    import uuid
     touched = (clean.where(F.col("received_at") > F.lit(arrived_after).cast("timestamp_ntz"))
                .select(F.to_date("purchased_at").alias("purchase_date")).distinct())
-    fresh = revenue_daily(clean.join(touched.withColumnRenamed("purchase_date", "__d"),
-                                     F.to_date("purchased_at") == F.col("__d"), "left_semi"), dimension)
-    current = store.read(table)
-    kept = current.join(touched, "purchase_date", "left_anti")
-    import uuid
+    days = clean.withColumn("purchase_date", F.to_date("purchased_at")).join(touched, "purchase_date", "left_semi")
+    fresh = revenue_daily(days.drop("purchase_date"), dimension)
+    kept = store.read(table).join(touched, "purchase_date", "left_anti")
     return store.publish(kept.unionByName(fresh), table, uuid.uuid4().hex[:8],
-                         keys=["purchase_date", "channel", "currency"])
+                         required=["purchase_date", "channel", "currency", "revenue"], keys=GOLD_KEYS)
 
 
 def run_customer_revenue_summary(spark, folder: str) -> DataFrame:

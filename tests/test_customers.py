@@ -58,7 +58,7 @@ def _rows(df):
     return [r.asDict() for r in df.collect()]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_replay_matches_sequential_reference(spark, scratch, scale):
     from conftest import data_root
     folder = f"{data_root()}/{scale}"
