@@ -184,42 +184,35 @@ def run_dsar_export(spark: SparkSession, folder: str) -> DataFrame:
 def run_dsar_erase(spark: SparkSession, folder: str) -> DataFrame:
     """Erase requested subjects from the stored customer tables and every layer.
 
-    The feed and purchase tables, the raw snapshot and the customer dimension are
-    held as store versions; each is rewritten without the subjects' rows, the older
-    version is emptied, the subjects' keyed tokens are kept to exclude them from
-    later loads, and one log row per case records what was erased.
+    The feed and purchase tables and the customer dimension are held as store
+    versions; each is rewritten without the subjects' rows, the older version is
+    emptied, the subjects' keyed tokens are kept so later loads can exclude them,
+    and one log row per case records the erasure. Returns per source table the rows
+    before, erased and after (every delivered row counted).
     """
     from terrace.plans.customers import derive_dimension
-    from terrace.session import run_folder
+    from terrace.session import ensure_checkpoint_dir, run_folder
     from terrace.store import TableStore
     store = TableStore(spark, run_folder(spark, "dsar_erase"))
     cases = _read(spark, folder, "gov_cases")
-    subjects = subject_requests(cases, "erase").where(F.col("subject_key").isNotNull())
-    subjects = subjects.checkpoint() if spark.sparkContext.getCheckpointDir() else subjects
+    ensure_checkpoint_dir(spark)
+    # The subject list is small and read several times: cut its lineage once.
+    subjects = subject_requests(cases, "erase").where(F.col("subject_key").isNotNull()).checkpoint()
     raw = _subject_tables(spark, folder)
-    held = dict(raw)
-    held["silver_customers_clean"] = derive_dimension(raw["feed_rows"], _read(spark, folder, "landed_files"))
+    held = dict(raw, silver_customers_clean=derive_dimension(raw["feed_rows"], _read(spark, folder, "landed_files")))
     columns = dict(SUBJECT_TABLES, silver_customers_clean="customer_email")
-    counts = []
     for name, df in held.items():
         store.publish(df, name, "0")
-        before = store.read(name)
-        after = erase_subjects(before, columns[name], subjects)
-        result = store.publish(after, name, "1")
-        n_before = before.count() if name not in raw else None
-        counts.append((name, n_before, result.rows))
+        store.publish(erase_subjects(store.read(name), columns[name], subjects), name, "1")
         store.erase_version(name, "0")
-    tokens = erased_tokens(subjects, DEMO_SECRET)
-    store.append(tokens, "erased_subject_tokens", "1")
-    per_case = subjects.select("case_id", keyed_token("subject_key", DEMO_SECRET, spark).alias("token"),
-                               F.current_timestamp().cast("timestamp_ntz").alias("erased_at"))
-    store.append(per_case, "erasure_log", "1")
-    # Counted from the source tables, every delivered row included.
+    store.append(erased_tokens(subjects, DEMO_SECRET), "erased_subject_tokens", "1")
+    erased_at = F.lit(F.current_timestamp()).cast("timestamp_ntz")
+    store.append(subjects.select("case_id", keyed_token("subject_key", DEMO_SECRET, spark).alias("token"),
+                                 erased_at.alias("erased_at")), "erasure_log", "1")
+    hits = subjects.select(F.col("subject_key").alias("__k"), F.lit(True).alias("hit")).distinct()
     out = None
     for name in raw:
-        df = raw[name]
-        flagged = df.select(normalize_email(columns[name]).alias("__k")).join(
-            subjects.select(F.col("subject_key").alias("__k"), F.lit(True).alias("hit")).distinct(), "__k", "left")
+        flagged = raw[name].select(normalize_email(columns[name]).alias("__k")).join(hits, "__k", "left")
         part = flagged.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_before"),
                            F.count_if(F.col("hit")).alias("rows_erased"))
         out = part if out is None else out.unionByName(part)
