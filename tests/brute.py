@@ -1,4 +1,4 @@
-"""Plain-Python versions of the customer loads, used as the reference in tests."""
+"""Plain-Python versions of the customer loads, giving the expected results in tests."""
 
 from __future__ import annotations
 

@@ -59,7 +59,7 @@ def _rows(df):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-def test_replay_matches_sequential_reference(spark, scratch, scale):
+def test_replay_matches_plain_sequential_replay(spark, scratch, scale):
     from conftest import data_root
     folder = f"{data_root()}/{scale}"
     feed, files = read_table(spark, folder, "feed_rows"), read_table(spark, folder, "landed_files")
@@ -117,7 +117,7 @@ def test_surrogate_keys_and_first_seen(spark, medium):
     assert first.where("email is null").count() == feed.where("email is null").count()
 
 
-def test_ignored_name_changes_against_reference(spark, medium):
+def test_ignored_name_changes_against_plain_python(spark, medium):
     feed, files = read_table(spark, medium, "feed_rows"), read_table(spark, medium, "landed_files")
     fr, fl = _rows(feed), {f["file_id"]: f for f in _rows(files)}
     dim, _ = replay(fr, list(fl.values()))

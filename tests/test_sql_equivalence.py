@@ -1,4 +1,4 @@
-"""Each query that has reference SQL beside its code is compared with DuckDB."""
+"""Each query that has an SQL statement of its result beside its code is compared with DuckDB."""
 
 import datetime
 import decimal
@@ -94,14 +94,14 @@ def same_rows(df, con, sql):
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, small, name):
+def test_query_matches_its_sql(spark, small, name):
     run, sql = QUERIES[name]
     assert same_rows(run(spark, small), duck(small), sql)
 
 
 @pytest.mark.parametrize("name", ["access_without_grant", "first_seen_per_email", "dq_gate", "dsar_locate",
                                   "exception_overruns", "purchase_clean_load", "request_trace"])
-def test_query_matches_reference_sql_on_odd_rows(spark, name):
+def test_query_matches_its_sql_on_odd_rows(spark, name):
     from conftest import data_root
     odd = f"{data_root()}/odd"
     run, sql = QUERIES[name]
