@@ -139,6 +139,7 @@ FROM j WHERE iam_role IS NULL OR db_role IS NULL OR iam_role <> db_role
 
 
 def run_review_due_notices(spark, folder: str) -> DataFrame:
+    """Active grants whose access review falls due within seven days of the review date, or is overdue."""
     return review_due_notices(_read(spark, folder, "access_grants"), REVIEW_DATE)
 
 
@@ -157,6 +158,7 @@ FROM d WHERE due_date <= DATE '2026-07-08'
 
 
 def run_exception_overruns(spark, folder: str) -> DataFrame:
+    """Time-bound exceptions approved for over 90 days, or used after they expired."""
     return exception_overruns(_read(spark, folder, "access_grants"), _read(spark, folder, "audit_log"))
 
 
@@ -172,6 +174,7 @@ SELECT * FROM x WHERE too_long OR uses_after_expiry > 0
 
 
 def run_access_without_grant(spark, folder: str) -> DataFrame:
+    """Allowed data accesses made without any grant active at that moment."""
     return access_without_grant(_read(spark, folder, "audit_log"), _read(spark, folder, "access_grants"))
 
 
@@ -186,6 +189,7 @@ WHERE outcome = 'allow' AND dataset IS NOT NULL AND action IN ('select', 'insert
 
 
 def run_dormant_grants(spark, folder: str) -> DataFrame:
+    """Active grants unused on their dataset in the 90 days before the review date."""
     return dormant_grants(_read(spark, folder, "access_grants"), _read(spark, folder, "audit_log"), REVIEW_DATE)
 
 

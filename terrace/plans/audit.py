@@ -287,6 +287,7 @@ WHERE event_ts >= TIMESTAMP '2026-03-01 00:00:00' AND event_ts < TIMESTAMP '2026
 
 
 def run_audit_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """User-days far above the user's own daily mean for the month (z above 3)."""
     return audit_anomalies(_audit(spark, folder))
 
 
@@ -308,6 +309,7 @@ def run_audit_daily_digest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_privileged_activity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly administrative and privileged-role actions per user, for compliance evidence."""
     return privileged_activity(_audit(spark, folder))
 
 
@@ -322,6 +324,7 @@ GROUP BY 1, 2, 3, 4
 
 
 def run_auth_failure_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Clock hours in which a user had ten or more failed logins or denials."""
     return auth_failure_spikes(_audit(spark, folder))
 
 
@@ -334,6 +337,7 @@ GROUP BY 1, 2 HAVING count(*) >= 10
 
 
 def run_ddl_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbered schema changes per dataset, with who made them and the previous change's time."""
     return ddl_change_history(_audit(spark, folder))
 
 
@@ -347,6 +351,7 @@ WINDOW w AS (PARTITION BY dataset ORDER BY event_ts, event_id)
 
 
 def run_pii_access_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly allowed reads and exports of personal-data datasets per user."""
     from terrace.sources.tables import read_table
     return pii_access(_audit(spark, folder), read_table(spark, folder, "catalog_entries"))
 
@@ -382,6 +387,7 @@ FROM (SELECT DISTINCT * FROM audit_log) GROUP BY 1, 2, 3
 
 
 def run_top_export_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Top five datasets by allowed exports each month, ties kept."""
     return top_export_datasets(_audit(spark, folder))
 
 
@@ -395,6 +401,7 @@ SELECT * FROM r WHERE rank_no <= 5
 
 
 def run_latest_activity_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's latest audit event, ties going to the lowest event id."""
     return latest_activity_per_user(_audit(spark, folder))
 
 
@@ -406,6 +413,7 @@ SELECT user_id, event_id, event_ts, action, dataset, source_ip FROM (
 
 
 def run_request_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request's users, time span, ordered actions and whether any was denied."""
     return request_trace(_audit(spark, folder))
 
 
@@ -418,14 +426,17 @@ FROM (SELECT DISTINCT * FROM audit_log) GROUP BY request_id
 
 
 def run_approx_distinct_users_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct users per dataset and day (about 1% standard error)."""
     return approx_distinct_users_daily(_audit(spark, folder))
 
 
 def run_ingest_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile of arrival delay per day."""
     return ingest_lag_quantiles(_audit(spark, folder))
 
 
 def run_dq_arrival_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps of more than a day between consecutive audit arrivals per dataset."""
     return arrival_gaps(_audit(spark, folder))
 
 

@@ -82,6 +82,7 @@ FROM s WHERE status IS NOT NULL
 
 
 def run_dsar_sla_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Subject requests per opening month and type: opened, on time, breached, still open."""
     from terrace.sources.tables import read_table
     return dsar_sla_monthly(read_table(spark, folder, "gov_cases"), CASE_DATE)
 

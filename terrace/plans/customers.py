@@ -501,16 +501,19 @@ def run_silver_customer_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_customer_dimension_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every landed batch in arrival order; return the final customer dimension."""
     return _loader(spark, folder, "customer_dimension_replay").run()
 
 
 def run_customer_load_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every landed batch in arrival order; return the load log (one row per batch)."""
     loader = _loader(spark, folder, "customer_load_log")
     loader.run()
     return loader.load_log()
 
 
 def run_email_validity_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feed line with its e-mail and whether the e-mail has the loose address shape."""
     return email_validity(_read(spark, folder, "feed_rows"))
 
 
@@ -520,6 +523,7 @@ SELECT row_id, email, coalesce(regexp_matches(email, '^[^@]+@[^@]+[.][^@]+'), fa
 
 
 def run_email_case_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mails that reach the feed in several spellings differing only in case."""
     return email_case_collisions(_read(spark, folder, "feed_rows"))
 
 
@@ -545,6 +549,7 @@ dim AS (SELECT row_number() OVER (ORDER BY min(id)) AS customer_key, min(id) AS
 
 
 def run_first_seen_per_email(spark: SparkSession, folder: str) -> DataFrame:
+    """The first landed line of each exact e-mail, plus every line without an e-mail."""
     return first_seen_per_email(_read(spark, folder, "feed_rows"), _read(spark, folder, "landed_files"))
 
 
@@ -561,6 +566,7 @@ SURROGATE_HIGH_WATER = 1000
 
 
 def run_surrogate_key_assign(spark: SparkSession, folder: str) -> DataFrame:
+    """Gapless keys after the stored high-water mark for every feed line, in landed order."""
     return surrogate_keys(_read(spark, folder, "feed_rows"), _read(spark, folder, "landed_files"),
                           SURROGATE_HIGH_WATER)
 
@@ -572,11 +578,13 @@ FROM feed_rows f JOIN landed_files l ON f.file_id = l.file_id
 
 
 def run_ignored_name_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose later lines carry another name than the insert-only dimension kept."""
     feed, files = _read(spark, folder, "feed_rows"), _read(spark, folder, "landed_files")
     return ignored_name_changes(feed, files, derive_dimension(feed, files))
 
 
 def run_landed_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared against arrived rows, and the header check, per landed file."""
     return landed_file_reconciliation(_read(spark, folder, "landed_files"), _read(spark, folder, "feed_rows"))
 
 

@@ -149,6 +149,7 @@ def _subject_tables(spark, folder):
 
 
 def run_pseudonymize_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyed tokens in place of feed e-mails (normalised first); NULL stays NULL."""
     return pseudonymize(_read(spark, folder, "feed_rows"), "email", DEMO_SECRET, "row_id", "email_token")
 
 
@@ -160,6 +161,7 @@ FROM feed_rows
 
 
 def run_dsar_locate(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per subject request in every table holding customer e-mails, zero counts included."""
     return dsar_locate(_read(spark, folder, "gov_cases"), _subject_tables(spark, folder))
 
 

@@ -184,6 +184,7 @@ PURCHASE_CLEAN_LOAD_SQL = "WITH " + _CLEAN_CTE + "\nSELECT * FROM clean"
 
 
 def run_revenue_by_domain_monthly(spark, folder: str) -> DataFrame:
+    """Monthly revenue per e-mail domain and currency, with a total row per month and currency."""
     return revenue_by_domain_monthly(clean_purchases(_read(spark, folder, "purchases")))
 
 
@@ -199,6 +200,7 @@ SELECT month_start, NULL, currency, true, count(*), CAST(sum(amount) AS DECIMAL(
 
 
 def run_purchase_late_restatements(spark, folder: str) -> DataFrame:
+    """Purchases per day and currency that arrived after the day's totals were first published."""
     return late_restatements(clean_purchases(_read(spark, folder, "purchases")))
 
 
@@ -211,6 +213,7 @@ GROUP BY 1, 2
 
 
 def run_k_anonymize_purchases(spark, folder: str) -> DataFrame:
+    """Purchases released without identifiers, only in quasi-identifier groups of five or more."""
     return k_anonymous_release(clean_purchases(_read(spark, folder, "purchases")), k=5)
 
 
@@ -230,6 +233,7 @@ DRIFT_CURRENT = ("2026-04-01 00:00:00", "2026-07-01 00:00:00")
 
 
 def run_dq_drift_psi(spark, folder: str) -> DataFrame:
+    """Population stability index and count and mean change of amounts per channel between quarters."""
     return drift_psi(typed_purchases(_read(spark, folder, "purchases")), DRIFT_BASELINE, DRIFT_CURRENT)
 
 
@@ -301,6 +305,7 @@ def refresh_late_days(store, table: str, clean: DataFrame, dimension: DataFrame,
 
 
 def run_customer_revenue_summary(spark, folder: str) -> DataFrame:
+    """Purchases, revenue, first and last purchase per known customer and currency."""
     return customer_revenue_summary(clean_purchases(_read(spark, folder, "purchases")), _dimension(spark, folder))
 
 

@@ -239,6 +239,7 @@ def _tables(spark, folder, names=None):
 
 
 def run_dq_schema_check(spark, folder: str) -> DataFrame:
+    """The purchase feed against its expected schema, with counts of values that will not cast."""
     return schema_check(_tables(spark, folder, ["purchases"])["purchases"], PURCHASE_SCHEMA)
 
 
@@ -259,6 +260,7 @@ DQ_COMPLETENESS_SQL = None  # built from the tables' columns, see completeness_s
 
 
 def run_dq_uniqueness(spark, folder: str) -> DataFrame:
+    """Duplicated keys and surplus rows for each raw table's declared key."""
     return uniqueness(_tables(spark, folder))
 
 
@@ -271,6 +273,7 @@ DQ_UNIQUENESS_SQL = "\nUNION ALL\n".join(
 
 
 def run_dq_referential(spark, folder: str) -> DataFrame:
+    """Orphan rows and values for each reference between the raw tables."""
     return referential(_tables(spark, folder))
 
 
@@ -293,6 +296,7 @@ DQ_REFERENTIAL_SQL = "\nUNION ALL\n".join([
 
 
 def run_dq_freshness(spark, folder: str) -> DataFrame:
+    """Age of each raw feed's newest arrival against its catalog freshness limit."""
     t = _tables(spark, folder, ["landed_files", "purchases", "audit_log", "catalog_entries"])
     feeds = [("bronze.customers_raw", t["landed_files"], "landed_at"),
              ("bronze.purchases_raw", t["purchases"], "received_at"),
@@ -317,6 +321,7 @@ SELECT *, coalesce(age_seconds < limit_seconds, false) AS fresh FROM a
 
 
 def run_dq_pass_rate(spark, folder: str) -> DataFrame:
+    """Share of feed lines with both name and e-mail per landed file, against the 99.5% target."""
     return pass_rate_per_file(_tables(spark, folder, ["feed_rows"])["feed_rows"])
 
 
@@ -366,6 +371,7 @@ SELECT *, CASE WHEN name_null_rate <= 0.05 AND email_null_rate <= 0.05 AND pass_
 
 
 def run_catalog_governance_gaps(spark, folder: str) -> DataFrame:
+    """Catalog datasets missing an owner, steward, retention or (for personal data) a lawful basis."""
     return catalog_gaps(_tables(spark, folder, ["catalog_entries"])["catalog_entries"])
 
 

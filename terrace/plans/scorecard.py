@@ -102,6 +102,7 @@ def governance_scorecard(spark: SparkSession, catalog: DataFrame, audit: DataFra
 
 
 def run_governance_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly governance scorecard over the platform's raw tables."""
     from terrace.sources.tables import read_table
     t = {n: read_table(spark, folder, n) for n in ("catalog_entries", "audit_log", "access_grants", "gov_cases",
                                                    "feed_rows", "landed_files", "purchases")}
