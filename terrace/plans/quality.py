@@ -256,7 +256,28 @@ def run_dq_completeness(spark, folder: str) -> DataFrame:
     return result
 
 
-DQ_COMPLETENESS_SQL = None  # built from the tables' columns, see completeness_sql()
+# Columns of the raw tables, in table order.
+RAW_COLUMNS = {
+    "catalog_entries": ["dataset_id", "dataset", "layer", "owner", "steward", "classification", "lawful_basis",
+                        "retention_days", "freshness_sla_min", "critical", "updated_at"],
+    "landed_files": ["file_id", "batch_id", "path", "landed_at", "header", "declared_rows", "size_bytes"],
+    "feed_rows": ["row_id", "file_id", "line_no", "name", "email"],
+    "purchases": ["purchase_id", "customer_email", "amount", "currency", "channel", "purchased_at", "received_at"],
+    "audit_log": ["event_id", "event_ts", "user_id", "role", "dataset", "action", "outcome", "source_ip",
+                  "request_id", "detail", "ingested_at"],
+    "access_grants": ["grant_id", "source", "user_id", "dataset", "role", "privileged", "granted_at", "last_review",
+                      "expires_at", "revoked_at"],
+    "gov_cases": ["case_id", "kind", "dataset", "user_id", "subject_email", "request_type", "opened_at", "closed_at",
+                  "delay_reason"],
+}
+
+DQ_COMPLETENESS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / count(*) END AS null_rate, "
+    f"coalesce(CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / nullif(count(*), 0) > 0.05, false) AS failed "
+    f"FROM {t}"
+    for t, cols in RAW_COLUMNS.items() for c in cols)
 
 
 def run_dq_uniqueness(spark, folder: str) -> DataFrame:

@@ -95,6 +95,17 @@ def test_first_batch_raw_load(spark, scratch, medium):
     assert len(emails) == len(set(emails))
 
 
+def test_first_batch_loads_match_plain_replay(spark, medium):
+    feed, files = read_table(spark, medium, "feed_rows"), read_table(spark, medium, "landed_files")
+    fr, fl = _rows(feed), _rows(files)
+    first = min(fl, key=lambda f: (max(g["landed_at"] for g in fl if g["batch_id"] == f["batch_id"]), f["batch_id"]))
+    one = [f for f in fl if f["batch_id"] == first["batch_id"]]
+    want_dim, want_log = replay([r for r in fr if r["file_id"] in {f["file_id"] for f in one}], one)
+    raw = C.run_bronze_customer_load(spark, medium).collect()
+    assert len(raw) == want_log[0][3]
+    assert sorted(tuple(r) for r in C.run_silver_customer_load(spark, medium).collect()) == sorted(want_dim)
+
+
 def test_empty_batch_needs_fallback(spark, scratch):
     feed, files = _runs(spark)
     loader = C.CustomerLoader(spark, TableStore(spark, scratch), feed.where("false"), files)

@@ -51,6 +51,7 @@ QUERIES = {
     "retention_apply_audit": (privacy.run_retention_apply_audit, privacy.RETENTION_APPLY_AUDIT_SQL),
     "retention_apply_purchases": (privacy.run_retention_apply_purchases, privacy.RETENTION_APPLY_PURCHASES_SQL),
     "dq_uniqueness": (quality.run_dq_uniqueness, quality.DQ_UNIQUENESS_SQL),
+    "dq_completeness": (quality.run_dq_completeness, quality.DQ_COMPLETENESS_SQL),
     "dq_referential": (quality.run_dq_referential, quality.DQ_REFERENTIAL_SQL),
     "dq_freshness": (quality.run_dq_freshness, quality.DQ_FRESHNESS_SQL),
     "dq_pass_rate": (quality.run_dq_pass_rate, quality.DQ_PASS_RATE_SQL),
