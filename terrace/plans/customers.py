@@ -193,11 +193,20 @@ class CustomerLoader:
     LOG = "customer_load_log"
 
     def __init__(self, spark: SparkSession, store: TableStore, feed_rows: DataFrame,
-                 landed_files: DataFrame):
+                 landed_files: DataFrame, erased_tokens: DataFrame | None = None, secret: str | None = None):
         self.spark = spark
         self.store = store
         self.feed_rows = feed_rows
         self.landed_files = landed_files
+        self.erased_tokens = erased_tokens
+        self.secret = secret
+
+    def _drop_erased(self, numbered: DataFrame) -> DataFrame:
+        """Leave out lines of erased subjects (after numbering, so ids stay the same)."""
+        if self.erased_tokens is None:
+            return numbered
+        from terrace.plans.privacy import exclude_erased
+        return exclude_erased(numbered, "email", self.erased_tokens, self.secret)
 
     def plan(self) -> list:
         """Batches in load order with their rows read and high-water mark before."""
@@ -251,7 +260,7 @@ class CustomerLoader:
             raise ConstraintViolation(f"batch {batch['batch_id']} has no rows and no fallback")
         if not batch["rows_read"]:
             lines = fallback
-        numbered = number_lines(lines, int(batch["high_water_before"]))
+        numbered = self._drop_erased(number_lines(lines, int(batch["high_water_before"])))
         snapshot = raw_snapshot(numbered, batch["batch_ts"])
         version = f"b{batch['batch_id']}-{uuid.uuid4().hex[:8]}"
         result = self.store.publish(snapshot, self.RAW, version, required=["id"], keys=["id"],
@@ -266,9 +275,15 @@ class CustomerLoader:
         out = {}
         for r in self.store.commits(self.DIMENSION, ["part"]):
             info = json.loads(r["info"])
-            out[int(info["batch_id"])] = out.get(int(info["batch_id"]), 0) + int(info.get("rows", 0))
+            if info.get("batch_id") is not None:
+                out[int(info["batch_id"])] = out.get(int(info["batch_id"]), 0) + int(info.get("rows", 0))
         return out
 
+    def max_key(self) -> int:
+        """Largest key ever given out: keys keep rising even after rows are erased."""
+        return max([int(json.loads(r["info"]).get("max_key") or 0)
+                    for r in self.store.commits(self.DIMENSION, ["part"])], default=0)
+
     def load_dimension(self, batch) -> tuple[str, int]:
         part = str(batch["batch_id"])
         done = self.committed_part_rows()
@@ -276,8 +291,7 @@ class CustomerLoader:
             return "ok", done[int(batch["batch_id"])]
         snapshot = self.raw()
         dimension = self.dimension()
-        # Keys run 1..n without gaps, so the largest key is the rows appended so far.
-        max_key = sum(json.loads(r["info"]).get("rows", 0) for r in self.store.commits(self.DIMENSION, ["part"]))
+        max_key = self.max_key()
         inc = dimension_increment(self.spark, snapshot, dimension, batch["batch_ts"], int(max_key))
         if inc.failed:
             return "failed", 0
@@ -285,7 +299,7 @@ class CustomerLoader:
         # checked for repeats before it is committed, so e-mails stay unique.
         rows = self.store.append(inc.rows, self.DIMENSION, part, {"batch_id": int(batch["batch_id"])},
                                  required=["customer_key", "customer_id", "customer_name", "customer_email"],
-                                 keys=["customer_email"])
+                                 keys=["customer_email"], info_from_written={"max_key": F.max("customer_key")})
         return "ok", rows
 
     def log_raw_only(self, batch, raw_rows) -> None:
@@ -339,8 +353,9 @@ class CustomerLoader:
         # One row per pending batch and per landed file: small, broadcast to the scan.
         lines = (self.feed_rows.where(F.col("file_id").isin(*[f for f, _, _ in files]))
                  .join(F.broadcast(arrivals), "file_id").join(F.broadcast(meta), "batch_id"))
-        numbered = gapless_keys(lines, BATCH_ORDER + LINE_ORDER, "id", start=int(todo[0]["high_water_before"]),
-                                buckets=[F.col("batch_ts"), F.col("batch_id")] + _line_buckets())
+        numbered = self._drop_erased(gapless_keys(
+            lines, BATCH_ORDER + LINE_ORDER, "id", start=int(todo[0]["high_water_before"]),
+            buckets=[F.col("batch_ts"), F.col("batch_id")] + _line_buckets()))
         raw = first_per_key(numbered.select("v", "id", "name", "email", "batch_ts"), ["v", "email"], ["id"],
                             keep_null_keys=True)
         self.store.stage_partitions(raw.select("id", "name", "email", F.col("batch_ts").alias("ingestion_timestamp"),
@@ -365,8 +380,8 @@ class CustomerLoader:
                 failed.add(int(b["batch_id"]))
             elif int(b["batch_id"]) not in already:
                 ok.append(versions[int(b["batch_id"])])
-        max_key = sum(json.loads(r["info"]).get("rows", 0) for r in self.store.commits(self.DIMENSION, ["part"]))
-        added = {}
+        max_key = self.max_key()
+        added, top = {}, {}
         if ok:
             candidates = staged.where(F.col("v").isin(*ok)).join(F.broadcast(meta), "v")
             # Part folders are named per run, so folders left by a stopped run are
@@ -386,7 +401,9 @@ class CustomerLoader:
                                     ["customer_email"])
             if report:
                 raise ConstraintViolation("new dimension rows break the dimension's rules", report)
-            added = {r["part"]: r["n"] for r in written.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
+            for r in written.groupBy("part").agg(F.count(F.lit(1)).alias("n"),
+                                                 F.max("customer_key").alias("top")).collect():
+                added[r["part"]], top[r["part"]] = r["n"], r["top"]
         if stage_only:
             raise InterruptedError("stopped after staging, before any commit")
         for i, b in enumerate(todo):
@@ -402,7 +419,8 @@ class CustomerLoader:
             elif status == "ok":
                 n_dim = int(added.get(part, 0))
                 if n_dim:
-                    entries.append((self.DIMENSION, "part", part, {"rows": n_dim, "batch_id": int(b["batch_id"])}))
+                    entries.append((self.DIMENSION, "part", part, {"rows": n_dim, "batch_id": int(b["batch_id"]),
+                                                                   "max_key": int(top[part])}))
             else:
                 n_dim = 0
             entries.append((self.LOG, "load", str(b["batch_id"]), self._log_row(b, n_raw, status, n_dim)))

@@ -184,15 +184,17 @@ def run_dsar_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_dsar_erase(spark: SparkSession, folder: str) -> DataFrame:
-    """Erase requested subjects from the stored customer tables and every layer.
-
-    The feed and purchase tables and the customer dimension are held as store
-    versions; each is rewritten without the subjects' rows, the older version is
-    emptied, the subjects' keyed tokens are kept so later loads can exclude them,
-    and one log row per case records the erasure. Returns per source table the rows
-    before, erased and after (every delivered row counted).
+    """Erase requested subjects from every customer table and layer.
+
+    The platform state is built first: the feed and purchase tables as store
+    versions, and the raw snapshot and customer dimension by the batch loader. Each
+    is then rewritten without the subjects' rows and every older version or part
+    that held them is emptied; the subjects' keyed tokens are kept, and a loader
+    given them leaves their lines out of later loads; one log row per case records
+    the erasure. Returns per source table the rows before, erased and after (every
+    delivered row counted).
     """
-    from terrace.plans.customers import derive_dimension
+    from terrace.plans.customers import CustomerLoader
     from terrace.session import ensure_checkpoint_dir, run_folder
     from terrace.store import TableStore
     store = TableStore(spark, run_folder(spark, "dsar_erase"))
@@ -201,12 +203,18 @@ def run_dsar_erase(spark: SparkSession, folder: str) -> DataFrame:
     # The subject list is small and read several times: cut its lineage once.
     subjects = subject_requests(cases, "erase").where(F.col("subject_key").isNotNull()).checkpoint()
     raw = _subject_tables(spark, folder)
-    held = dict(raw, silver_customers_clean=derive_dimension(raw["feed_rows"], _read(spark, folder, "landed_files")))
-    columns = dict(SUBJECT_TABLES, silver_customers_clean="customer_email")
-    for name, df in held.items():
+    for name, df in raw.items():
         store.publish(df, name, "0")
-        store.publish(erase_subjects(store.read(name), columns[name], subjects), name, "1")
+        store.publish(erase_subjects(store.read(name), SUBJECT_TABLES[name], subjects), name, "1")
         store.erase_version(name, "0")
+    loader = CustomerLoader(spark, store, raw["feed_rows"], _read(spark, folder, "landed_files"))
+    loader.run()
+    old_versions = [r["version"] for r in store.commits(loader.RAW, ["version"])]
+    store.publish(erase_subjects(loader.raw(), "email", subjects), loader.RAW, "erased")
+    for version in old_versions:
+        store.erase_version(loader.RAW, version)
+    store.replace_parts(erase_subjects(loader.dimension(), "customer_email", subjects), loader.DIMENSION,
+                        "erased", {"max_key": loader.max_key()})
     store.append(erased_tokens(subjects, DEMO_SECRET), "erased_subject_tokens", "1")
     erased_at = F.lit(F.current_timestamp()).cast("timestamp_ntz")
     store.append(subjects.select("case_id", keyed_token("subject_key", DEMO_SECRET, spark).alias("token"),
@@ -214,7 +222,7 @@ def run_dsar_erase(spark: SparkSession, folder: str) -> DataFrame:
     hits = subjects.select(F.col("subject_key").alias("__k"), F.lit(True).alias("hit")).distinct()
     out = None
     for name in raw:
-        flagged = raw[name].select(normalize_email(columns[name]).alias("__k")).join(hits, "__k", "left")
+        flagged = raw[name].select(normalize_email(SUBJECT_TABLES[name]).alias("__k")).join(hits, "__k", "left")
         part = flagged.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_before"),
                            F.count_if(F.col("hit")).alias("rows_erased"))
         out = part if out is None else out.unionByName(part)

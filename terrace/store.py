@@ -170,8 +170,26 @@ class TableStore:
         dropped = {r["version"] for r in rows if r["kind"] == "drop_part"}
         return [r["version"] for r in rows if r["kind"] == "part" and r["version"] not in dropped]
 
+    def replace_parts(self, df: DataFrame, table: str, part: str, info: dict | None = None) -> int:
+        """Replace all committed parts of ``table`` by ``df`` (one new part) at once.
+
+        The new part and the retirement of every old part are one commit; the old
+        part folders are then emptied, so their rows are physically gone.
+        """
+        old = self.committed_parts(table)
+        path = self.part_path(table, part)
+        df.write.mode("overwrite").parquet(path)
+        rows, _ = check_table(self.spark.read.parquet(path))
+        self.commit_many([(table, "part", part, {"rows": rows, **(info or {})}),
+                          *[(table, "drop_part", p, {}) for p in old]])
+        for p in old:
+            folder = self.part_path(table, p)
+            schema = self.spark.read.parquet(folder).schema
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
+        return rows
+
     def append(self, df: DataFrame, table: str, part: str, info: dict | None = None,
-               required: Sequence[str] = (), keys: Sequence[str] = ()) -> int:
+               required: Sequence[str] = (), keys: Sequence[str] = (), info_from_written: dict | None = None) -> int:
         """Append ``df`` as part ``part``; rewriting an uncommitted part replaces it.
 
         The written part is checked (required columns, keys unique within the part)
@@ -182,9 +200,14 @@ class TableStore:
             return 0
         path = self.part_path(table, part)
         df.write.mode("overwrite").parquet(path)
-        rows, report = check_table(self.spark.read.parquet(path), required, keys)
+        written = self.spark.read.parquet(path)
+        rows, report = check_table(written, required, keys)
         if report:
             self._store_report(table, str(part), report)
             raise ValueError(f"part {part} of {table} refused: {report}")
-        self.commit(table, "part", str(part), {"rows": rows, **(info or {})})
+        extra = {}
+        if info_from_written:
+            got = written.agg(*[c.alias(k) for k, c in info_from_written.items()]).first()
+            extra = {k: got[k] for k in info_from_written}
+        self.commit(table, "part", str(part), {"rows": rows, **(info or {}), **extra})
         return rows

@@ -56,3 +56,34 @@ def test_retention_split_is_by_whole_days(spark, medium):
     cutoff = F.lit(P.AUDIT_RETENTION_DATE).cast("timestamp_ntz") - F.make_interval(days=F.lit(365))
     kept = sum(r.kept_rows for r in by_day)
     assert kept == log.distinct().where(F.col("event_ts") >= cutoff).count()
+
+
+def test_erasure_reaches_every_layer_and_later_loads(spark, scratch, small):
+    import datetime as dt
+
+    from terrace.plans.customers import CustomerLoader
+    from terrace.store import TableStore
+    feed = read_table(spark, small, "feed_rows")
+    files = read_table(spark, small, "landed_files")
+    store = TableStore(spark, scratch)
+    loader = CustomerLoader(spark, store, feed, files)
+    dim = loader.run()
+    victim = dim.orderBy("customer_key").first()
+    subjects = spark.createDataFrame([(1, victim.customer_email.strip(" \t"))], "case_id long, subject_key string")
+    top = loader.max_key()
+    store.replace_parts(P.erase_subjects(dim, "customer_email", subjects), loader.DIMENSION, "erased",
+                        {"max_key": top})
+    assert loader.dimension().where(F.col("customer_email") == victim.customer_email).count() == 0
+    assert loader.max_key() == top
+    # A later batch carrying the erased subject again is loaded without that line.
+    tokens = P.erased_tokens(subjects, "made-up-secret")
+    late = spark.createDataFrame([(10**6, 10**6, 1, "Again", victim.customer_email),
+                                  (10**6 + 1, 10**6, 2, "New Person", "new.person@x.example")],
+                                 "row_id long, file_id long, line_no int, name string, email string")
+    late_file = spark.createDataFrame([(10**6, 10**6, "p", dt.datetime(2027, 1, 1), "name,email", 2, 1)], files.schema)
+    later = CustomerLoader(spark, store, feed.unionByName(late), files.unionByName(late_file), tokens,
+                           "made-up-secret")
+    out = later.run()
+    assert out.where(F.col("customer_email") == victim.customer_email).count() == 0
+    new = out.where(F.col("customer_email") == "new.person@x.example").collect()
+    assert [r.customer_key for r in new] == [top + 1]
