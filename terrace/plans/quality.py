@@ -208,25 +208,26 @@ def catalog_gaps(catalog: DataFrame) -> DataFrame:
 def column_profile(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """Row and NULL counts (exact) and approximate distinct values of every column.
 
-    Each table is unpivoted to (column, value as text) and profiled with one grouped
-    aggregate, so a single HyperLogLog++ sketch per column is kept (a sketch at 1%
-    error is about 1,600 longs; one per column in a single row would not fit a
-    generated projection). Text values compare exactly, like the typed values.
+    Each table is unpivoted to (column, 64-bit hash of the typed value) and profiled
+    with one grouped aggregate, so a single HyperLogLog++ sketch per column is kept
+    (a sketch at 1% error is about 1,600 longs; one per column in a single row would
+    not fit a generated projection). Hashing the typed value keeps strings exact
+    (case and white space matter) and avoids casting every cell to text; 64-bit hash
+    collisions are negligible next to the sketch's error.
     """
-    parts = []
+    cells = None
     for name, df in tables.items():
-        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                             F.col(f"`{c}`").cast("string").alias("value"))
-                                    for c in df.columns])).alias("cell")
-        long = df.select(cells).select("cell.column_name", "cell.value")
-        parts.append(long.groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("value").isNull()).alias("null_count"),
-            F.approx_count_distinct("value", rsd).cast("bigint").alias("distinct_approx"))
-            .select(F.lit(name).alias("table_name"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        exploded = F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"),
+                     F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))).alias("value"))
+            for c in df.columns])).alias("cell")
+        part = df.select(F.lit(name).alias("table_name"), exploded).select("table_name", "cell.column_name",
+                                                                         "cell.value")
+        cells = part if cells is None else cells.unionByName(part)
+    # One aggregate over all tables' cells: one sketch per (table, column).
+    return cells.groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("value").isNull()).alias("null_count"),
+        F.approx_count_distinct("value", rsd).cast("bigint").alias("distinct_approx"))
 
 
 # ------------------------------------------------------------------------ jobs
