@@ -210,12 +210,20 @@ class CustomerLoader:
 
     def plan(self) -> list:
         """Batches in load order with their rows read and high-water mark before."""
-        batches = batch_summary(self.feed_rows, self.landed_files).orderBy("batch_ts", "batch_id").collect()
-        # One row per landed file: small, and read once for the whole run.
         self._files: dict = {}
-        for f in self.landed_files.select("file_id", "batch_id", "landed_at").collect():
-            self._files.setdefault(f["batch_id"], []).append((f["file_id"], f["landed_at"]))
-        return batches
+        return batch_summary(self.feed_rows, self.landed_files).orderBy("batch_ts", "batch_id").collect()
+
+    def _load_files(self, batch_ids) -> None:
+        """File ids and arrivals of the given batches only (a handful per batch)."""
+        wanted = [int(b) for b in batch_ids if int(b) not in self._files]
+        if not wanted:
+            return
+        for b in wanted:
+            self._files[b] = []
+        rows = (self.landed_files.where(F.col("batch_id").isin(*wanted))
+                .select("file_id", "batch_id", "landed_at").collect())
+        for f in rows:
+            self._files[int(f["batch_id"])].append((f["file_id"], f["landed_at"]))
 
     def finished(self) -> set[int]:
         return {int(r["version"]) for r in self.store.commits(self.LOG, ["load"])}
@@ -249,7 +257,8 @@ class CustomerLoader:
         """The batch's feed lines; its file ids (a handful) are pushed into the feed scan."""
         if not hasattr(self, "_files"):
             self.plan()
-        files = self._files.get(batch["batch_id"], [])
+        self._load_files([batch["batch_id"]])
+        files = self._files.get(int(batch["batch_id"]), [])
         ids = [f for f, _ in files]
         arrivals = self.spark.createDataFrame(files, "file_id long, landed_at timestamp_ntz")
         return self.feed_rows.where(F.col("file_id").isin(*ids)).join(F.broadcast(arrivals), "file_id")
@@ -343,12 +352,13 @@ class CustomerLoader:
         todo = self.pending(batches)
         if not todo:
             return self.dimension()
+        self._load_files([b["batch_id"] for b in todo])
         run_id = uuid.uuid4().hex[:8]
         versions = {int(b["batch_id"]): f"b{b['batch_id']}-{run_id}" for b in todo}
         meta = self.spark.createDataFrame(
             [(int(b["batch_id"]), b["batch_ts"], versions[int(b["batch_id"])]) for b in todo],
             "batch_id long, batch_ts timestamp_ntz, v string")
-        files = [(f, int(b["batch_id"]), t) for b in todo for f, t in self._files.get(b["batch_id"], [])]
+        files = [(f, int(b["batch_id"]), t) for b in todo for f, t in self._files.get(int(b["batch_id"]), [])]
         arrivals = self.spark.createDataFrame(files, "file_id long, batch_id long, landed_at timestamp_ntz")
         # One row per pending batch and per landed file: small, broadcast to the scan.
         lines = (self.feed_rows.where(F.col("file_id").isin(*[f for f, _, _ in files]))
