@@ -47,8 +47,12 @@ def known_customers(dimension: DataFrame) -> DataFrame:
 
 
 def with_customer(clean: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Clean purchases by customers known to the dimension, with their customer key."""
-    return clean.join(known_customers(dimension), "customer_email", "inner")
+    """Clean purchases by customers known to the dimension, with their customer key.
+
+    ``dimension`` is the customer dimension, or its ``known_customers`` mapping.
+    """
+    known = dimension if "customer_id" not in dimension.columns else known_customers(dimension)
+    return clean.join(known, "customer_email", "inner")
 
 
 def revenue_daily(clean: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -271,11 +275,13 @@ FIRST_PUBLICATION = "2026-07-01 00:00:00"
 def run_gold_customer_revenue_daily(spark, folder: str) -> DataFrame:
     """Publish daily revenue for purchases received by the first publication, behind
     the quality gate, then recompute only the days that later purchases touch."""
-    from terrace.session import run_folder
+    from terrace.session import ensure_checkpoint_dir, run_folder
     from terrace.store import TableStore
     store = TableStore(spark, run_folder(spark, "gold_customer_revenue_daily"))
     clean = clean_purchases(_read(spark, folder, "purchases"))
-    dimension = _dimension(spark, folder)
+    ensure_checkpoint_dir(spark)
+    # Used by the first publication and by the late-day refresh: computed once.
+    dimension = known_customers(_dimension(spark, folder)).checkpoint()
     cutoff = F.lit(FIRST_PUBLICATION).cast("timestamp_ntz")
     daily = revenue_daily(clean.where(F.col("received_at") <= cutoff), dimension)
     result = store.publish(daily, "gold_customer_revenue_daily", "1",
