@@ -10,7 +10,10 @@ Layout under the store root::
 
     <root>/_commits/                 commit log (table, kind, version, committed_at, info)
     <root>/<table>/v=<version>/      a snapshot version        (kind 'version')
-    <root>/<table>/part=<part>/      an appended part          (kind 'part')
+    <root>/<table>/part=<part>-<id>/ an appended part          (kind 'part')
+
+Folders are only ever created, never rewritten: a rerun after a stop writes fresh
+folders and the uncommitted ones it leaves behind are simply not listed.
     <root>/_reports/<table>/...      violation reports of refused publications
 """
 
@@ -18,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -136,7 +140,7 @@ class TableStore:
         stays current and a violation report is stored beside the table.
         """
         path = self.version_path(table, version)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)  # versions are never rewritten
         written = self.spark.read.parquet(path)
         rows, report = check_table(written, required, keys)
         if report:
@@ -166,10 +170,15 @@ class TableStore:
         return f"{self.root}/{table}/part={part}"
 
     def committed_parts(self, table: str) -> list[str]:
+        """Folder names of the parts readers see."""
         rows = self.commits(table, ["part", "drop_part"])
         dropped = {r["version"] for r in rows if r["kind"] == "drop_part"}
         return [r["version"] for r in rows if r["kind"] == "part" and r["version"] not in dropped]
 
+    def appended(self, table: str) -> set[str]:
+        """Logical names of every part ever committed to ``table``."""
+        return {json.loads(r["info"]).get("part", r["version"]) for r in self.commits(table, ["part"])}
+
     def replace_parts(self, df: DataFrame, table: str, part: str, info: dict | None = None) -> int:
         """Replace all committed parts of ``table`` by ``df`` (one new part) at once.
 
@@ -177,10 +186,11 @@ class TableStore:
         part folders are then emptied, so their rows are physically gone.
         """
         old = self.committed_parts(table)
-        path = self.part_path(table, part)
-        df.write.mode("overwrite").parquet(path)
+        folder = f"{part}-{uuid.uuid4().hex[:8]}"
+        path = self.part_path(table, folder)
+        df.write.mode("errorifexists").parquet(path)
         rows, _ = check_table(self.spark.read.parquet(path))
-        self.commit_many([(table, "part", part, {"rows": rows, **(info or {})}),
+        self.commit_many([(table, "part", folder, {"rows": rows, "part": str(part), **(info or {})}),
                           *[(table, "drop_part", p, {}) for p in old]])
         for p in old:
             folder = self.part_path(table, p)
@@ -190,16 +200,19 @@ class TableStore:
 
     def append(self, df: DataFrame, table: str, part: str, info: dict | None = None,
                required: Sequence[str] = (), keys: Sequence[str] = (), info_from_written: dict | None = None) -> int:
-        """Append ``df`` as part ``part``; rewriting an uncommitted part replaces it.
+        """Append ``df`` as logical part ``part``, once.
 
-        The written part is checked (required columns, keys unique within the part)
-        before the commit. A crash before the commit leaves an unlisted folder that
-        readers ignore and a rerun overwrites, so an append is never doubled.
+        The rows go to a new folder named after the part and a unique suffix, are
+        checked (required columns, keys unique within the part), and then committed.
+        A crash before the commit leaves an unlisted folder that readers ignore; the
+        rerun writes a fresh folder, and a part already committed is skipped, so an
+        append is never doubled and no earlier folder is rewritten.
         """
-        if str(part) in self.committed_parts(table):
+        if str(part) in self.appended(table):
             return 0
-        path = self.part_path(table, part)
-        df.write.mode("overwrite").parquet(path)
+        folder = f"{part}-{uuid.uuid4().hex[:8]}"
+        path = self.part_path(table, folder)
+        df.write.mode("errorifexists").parquet(path)
         written = self.spark.read.parquet(path)
         rows, report = check_table(written, required, keys)
         if report:
@@ -209,5 +222,5 @@ class TableStore:
         if info_from_written:
             got = written.agg(*[c.alias(k) for k, c in info_from_written.items()]).first()
             extra = {k: got[k] for k in info_from_written}
-        self.commit(table, "part", str(part), {"rows": rows, **(info or {}), **extra})
+        self.commit(table, "part", folder, {"rows": rows, "part": str(part), **(info or {}), **extra})
         return rows

@@ -7,6 +7,8 @@ for lateness while bounding the dedup state.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -85,9 +87,8 @@ class WindowTable:
     """Keeps the latest row per (window_start, dataset) from an update-mode stream.
 
     Each micro-batch publishes a new store version: the previous rows whose key the
-    micro-batch does not carry, plus the micro-batch's rows. The version is named by
-    the micro-batch id, so a micro-batch replayed after a restart publishes the same
-    content again.
+    micro-batch does not carry, plus the micro-batch's rows. A micro-batch replayed
+    after a restart publishes the same content again as a newer version.
     """
 
     TABLE = "audit_window_counts"
@@ -103,8 +104,8 @@ class WindowTable:
             keys = [current["window_start"] == updates["window_start"],
                     current["dataset"].eqNullSafe(updates["dataset"])]
             merged = current.join(updates, keys, "left_anti").unionByName(updates)
-        self.store.publish(merged, self.TABLE, f"mb{batch_id:09d}", required=["window_start"],
-                           keys=["window_start", "dataset"])
+        self.store.publish(merged, self.TABLE, f"mb{batch_id:09d}-{uuid.uuid4().hex[:8]}",
+                           required=["window_start"], keys=["window_start", "dataset"])
 
     def read(self) -> DataFrame:
         return self.store.read(self.TABLE)
