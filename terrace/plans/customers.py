@@ -488,6 +488,18 @@ def ignored_name_changes(feed_rows: DataFrame, landed_files: DataFrame, dimensio
                     F.col("other_names").cast("bigint"), "latest_name"))
 
 
+def dimension_email_quality(dimension: DataFrame) -> DataFrame:
+    """Per dimension load (created_at): customers added, and how many carry an
+    address without the loose e-mail shape, an empty one, or one padded with spaces
+    or tabs. The dimension load lower-cases only, so such addresses get in."""
+    padded = F.col("customer_email") != F.trim(F.col("customer_email"), F.lit(" \t"))
+    return (dimension.groupBy("created_at")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count_if(~is_valid_email("customer_email")).alias("invalid_shape"),
+                 F.count_if(F.col("customer_email") == "").alias("empty_email"),
+                 F.count_if(padded).alias("padded_email")))
+
+
 def landed_file_reconciliation(landed_files: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Declared versus arrived rows and header check per landed file."""
     arrived = feed_rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("arrived"))
@@ -611,6 +623,22 @@ def run_ignored_name_changes(spark: SparkSession, folder: str) -> DataFrame:
     return ignored_name_changes(feed, files, derive_dimension(feed, files))
 
 
+def run_dimension_email_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed, empty and padded addresses among each dimension load's new customers."""
+    feed, files = _read(spark, folder, "feed_rows"), _read(spark, folder, "landed_files")
+    return dimension_email_quality(derive_dimension(feed, files))
+
+
+DIMENSION_EMAIL_QUALITY_SQL = "WITH " + DIMENSION_KEYS_CTE + r"""
+SELECT created_at, count(*) AS customers,
+       count(*) FILTER (WHERE NOT coalesce(regexp_matches(customer_email, '^[^@]+@[^@]+[.][^@]+'), false))
+         AS invalid_shape,
+       count(*) FILTER (WHERE customer_email = '') AS empty_email,
+       count(*) FILTER (WHERE customer_email <> trim(customer_email, ' ' || chr(9))) AS padded_email
+FROM dim GROUP BY created_at
+"""
+
+
 def run_landed_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Declared against arrived rows, and the header check, per landed file."""
     return landed_file_reconciliation(_read(spark, folder, "landed_files"), _read(spark, folder, "feed_rows"))

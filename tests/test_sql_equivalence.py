@@ -32,6 +32,7 @@ QUERIES = {
     "atomic_publish": (customers.run_atomic_publish, customers.ATOMIC_PUBLISH_SQL),
     "email_validity_flag": (customers.run_email_validity_flag, customers.EMAIL_VALIDITY_FLAG_SQL),
     "email_case_collisions": (customers.run_email_case_collisions, customers.EMAIL_CASE_COLLISIONS_SQL),
+    "dimension_email_quality": (customers.run_dimension_email_quality, customers.DIMENSION_EMAIL_QUALITY_SQL),
     "first_seen_per_email": (customers.run_first_seen_per_email, customers.FIRST_SEEN_PER_EMAIL_SQL),
     "surrogate_key_assign": (customers.run_surrogate_key_assign, customers.SURROGATE_KEY_ASSIGN_SQL),
     "landed_file_reconciliation": (customers.run_landed_file_reconciliation,
@@ -101,6 +102,7 @@ def test_query_matches_its_sql(spark, small, name):
 
 
 @pytest.mark.parametrize("name", ["access_without_grant", "first_seen_per_email", "dq_gate", "dsar_locate",
+                                  "dimension_email_quality", "gold_customer_revenue_daily",
                                   "exception_overruns", "purchase_clean_load", "request_trace"])
 def test_query_matches_its_sql_on_odd_rows(spark, name):
     from conftest import data_root
