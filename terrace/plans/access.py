@@ -63,15 +63,14 @@ def exception_overruns(grants: DataFrame, audit: DataFrame) -> DataFrame:
     """Time-bound exceptions approved for too long, or still used after expiry."""
     exc = grants.where(F.col("expires_at").isNotNull()).select(
         "grant_id", "user_id", "dataset", "granted_at", "expires_at")
-    allowed = events(audit.where(F.col("outcome") == "allow"), ["user_id", "dataset", "event_ts"]).select(
-        "user_id", "dataset", "event_ts")
-    # Pre-aggregate events per (user, dataset, time) before the range join.
-    per_ts = allowed.groupBy("user_id", "dataset", "event_ts").agg(F.count(F.lit(1)).alias("n"))
+    allowed = events(audit.where(F.col("outcome") == "allow"), ["user_id", "dataset", "event_ts"])
+    # Exceptions are few: the join on (user, dataset) with the time condition lets
+    # adaptive execution broadcast them against the event scan.
     joined = exc.alias("x").join(
-        per_ts.alias("e"),
+        allowed.alias("e"),
         (F.col("x.user_id") == F.col("e.user_id")) & (F.col("x.dataset") == F.col("e.dataset"))
         & (F.col("e.event_ts") > F.col("x.expires_at")), "left")
-    uses = joined.groupBy("x.grant_id").agg(F.coalesce(F.sum("e.n"), F.lit(0)).cast("bigint").alias("uses"))
+    uses = joined.groupBy("x.grant_id").agg(F.count("e.event_id").alias("uses"))
     too_long = F.col("expires_at") > F.col("granted_at") + F.make_interval(days=F.lit(EXCEPTION_MAX_DAYS))
     return (exc.join(uses, "grant_id")
             .select("grant_id", "user_id", "dataset", "granted_at", "expires_at", too_long.alias("too_long"),
