@@ -183,9 +183,11 @@ class CustomerLoader:
     """Runs the raw and dimension loads per batch against a ``TableStore``.
 
     Progress is the load log: a batch with a log row is finished and never loaded
-    again. Within a batch the raw publish and the dimension append are each atomic;
-    a rerun after a crash publishes the snapshot again (a new version), skips an
-    append that committed and overwrites one that did not.
+    again. ``run`` loads all pending batches in one pass and commits each batch's
+    raw publish, dimension append and log row together; the single-batch steps
+    (``load_raw``, ``load_dimension``) commit each step on its own. A rerun after a
+    stop publishes the snapshot again as a new version, skips a dimension append
+    that committed, and writes fresh folders for one that did not.
     """
 
     RAW = "bronze_customers_raw"

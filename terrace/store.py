@@ -88,9 +88,9 @@ class TableStore:
     def stage_partitions(self, df: DataFrame, table: str, column: str) -> None:
         """Write ``df`` as folders ``<table>/<column>=<value>/`` in one job.
 
-        Only the folders of the values present are replaced (dynamic overwrite); the
-        folders become versions (``column`` = 'v') or parts (``column`` = 'part') when
-        committed, and stay invisible to readers until then.
+        Values must be new (callers name them per run), so the dynamic overwrite only
+        creates folders. They become versions (``column`` = 'v') or parts (``column`` =
+        'part') when committed, and stay invisible to readers until then.
         """
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(column).parquet(self.table_path(table)))

@@ -2,7 +2,7 @@
 
 The stream carries ``landed_files`` rows in arrival order. Each micro-batch appends
 the new file records to a landed-file manifest (a store part named by the
-micro-batch id, so a replayed micro-batch overwrites rather than doubles). Files of
+micro-batch id, so a replayed micro-batch is not appended twice). Files of
 a batch land together and ``landed_at`` rises with the batch, so a batch is complete
 once a file of a later batch has landed; ``finish`` completes the last batch when the
 feed is closed. Completed batches go through ``CustomerLoader``, whose load log
