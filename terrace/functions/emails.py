@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The project's loose address shape: from the first character, one or more non-@
+# The platform's loose address shape: from the first character, one or more non-@
 # characters, an @, one or more non-@ characters, a point, one or more non-@
 # characters; anything may follow. Anchored at the start only.
 EMAIL_SHAPE = r"^[^@]+@[^@]+[.][^@]+"
