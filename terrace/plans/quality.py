@@ -73,7 +73,11 @@ def schema_check(df: DataFrame, expected: Sequence[tuple[str, str]]) -> DataFram
 
 
 def completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """NULL count and rate of every column of every table; failed above 5%."""
+    """NULL count and rate of every column of every table; failed above 5%.
+
+    Each table is reduced to one row of counts in a single pass; a table without rows
+    gives a NULL rate and does not fail.
+    """
     parts = []
     for name, df in tables.items():
         cols = df.columns
