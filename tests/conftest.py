@@ -34,6 +34,14 @@ def spark() -> SparkSession:
     yield session
 
 
+def odd_folder() -> str:
+    """Small copies of the tables with NULLs, repeated rows and repeated keys."""
+    folder = f"{data_root()}/odd"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no odd-row tables at {folder}")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
     return f"{data_root()}/sf0.001"

@@ -105,8 +105,8 @@ def test_query_matches_its_sql(spark, small, name):
                                   "dimension_email_quality", "gold_customer_revenue_daily",
                                   "exception_overruns", "purchase_clean_load", "request_trace"])
 def test_query_matches_its_sql_on_odd_rows(spark, name):
-    from conftest import data_root
-    odd = f"{data_root()}/odd"
+    from conftest import odd_folder
+    odd = odd_folder()
     run, sql = QUERIES[name]
     assert same_rows(run(spark, odd), duck(odd), sql)
 
