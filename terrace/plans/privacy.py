@@ -252,7 +252,10 @@ def run_retention_apply_audit(spark: SparkSession, folder: str) -> DataFrame:
     split = retention_split(audit, "event_ts", ACCESS_LOG_RETENTION_DAYS, AUDIT_RETENTION_DATE)
     out = run_folder(spark, "retention_apply_audit")
     # Kept rows are written day-partitioned; expired days are simply absent from it.
-    (split.where(~F.col("expired")).drop("expired").withColumn("event_date", F.to_date("event_ts"))
+    # Range partitioning on (day, event id) gives each task a contiguous span of days,
+    # so the files per day stay few, while a large day is still split across tasks.
+    kept = split.where(~F.col("expired")).drop("expired").withColumn("event_date", F.to_date("event_ts"))
+    (kept.repartitionByRange("event_date", "event_id")
      .write.mode("errorifexists").partitionBy("event_date").parquet(out + "/audit_kept"))
     return retention_by_day(audit, "event_ts", ACCESS_LOG_RETENTION_DAYS, AUDIT_RETENTION_DATE)
 
