@@ -371,7 +371,7 @@ class CustomerLoader:
         raw = first_per_key(numbered.select("v", "id", "name", "email", "batch_ts"), ["v", "email"], ["id"],
                             keep_null_keys=True)
         self.store.stage_partitions(raw.select("id", "name", "email", F.col("batch_ts").alias("ingestion_timestamp"),
-                                               "v"), self.RAW, "v")
+                                               "v"), self.RAW, "v", order="id")
         staged = (self.spark.read.parquet(self.store.table_path(self.RAW))
                   .where(F.col("v").isin(*versions.values())))
         # Checks of the written snapshots, and the dimension run's failure rule.
@@ -405,7 +405,8 @@ class CustomerLoader:
             new = insert_if_absent(lowered, self.dimension(), ["customer_email"], ["customer_id"])
             keyed = gapless_keys(new, ["customer_id"], "customer_key", start=int(max_key),
                                  buckets=[F.floor(F.col("customer_id") / LINE_BUCKET_WIDTH)])
-            self.store.stage_partitions(keyed.select(*DIMENSION_SCHEMA.names, "part"), self.DIMENSION, "part")
+            self.store.stage_partitions(keyed.select(*DIMENSION_SCHEMA.names, "part"), self.DIMENSION, "part",
+                                        order="customer_key")
             parts = [f"b{v.split('-')[0][1:]}-{run_id}" for v in ok]
             written = (self.spark.read.parquet(self.store.table_path(self.DIMENSION))
                        .where(F.col("part").isin(*parts)))

@@ -84,7 +84,8 @@ def dsar_export(cases: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def write_exports(spark: SparkSession, exports: DataFrame, folder: str) -> DataFrame:
     """One export folder per case (``case_id=<id>``), JSON lines of table and record."""
-    exports.write.mode("errorifexists").partitionBy("case_id").json(folder)
+    # A case's records are few (one subject's rows): one task per case folder.
+    exports.repartition("case_id").write.mode("errorifexists").partitionBy("case_id").json(folder)
     return spark.read.schema("table_name string, record string, case_id bigint").json(folder).select(
         "case_id", "table_name", "record")
 

@@ -85,13 +85,17 @@ class TableStore:
     def table_path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def stage_partitions(self, df: DataFrame, table: str, column: str) -> None:
+    def stage_partitions(self, df: DataFrame, table: str, column: str, order: str | None = None) -> None:
         """Write ``df`` as folders ``<table>/<column>=<value>/`` in one job.
 
         Values must be new (callers name them per run), so the dynamic overwrite only
         creates folders. They become versions (``column`` = 'v') or parts (``column`` =
         'part') when committed, and stay invisible to readers until then.
         """
+        if order:
+            # Contiguous ranges of (folder value, order): few files per folder, and a
+            # large folder is still written by several tasks.
+            df = df.repartitionByRange(column, order)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(column).parquet(self.table_path(table)))
 
