@@ -60,7 +60,6 @@ def work_root(spark: SparkSession) -> str:
             raise RuntimeError(f"set {_WORK_KEY} to a shared folder before running on {master}")
         root = tempfile.mkdtemp(prefix="terrace-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set(_WORK_KEY, root)
     return root.rstrip("/")
 
 
