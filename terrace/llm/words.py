@@ -19,6 +19,7 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+_SIGN = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _powers: dict[int, np.ndarray] = {}
@@ -78,11 +79,15 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word in order, and for each row the number of words before it (rows + 1 values)."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False,
+                signs: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word in order, and for each row the number of words before it (rows + 1 values).
+
+    lower reads A-Z as a-z; without signs, ASCII punctuation separates words like spaces.
+    """
     if lower:
         data = _LOWER[data]
-    inner = ~_SPACE[data]
+    inner = ~(_SPACE if signs else _SIGN)[data]
     first, last = inner.copy(), inner.copy()
     first[1:] &= ~inner[:-1]
     last[:-1] &= ~inner[1:]
