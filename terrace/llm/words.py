@@ -79,11 +79,12 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False,
-                signs: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False, signs: bool = True,
+                ending: int = 0) -> tuple[np.ndarray, ...]:
     """Hash of each word in order, and for each row the number of words before it (rows + 1 values).
 
     lower reads A-Z as a-z; without signs, ASCII punctuation separates words like spaces.
+    ending adds a third array: the hash of each word's last bytes, so many at most.
     """
     if lower:
         data = _LOWER[data]
@@ -95,7 +96,9 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False,
     first[edges] = inner[edges]
     last[edges - 1] = inner[edges - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return span_hashes(prefix_hashes(data), starts, ends), np.searchsorted(starts, offsets)
+    sums = prefix_hashes(data)
+    found = span_hashes(sums, starts, ends), np.searchsorted(starts, offsets)
+    return (*found, span_hashes(sums, np.maximum(starts, ends - ending), ends)) if ending else found
 
 
 def signed(h: np.ndarray) -> pa.Array:
