@@ -163,7 +163,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
     """Spans in order, joined where they touch or overlap."""
     out: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans or []):
+    for start, end in sorted((s["start"], s["end"]) for s in (spans if spans is not None else [])):
         if out and start <= out[-1][1]:
             out[-1] = out[-1][0], max(end, out[-1][1])
         else:
