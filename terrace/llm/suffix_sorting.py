@@ -29,11 +29,9 @@ class Queue:
     def __init__(self) -> None:
         self.file = None
 
-    def put(self, at: np.ndarray, common: np.ndarray) -> None:
+    def put(self, tuples: np.ndarray) -> None:
         if self.file is None:
             self.file = SpooledTemporaryFile(MEMORY)
-        tuples = np.empty(len(at), TUPLE)
-        tuples["at"], tuples["common"] = at, common
         self.file.write(tuples.tobytes())
 
     def take(self, backwards: bool = False, keep: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -68,19 +66,34 @@ class Scan:
         first = self.text[before[found]]
         order = np.argsort(first, kind="stable")
         found, first = found[order], first[order]
-        edges = np.flatnonzero(np.diff(first, prepend=-1, append=256)) if len(first) else np.zeros(1, int)
-        least = np.minimum(self.least, common.min()) if self.limit else self.least
+        edges = np.flatnonzero(np.diff(first.astype(np.int16), prepend=-1, append=256)) if len(first) else np.zeros(1, int)
+        tuples = tuples_of(before[found], np.zeros(len(found), np.uint8))
+        if self.limit:
+            # The common prefix of two neighbours in a queue is one more than the least in between here.
+            padded, n = np.append(common, np.uint8(255)), len(common)
+            since = np.concatenate([[0], found[:-1] + 1])[:len(found)]
+            since[edges[:-1]] = 0
+            least = _least(padded, since, found + 1).astype(np.int16)
+            bytes_found = first[edges[:-1]]
+            least[edges[:-1]] = np.minimum(least[edges[:-1]], self.least[bytes_found])
+            tuples["common"] = np.minimum(least + 1, self.limit)
+            self.least = np.minimum(self.least, common.min())
+            self.least[bytes_found] = _least(padded, found[edges[1:] - 1] + 1, np.full(len(bytes_found), n))
         for start, end in zip(edges[:-1], edges[1:]):
-            places, byte = found[start:end], first[start]
-            shared = np.zeros(end - start, np.uint8)
-            if self.limit:
-                spans = np.concatenate([[0], places[:-1] + 1])
-                mins = np.minimum.reduceat(common[:places[-1] + 1], spans).astype(np.int16)
-                mins[0] = min(mins[0], self.least[byte])
-                shared = np.minimum(mins + 1, self.limit).astype(np.uint8)
-                least[byte] = common[places[-1] + 1:].min(initial=255)
-            self.queues[byte].put(before[places], shared)
-        self.least = least
+            self.queues[first[start]].put(tuples[start:end])
+
+
+def tuples_of(at: np.ndarray, common: np.ndarray) -> np.ndarray:
+    tuples = np.empty(len(at), TUPLE)
+    tuples["at"], tuples["common"] = at, common
+    return tuples
+
+
+def _least(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Least of values[start:end] for each pair, or values[start] where that is empty."""
+    if not len(starts):
+        return values[:0]
+    return np.minimum.reduceat(values, np.column_stack([starts, ends]).ravel())[::2]
 
 
 def _common(text: np.ndarray, a: int, b: int, limit: int) -> int:
@@ -102,7 +115,7 @@ def induce(text: np.ndarray, rising: np.ndarray, sparse: np.ndarray, common: np.
     for byte in range(256):
         while up.queues[byte].file is not None:
             for at, shared in up.queues[byte].take():
-                falls[byte].put(at, shared)
+                falls[byte].put(tuples_of(at, shared))
                 lasts[byte] = at[-1]
                 up.feed(at, shared)
         for start in range(edges[byte], edges[byte + 1], BLOCK):
