@@ -28,7 +28,7 @@ _powers: dict[int, np.ndarray] = {}
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write df to a fresh shared folder and read it back: later steps survive lost executors."""
     path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
