@@ -62,8 +62,11 @@ class Frequent:
 
     @classmethod
     def of(cls, counts: DataFrame) -> Frequent:
-        """At most FREQUENT rows, 4 MB, whatever the vocabulary."""
-        top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").toPandas()
+        """At most FREQUENT rows, 4 MB, whatever the vocabulary: all words above some count."""
+        times = counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().toPandas().sort_values("n", ascending=False)
+        fitting = times["n"][times["count"].cumsum() <= FREQUENT]
+        top = counts.where(F.col("n") >= int(fitting.min() if len(fitting) else 1 << 62)).select("word", "n").toPandas()
+        top = top.sort_values(["n", "word"], ascending=[False, True])
         words = top["word"].to_numpy(np.int64).view(np.uint64)
         units = np.where(np.arange(len(top)) < OWN_UNIT, np.arange(len(top)) + 1, -1)
         order = np.argsort(words)
