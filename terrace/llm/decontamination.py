@@ -76,7 +76,7 @@ def _bit_set(seeds: DataFrame):
 def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: int = 20, share: float = 0.75) -> DataFrame:
     """(doc_id, text_key, item_id, matched, compared) for documents that hold a passage of an item.
 
-    Words go without case and ASCII signs. Items and texts under eight words have no seeds
+    Words go without ASCII signs, and A-Z count as a-z. Items and texts under eight words have no seeds
     and match nothing, nor do NULL texts. Rows repeated in either table count once; text_key
     (xxhash64 of the text) tells apart texts that share a doc_id. Other columns are ignored.
     """
