@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A readable amount, after removing leading and trailing spaces: an optional minus,
 # one or more ASCII digits, optionally a point with one or two digits.
-AMOUNT_SHAPE = r"^-?[0-9]+([.][0-9]{1,2})?$"
+AMOUNT_SHAPE = r"^-?[0-9]+([.][0-9]{1,2})?\z"
 
 # Currencies the platform accepts, after trimming and upper-casing.
 CURRENCIES = ("EUR", "USD", "GBP")

@@ -1,8 +1,8 @@
 """Audit record from a stream: clean day-partitioned ingest and hourly counts.
 
-Rows arrive up to three days after ``event_ts``, in arrival order, and a delivery may
-repeat exactly. A watermark on ``event_ts`` of three days plus margin drops nothing
-for lateness while bounding the dedup state.
+A delivery may repeat exactly. The ingest keeps every event, however late it arrives. The
+hourly counts expect rows in arrival order, up to three days after ``event_ts``; a
+watermark of that delay plus a margin bounds their state.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from terrace.plans.audit import AUDIT_COLUMNS
+from terrace.streaming.append_once import start_append_once
 
 MAX_ARRIVAL_DELAY = "4 days"      # longest arrival delay (three days) plus margin
 ON_TIME_LIMIT_SECONDS = 2 * 3600  # a record later than this is late for hourly counts
@@ -21,25 +22,11 @@ ON_TIME_LIMIT_SECONDS = 2 * 3600  # a record later than this is late for hourly
 ON_TIME_HOUR_DELAY = "3 hours"
 
 
-def _event_time(c: str):
-    """Zone-less time as a watermarkable TIMESTAMP (the jobs pin the session zone to UTC)."""
-    return F.col(c).cast("timestamp")
-
-
-def clean_audit_stream(stream: DataFrame) -> DataFrame:
-    """Each event once, with its event date, never dropping a late arrival."""
-    return (stream.select(*AUDIT_COLUMNS, _event_time("event_ts").alias("__t"))
-            .withWatermark("__t", MAX_ARRIVAL_DELAY)
-            .dropDuplicates(["event_id", "__t"])
-            .select(*AUDIT_COLUMNS, F.to_date("event_ts").alias("event_date")))
-
-
 def start_audit_log_ingest(stream: DataFrame, checkpoint: str, target: str,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Append clean events to a table partitioned by ``event_date``."""
-    return (clean_audit_stream(stream).writeStream.format("parquet").partitionBy("event_date")
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(**(trigger or {"availableNow": True})).start(target))
+    """Append each event once, however late, to a table partitioned by ``event_date``."""
+    rows = stream.select(*AUDIT_COLUMNS, F.to_date("event_ts").alias("event_date"))
+    return start_append_once(rows, ["event_id", "event_ts"], "event_date", checkpoint, target, trigger)
 
 
 def _late(df: DataFrame):

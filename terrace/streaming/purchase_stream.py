@@ -1,9 +1,7 @@
 """Raw purchase load from a stream, each purchase once.
 
 A re-delivered purchase repeats the whole row, arrival time included, so copies share
-``(purchase_id, received_at)``. Deduplicating on that pair under a watermark on
-``received_at`` keeps the dedup state bounded by the watermark delay rather than by
-all purchases ever seen.
+``(purchase_id, received_at)`` and fall into the same arrival day.
 """
 
 from __future__ import annotations
@@ -12,26 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from terrace.streaming.append_once import start_append_once
+
 PURCHASE_RAW_COLUMNS = ["purchase_id", "customer_email", "amount", "currency", "channel", "purchased_at",
                         "received_at"]
-REDELIVERY_DELAY = "1 day"
-
-
-def raw_purchase_stream(stream: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
-    # Zone-less arrival as a watermarkable TIMESTAMP (jobs pin the session zone to UTC).
-    return (stream.select(*PURCHASE_RAW_COLUMNS, F.col("received_at").cast("timestamp").alias("__t"))
-            .withWatermark("__t", delay)
-            .dropDuplicates(["purchase_id", "__t"])
-            .select(*PURCHASE_RAW_COLUMNS))
 
 
 def start_purchase_raw_load(stream: DataFrame, checkpoint: str, target: str,
                             trigger: dict | None = None) -> StreamingQuery:
-    """Append new purchases to the raw table (Parquet) with exactly-once commits."""
-    writer = (raw_purchase_stream(stream).writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start(target)
+    """Append new purchases to the raw table (Parquet, partitioned by ``received_date``)."""
+    rows = stream.select(*PURCHASE_RAW_COLUMNS, F.to_date("received_at").alias("received_date"))
+    return start_append_once(rows, ["purchase_id", "received_at"], "received_date", checkpoint, target, trigger)
 
 
 PURCHASE_RAW_LOAD_SQL = """

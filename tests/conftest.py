@@ -33,12 +33,16 @@ def spark() -> SparkSession:
     yield session
 
 
-def odd_folder() -> str:
-    """Small copies of the tables with NULLs, repeated rows and repeated keys."""
-    folder = f"{data_root()}/odd"
-    if not os.path.isdir(folder):
-        pytest.skip(f"no odd-row tables at {folder}")
-    return folder
+@pytest.fixture(scope="session")
+def data_folder():
+    """The folder of one scale, or the small copy with NULLs, repeated rows and repeated keys ("odd")."""
+    def of(scale: str) -> str:
+        folder = f"{data_root()}/{scale}"
+        if not os.path.isdir(folder):
+            pytest.skip(f"no tables at {folder}")
+        return folder
+
+    return of
 
 
 @pytest.fixture(scope="session")

@@ -59,9 +59,8 @@ def _rows(df):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-def test_replay_matches_plain_sequential_replay(spark, scratch, scale):
-    from conftest import data_root, odd_folder
-    folder = odd_folder() if scale == "odd" else f"{data_root()}/{scale}"
+def test_replay_matches_plain_sequential_replay(spark, data_folder, scratch, scale):
+    folder = data_folder(scale)
     feed, files = read_table(spark, folder, "feed_rows"), read_table(spark, folder, "landed_files")
     want_dim, want_log = replay(_rows(feed), _rows(files))
     loader = C.CustomerLoader(spark, TableStore(spark, scratch), feed, files)
@@ -73,9 +72,8 @@ def test_replay_matches_plain_sequential_replay(spark, scratch, scale):
     assert derived == sorted(want_dim)
 
 
-def test_replay_on_odd_rows(spark, scratch):
-    from conftest import odd_folder
-    folder = odd_folder()
+def test_replay_on_odd_rows(spark, data_folder, scratch):
+    folder = data_folder("odd")
     feed, files = read_table(spark, folder, "feed_rows"), read_table(spark, folder, "landed_files")
     want_dim, _ = replay(_rows(feed), _rows(files))
     assert sorted(tuple(r) for r in C.derive_dimension(feed, files).collect()) == sorted(want_dim)

@@ -104,9 +104,8 @@ def test_query_matches_its_sql(spark, small, name):
 @pytest.mark.parametrize("name", ["access_without_grant", "first_seen_per_email", "dq_gate", "dsar_locate",
                                   "dimension_email_quality", "gold_customer_revenue_daily",
                                   "exception_overruns", "purchase_clean_load", "request_trace"])
-def test_query_matches_its_sql_on_odd_rows(spark, name):
-    from conftest import odd_folder
-    odd = odd_folder()
+def test_query_matches_its_sql_on_odd_rows(spark, data_folder, name):
+    odd = data_folder("odd")
     run, sql = QUERIES[name]
     assert same_rows(run(spark, odd), duck(odd), sql)
 

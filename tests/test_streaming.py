@@ -31,12 +31,13 @@ def _stream(spark, folder):
 
 def test_audit_ingest_survives_restart(spark, scratch):
     rows = sorted(_audit_rows(), key=lambda r: r[-1])
-    for chunk in (rows[:4], rows[4:]):
+    six_days_late = (9, _at(-6 * 1440), *rows[0][2:])
+    for chunk in (rows[:4], rows[4:], [six_days_late, rows[0]]):
         _land(spark, chunk, scratch + "/in")
         start_audit_log_ingest(_stream(spark, scratch + "/in"), scratch + "/cp", scratch + "/out").awaitTermination()
     out = spark.read.parquet(scratch + "/out")
-    assert sorted(r.event_id for r in out.collect()) == [1, 2, 3, 4, 5, 6]
-    assert {r.event_date for r in out.collect()} == {T0.date()}
+    assert sorted(r.event_id for r in out.collect()) == [1, 2, 3, 4, 5, 6, 9]
+    assert {r.event_date for r in out.collect()} == {T0.date(), _at(-6 * 1440).date()}
 
 
 def test_window_counts_split_on_time_and_late(spark, scratch):
@@ -59,9 +60,11 @@ def test_purchase_stream_keeps_each_purchase_once(spark, scratch):
     # Made-up purchases; purchase 2 is delivered twice, once in each landed file.
     one = [(1, "a@x.io", "1.00", "EUR", "web", _at(0), _at(1)), (2, " B@x.io", "n/a", None, "app", _at(2), _at(3))]
     two = [(2, " B@x.io", "n/a", None, "app", _at(2), _at(3)), (3, None, "5", "usd", "store", _at(4), _at(9))]
-    for chunk in (one, two):
+    # Comes two days behind the others.
+    late = [(4, None, "5", "usd", "store", _at(-2880), _at(-2880)), two[0]]
+    for chunk in (one, two, late):
         spark.createDataFrame(chunk, schema).coalesce(1).write.mode("append").parquet(scratch + "/in")
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(scratch + "/in")
         start_purchase_raw_load(stream, scratch + "/cp", scratch + "/raw").awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(scratch + "/raw").collect())
-    assert got == sorted({*one, *two})
+    got = sorted(tuple(r)[:-1] for r in spark.read.parquet(scratch + "/raw").collect())
+    assert got == sorted({*one, *two, *late}, key=lambda r: r[0])
