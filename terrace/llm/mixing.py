@@ -132,7 +132,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
               .select(F.coalesce("source", F.lit("\0")).alias("key"), "block", "row", "doc_id", (start - F.col("first")).alias("from_word"),
                       (F.least(F.col("first") + F.col("size"), (F.col("block") + 1) * block) - start).alias("words")))
     slots = draw_slots(targets, total, block, shard_slots, max_repeats, seed)
-    mix = slots.withColumn("key", F.coalesce("source", F.lit("\0"))).join(pieces, ["key", "block"]).drop("key")
+    # Spark takes the slots for as few as the sources they come from, and would broadcast them.
+    mix = slots.withColumn("key", F.coalesce("source", F.lit("\0"))).hint("merge").join(pieces, ["key", "block"]).drop("key")
     taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
     account = (lined.join(taken, "row", "left")
                .join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
