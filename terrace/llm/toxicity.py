@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrace.llm.words import stored
+
 # Signs and digits written for letters, and Cyrillic and Greek letters that look like Latin ones.
 LETTER_SIGNS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 LOOK_ALIKES = {"а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ѕ": "s", "ј": "j",
@@ -180,16 +182,22 @@ def held_out(doc_id: Column) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(4)) == 2
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_texts: int = 30_000) -> DataFrame:
     """(doc_id, text, toxic) of documents to learn from: labelled and not held out.
 
+    Of more than max_texts labels a pseudorandom part of about that size is taken; it is
+    small enough to broadcast, so that other texts stay where they are.
     Repeated labels of a document count once, as toxic if any says so. Of texts that begin
     alike one is kept: the words of a much copied toxic text are no evidence by themselves.
     """
     toxic = (labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    return (docs.select("doc_id", "text").join(toxic, "doc_id").groupBy(F.substring("text", 1, 120).alias("beginning"))
+    n = toxic.count()
+    if n > max_texts:
+        toxic = toxic.where(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1_000_000)) < int(1e6 * max_texts / n))
+    texts = (docs.select("doc_id", "text").join(F.broadcast(toxic), "doc_id").groupBy(F.substring("text", 1, 120).alias("beginning"))
             .agg(F.min_by(F.struct("doc_id", "text", "toxic"), "doc_id").alias("row")).select("row.*"))
+    return stored(texts, "labelled-texts")
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
