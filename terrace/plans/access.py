@@ -64,15 +64,15 @@ def exception_overruns(grants: DataFrame, audit: DataFrame) -> DataFrame:
     exc = grants.where(F.col("expires_at").isNotNull()).select(
         "grant_id", "user_id", "dataset", "granted_at", "expires_at")
     allowed = events(audit.where(F.col("outcome") == "allow"), ["user_id", "dataset", "event_ts"])
-    # Exceptions are few: the join on (user, dataset) with the time condition lets
-    # adaptive execution broadcast them against the event scan.
-    joined = exc.alias("x").join(
-        allowed.alias("e"),
+    # Exceptions are few and events many. An inner join lets adaptive execution broadcast the
+    # exceptions, or split a busy user's events; unused exceptions come back with the left join.
+    uses = (allowed.alias("e").join(
+        exc.alias("x"),
         (F.col("x.user_id") == F.col("e.user_id")) & (F.col("x.dataset") == F.col("e.dataset"))
-        & (F.col("e.event_ts") > F.col("x.expires_at")), "left")
-    uses = joined.groupBy("x.grant_id").agg(F.count("e.event_id").alias("uses"))
+        & (F.col("e.event_ts") > F.col("x.expires_at")))
+        .groupBy("x.grant_id").agg(F.count("e.event_id").alias("uses")))
     too_long = F.col("expires_at") > F.col("granted_at") + F.make_interval(days=F.lit(EXCEPTION_MAX_DAYS))
-    return (exc.join(uses, "grant_id")
+    return (exc.join(uses, "grant_id", "left").withColumn("uses", F.coalesce("uses", F.lit(0).cast("bigint")))
             .select("grant_id", "user_id", "dataset", "granted_at", "expires_at", too_long.alias("too_long"),
                     F.col("uses").alias("uses_after_expiry"))
             .where(F.col("too_long") | (F.col("uses_after_expiry") > 0)))

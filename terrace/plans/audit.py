@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrace.functions.hashing import row_hash
+from terrace.functions.times import elapsed_us, epoch_us
 
 AUDIT_COLUMNS = ["event_id", "event_ts", "user_id", "role", "dataset", "action", "outcome",
                  "source_ip", "request_id", "detail", "ingested_at"]
@@ -231,8 +232,7 @@ def ingest_lag_quantiles(audit: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 95th and 99th percentile of arrival delay per day."""
     ev = events(audit, ["event_ts", "ingested_at"]).select(
         F.to_date("event_ts").alias("event_date"),
-        (F.unix_micros(F.col("ingested_at").cast("timestamp")) -
-         F.unix_micros(F.col("event_ts").cast("timestamp"))).cast("double").alias("us"))
+        elapsed_us("ingested_at", "event_ts").cast("double").alias("us"))
     q = F.percentile_approx(F.col("us") / 1e6, [0.5, 0.95, 0.99], accuracy)
     return (ev.groupBy("event_date").agg(F.count(F.lit(1)).alias("row_count"), q.alias("q"))
             .select("event_date", "row_count", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
@@ -248,18 +248,14 @@ def arrival_gaps(audit: DataFrame, max_gap_seconds: int = 24 * 3600, bucket_seco
     """
     if bucket_seconds > max_gap_seconds:
         raise ValueError("bucket must not be longer than the gap limit")
-    us = F.unix_micros(F.col("ingested_at").cast("timestamp"))
     hours = (audit.where(F.col("dataset").isNotNull())
-             .groupBy("dataset", F.floor(us / F.lit(bucket_seconds * 1_000_000)).alias("b"))
+             .groupBy("dataset", F.floor(epoch_us("ingested_at") / F.lit(bucket_seconds * 1_000_000)).alias("b"))
              .agg(F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last")))
     w = Window.partitionBy("dataset").orderBy("b")
     pairs = hours.select("dataset", F.lag("last").over(w).alias("gap_start"), F.col("first").alias("gap_end"))
-    seconds = F.floor((F.unix_micros(F.col("gap_end").cast("timestamp")) -
-                       F.unix_micros(F.col("gap_start").cast("timestamp"))) / 1_000_000)
-    gap_us = (F.unix_micros(F.col("gap_end").cast("timestamp")) -
-              F.unix_micros(F.col("gap_start").cast("timestamp")))
+    gap_us = elapsed_us("gap_end", "gap_start")
     return (pairs.where(F.col("gap_start").isNotNull() & (gap_us > max_gap_seconds * 1_000_000))
-            .select("dataset", "gap_start", "gap_end", seconds.cast("bigint").alias("gap_seconds")))
+            .select("dataset", "gap_start", "gap_end", F.floor(gap_us / 1_000_000).cast("bigint").alias("gap_seconds")))
 
 
 # ------------------------------------------------------------------------ jobs

@@ -2,34 +2,35 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrace.functions.times import elapsed_us
+
 # Deadline per case kind, in hours: exceptions 90 days, data-subject requests 30
 # days, incidents 72 hours, review replies 7 days.
 DEADLINE_HOURS = {"exception": 2160, "dsar": 720, "incident": 72, "review_reply": 168}
 DSAR_DAYS = 30
 
 
-def _us(c):
-    return F.unix_micros(F.col(c).cast("timestamp") if isinstance(c, str) else c.cast("timestamp"))
-
-
 def deadline_breaches(spark: SparkSession, cases: DataFrame, as_of, limits: dict | None = None) -> DataFrame:
     """Cases past their deadline (open or closed late) and cases with impossible times."""
     limits = limits or DEADLINE_HOURS
     table = spark.createDataFrame(list(limits.items()), "kind string, limit_hours bigint")
     end = F.coalesce(F.col("closed_at"), F.lit(as_of).cast("timestamp_ntz"))
-    elapsed_us = _us(end) - _us("opened_at")
+    taken_us = elapsed_us(end, "opened_at")
     invalid = F.col("closed_at").isNotNull() & (F.col("closed_at") < F.col("opened_at"))
-    breached = ((elapsed_us > F.col("limit_hours") * 3_600_000_000)
+    breached = ((taken_us > F.col("limit_hours") * 3_600_000_000)
                 & ~((F.col("kind") == "dsar") & F.col("delay_reason").isNotNull()))
     status = (F.when(invalid, "invalid").when(breached & F.col("closed_at").isNull(), "breached_open")
               .when(breached, "breached_closed"))
     # The limits table has one row per case kind.
     return (cases.join(F.broadcast(table), "kind", "left")
             .select("case_id", "kind", "opened_at", "closed_at",
-                    F.when(~invalid, F.floor(elapsed_us / 3_600_000_000)).cast("bigint").alias("elapsed_hours"),
+                    F.when(~invalid, F.floor(taken_us / 3_600_000_000)).cast("bigint").alias("elapsed_hours"),
                     "limit_hours", status.alias("status"))
             .where(F.col("status").isNotNull()))
 
@@ -41,27 +42,46 @@ def dsar_sla_monthly(cases: DataFrame, as_of) -> DataFrame:
     end = F.coalesce(F.col("closed_at"), F.lit(as_of).cast("timestamp_ntz"))
     closed = F.col("closed_at").isNotNull()
     on_time = (closed & (F.col("closed_at") >= F.col("opened_at"))
-               & (_us("closed_at") - _us("opened_at") <= limit_us))
-    breached = (~on_time & (_us(end) - _us("opened_at") > limit_us) & F.col("delay_reason").isNull()
+               & (elapsed_us("closed_at", "opened_at") <= limit_us))
+    breached = (~on_time & (elapsed_us(end, "opened_at") > limit_us) & F.col("delay_reason").isNull()
                 & ~(closed & (F.col("closed_at") < F.col("opened_at"))))
     return (dsar.groupBy(F.trunc("opened_at", "month").alias("open_month"), "request_type")
             .agg(F.count(F.lit(1)).alias("opened"), F.count_if(on_time).alias("closed_on_time"),
                  F.count_if(breached).alias("breached"), F.count_if(~closed).alias("still_open")))
 
 
+def new_notices(found: DataFrame, cases: DataFrame, catalog: DataFrame, sent: DataFrame) -> DataFrame:
+    """One notice per breached case and status that ``sent`` lacks, for the owner of its dataset.
+
+    The owner is NULL where the case names no dataset or the catalog no owner.
+    """
+    owners = catalog.select("dataset", "owner")
+    return (found.where(F.col("status") != "invalid").select("case_id", "kind", "status")
+            .join(sent.select("case_id", "status"), ["case_id", "status"], "left_anti")
+            .join(cases.select("case_id", "dataset").join(owners, "dataset", "left"), "case_id")
+            .select("case_id", "kind", "status", "dataset", "owner"))
+
+
 # ------------------------------------------------------------------------ jobs
+NOTICE_SCHEMA = "case_id long, kind string, status string, dataset string, owner string"
 CASE_DATE = "2026-07-01 00:00:00"
 
 
 def run_deadline_breaches(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag breaches and write one notice per breached case to the owners' outbox."""
-    from terrace.session import run_folder
+    """Flag breaches and add a notice to the owners' outbox for each one not noticed before.
+
+    The outbox lies beside the other tables of the shared working folder, one for each input folder.
+    """
+    from terrace.session import work_root
     from terrace.sources.tables import read_table
-    found = deadline_breaches(spark, read_table(spark, folder, "gov_cases"), CASE_DATE)
-    outbox = run_folder(spark, "deadline_breaches") + "/notices"
-    (found.where(F.col("status") != "invalid")
-     .select("case_id", "kind", "status", F.lit(CASE_DATE).cast("timestamp_ntz").alias("as_of"))
-     .write.mode("errorifexists").parquet(outbox))
+    from terrace.store import TableStore
+    cases = read_table(spark, folder, "gov_cases")
+    found = deadline_breaches(spark, cases, CASE_DATE)
+    feed = hashlib.sha256(folder.encode()).hexdigest()[:16]
+    outbox = TableStore(spark, f"{work_root(spark)}/terrace/deadline_notices/{feed}")
+    notices = new_notices(found, cases, read_table(spark, folder, "catalog_entries"),
+                          outbox.read("notices", NOTICE_SCHEMA))
+    outbox.append(notices, "notices", uuid.uuid4().hex)
     return found
 
 

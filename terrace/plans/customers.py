@@ -28,6 +28,7 @@ import json
 import logging
 import uuid
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -193,27 +194,49 @@ class CustomerLoader:
     RAW = "bronze_customers_raw"
     DIMENSION = "silver_customers_clean"
     LOG = "customer_load_log"
+    ERASED = "erased_subject_tokens"
 
     def __init__(self, spark: SparkSession, store: TableStore, feed_rows: DataFrame,
-                 landed_files: DataFrame, erased_tokens: DataFrame | None = None, secret: str | None = None):
+                 landed_files: DataFrame, secret: str | None = None):
         self.spark = spark
         self.store = store
         self.feed_rows = feed_rows
         self.landed_files = landed_files
-        self.erased_tokens = erased_tokens
         self.secret = secret
 
     def _drop_erased(self, numbered: DataFrame) -> DataFrame:
-        """Leave out lines of erased subjects (after numbering, so ids stay the same)."""
-        if self.erased_tokens is None:
+        """Leave out lines of the store's erased subjects (after numbering, so ids stay the same)."""
+        tokens = self.store.read(self.ERASED)
+        if tokens is None:
             return numbered
+        if self.secret is None:
+            raise ValueError("the store lists erased subjects: the load needs the secret of their tokens")
         from terrace.plans.privacy import exclude_erased
-        return exclude_erased(numbered, "email", self.erased_tokens, self.secret)
+        return exclude_erased(numbered, "email", tokens, self.secret)
 
-    def plan(self) -> list:
-        """Batches in load order with their rows read and high-water mark before."""
+    def plan(self) -> list[dict]:
+        """Unfinished batches in load order: feed lines, rows read and high-water mark before.
+
+        Only lines of their files are counted; the load log has the figures of the others.
+        ``rows_read`` differs from ``lines`` where fallback rows were loaded for an empty batch.
+        """
         self._files: dict = {}
-        return batch_summary(self.feed_rows, self.landed_files).orderBy("batch_ts", "batch_id").collect()
+        logged, done = self._logged(), self.finished()
+        feed, files = self.feed_rows, self.landed_files
+        if done:
+            files = files.join(self.spark.createDataFrame([(b,) for b in done], "batch_id long"), "batch_id", "left_anti")
+            first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+            if first is None:
+                return []
+            feed = feed.where(F.col("file_id").between(first, last)).join(files.select("file_id"), "file_id", "left_semi")
+        mark = max((logged[b]["high_water"] for b in done), default=0)
+        out = []
+        for r in batch_summary(feed, files).orderBy("batch_ts", "batch_id").collect():
+            rows = logged.get(int(r["batch_id"]), r)["rows_read"]
+            out.append({"batch_id": r["batch_id"], "batch_ts": r["batch_ts"], "lines": r["rows_read"],
+                        "rows_read": rows, "high_water_before": mark})
+            mark += rows
+        return out
 
     def _load_files(self, batch_ids) -> None:
         """File ids and arrivals of the given batches only (a handful per batch)."""
@@ -227,16 +250,20 @@ class CustomerLoader:
         for f in rows:
             self._files[int(f["batch_id"])].append((f["file_id"], f["landed_at"]))
 
+    def _logged(self) -> dict[int, dict]:
+        """The last load-log entry of each batch."""
+        return {int(r["version"]): json.loads(r["info"]) for r in self.store.commits(self.LOG, ["load"])}
+
     def finished(self) -> set[int]:
-        return {int(r["version"]) for r in self.store.commits(self.LOG, ["load"])}
+        """Batches whose dimension load ran; a raw load alone leaves its batch open."""
+        return {b for b, r in self._logged().items() if r["dimension_status"] != "not_run"}
 
     def dimension(self) -> DataFrame:
         return self.store.read(self.DIMENSION, DIMENSION_SCHEMA)
 
     def load_log(self) -> DataFrame:
-        """One row per finished batch, read from the store's commit log."""
-        rows = [tuple(json.loads(r["info"])[c] for c in LOAD_LOG_SCHEMA.names)
-                for r in self.store.commits(self.LOG, ["load"])]
+        """One row per loaded batch, read from the store's commit log."""
+        rows = [tuple(r[c] for c in LOAD_LOG_SCHEMA.names) for r in self._logged().values()]
         for i, r in enumerate(rows):
             rows[i] = (r[0], _parse_ts(r[1]), *r[2:])
         return self.spark.createDataFrame(rows, LOAD_LOG_SCHEMA)
@@ -248,9 +275,10 @@ class CustomerLoader:
                 "high_water": int(batch["high_water_before"]) + int(batch["rows_read"]),
                 "dimension_status": status, "dimension_rows": int(added)}
 
-    def _log(self, batch, raw_rows, status, added) -> None:
-        """Record the batch as finished: one commit-log entry after its loads commit."""
-        self.store.commit(self.LOG, "load", str(batch["batch_id"]), self._log_row(batch, raw_rows, status, added))
+    def _log(self, batch, raw, status, added) -> None:
+        """Record the batch's loads in one commit-log entry, after they commit."""
+        batch = {**batch, "rows_read": raw.info["rows_read"]}
+        self.store.commit(self.LOG, "load", str(batch["batch_id"]), self._log_row(batch, raw.rows, status, added))
 
     def raw(self) -> DataFrame:
         return self.store.read(self.RAW, RAW_SCHEMA)
@@ -266,16 +294,17 @@ class CustomerLoader:
         return self.feed_rows.where(F.col("file_id").isin(*ids)).join(F.broadcast(arrivals), "file_id")
 
     def load_raw(self, batch, fallback: DataFrame | None = None):
-        lines = self.batch_lines(batch)
-        if fallback is None and not batch["rows_read"]:
+        """Publish the batch's raw snapshot; ``fallback`` rows stand in for a batch without lines."""
+        lines, rows_read = self.batch_lines(batch), batch["lines"]
+        if not rows_read and fallback is not None:
+            lines, rows_read = fallback, fallback.count()
+        if not rows_read:
             raise ConstraintViolation(f"batch {batch['batch_id']} has no rows and no fallback")
-        if not batch["rows_read"]:
-            lines = fallback
         numbered = self._drop_erased(number_lines(lines, int(batch["high_water_before"])))
         snapshot = raw_snapshot(numbered, batch["batch_ts"])
         version = f"b{batch['batch_id']}-{uuid.uuid4().hex[:8]}"
         result = self.store.publish(snapshot, self.RAW, version, required=["id"], keys=["id"],
-                                    info={"batch_id": batch["batch_id"]})
+                                    info={"batch_id": batch["batch_id"], "rows_read": rows_read})
         if not result.published:
             raise ConstraintViolation(f"raw snapshot of batch {batch['batch_id']} refused", result.report)
         LOG.info("batch %s: inserted %s row(s) into the raw snapshot", batch["batch_id"], result.rows)
@@ -313,36 +342,44 @@ class CustomerLoader:
                                  keys=["customer_email"], info_from_written={"max_key": F.max("customer_key")})
         return "ok", rows
 
-    def log_raw_only(self, batch, raw_rows) -> None:
-        """Load-log row for a raw load run on its own (no dimension run)."""
-        self._log(batch, raw_rows, "not_run", 0)
+    def log_raw_only(self, batch, raw) -> None:
+        """Load-log row for a raw load run on its own; the next ``run`` loads the batch in full."""
+        self._log(batch, raw, "not_run", 0)
 
-    def run_batch(self, batch, stop_at: str | None = None) -> None:
-        raw = self.load_raw(batch)
+    def run_batch(self, batch, stop_at: str | None = None, fallback: DataFrame | None = None) -> None:
+        raw = self.load_raw(batch, fallback)
         if stop_at == "after_raw":
             raise InterruptedError("stopped after raw publish")
         status, added = self.load_dimension(batch)
         if stop_at == "after_dimension":
             raise InterruptedError("stopped after dimension append")
-        self._log(batch, raw.rows, status, added)
+        self._log(batch, raw, status, added)
 
     def pending(self, batches: set[int] | None = None) -> list:
         """Unfinished batches in load order (stopping at the first one not in ``batches``)."""
-        done = self.finished()
-        out = []
-        for batch in self.plan():
-            if batch["batch_id"] in done:
-                continue
-            if batches is not None and batch["batch_id"] not in batches:
-                break
-            out.append(batch)
-        return out
+        return list(takewhile(lambda b: batches is None or b["batch_id"] in batches, self.plan()))
 
     def run(self, batches: set[int] | None = None, stop_after: int | None = None,
-            stage_only: bool = False) -> DataFrame:
+            stage_only: bool = False, fallback: DataFrame | None = None) -> DataFrame:
         """Load every unfinished batch (or the leading ones in ``batches``); return the dimension.
 
-        All pending batches are computed in one distributed pass: one job writes each
+        Batches with lines are loaded together up to the first without. That one takes the
+        ``fallback`` rows, or stops the run after the earlier ones are committed.
+        """
+        while todo := self.pending(batches):
+            filled = list(takewhile(lambda b: b["lines"], todo))
+            if filled:
+                self._load_together(filled, stop_after, stage_only)
+            else:
+                self.run_batch(todo[0], fallback=fallback)
+            if len(filled) == len(todo):
+                break
+        return self.dimension()
+
+    def _load_together(self, todo: list[dict], stop_after: int | None, stage_only: bool) -> None:
+        """Load consecutive batches that have lines.
+
+        All are computed in one distributed pass: one job writes each
         batch's raw snapshot as its own version folder, one job checks them (and
         finds the batches whose dimension run fails), one job writes each batch's new
         dimension rows as its own part. Then, batch by batch in order, one atomic
@@ -351,9 +388,6 @@ class CustomerLoader:
         another. A stop before a commit leaves only unlisted folders, which the rerun
         replaces. ``stop_after`` and ``stage_only`` stop a run on purpose (drills).
         """
-        todo = self.pending(batches)
-        if not todo:
-            return self.dimension()
         self._load_files([b["batch_id"] for b in todo])
         run_id = uuid.uuid4().hex[:8]
         versions = {int(b["batch_id"]): f"b{b['batch_id']}-{run_id}" for b in todo}
@@ -371,8 +405,9 @@ class CustomerLoader:
         raw = first_per_key(numbered.select("v", "id", "name", "email", "batch_ts"), ["v", "email"], ["id"],
                             keep_null_keys=True)
         self.store.stage_partitions(raw.select("id", "name", "email", F.col("batch_ts").alias("ingestion_timestamp"),
-                                               "v"), self.RAW, "v", order="id")
-        staged = (self.spark.read.parquet(self.store.table_path(self.RAW))
+                                               "v"), self.RAW, "v", list(versions.values()), order="id")
+        staged = (self.spark.read.schema(T.StructType([*RAW_SCHEMA, T.StructField("v", T.StringType())]))
+                  .parquet(self.store.table_path(self.RAW))
                   .where(F.col("v").isin(*versions.values())))
         # Checks of the written snapshots, and the dimension run's failure rule.
         raw_stats = {r["v"]: r for r in staged.groupBy("v").agg(
@@ -384,8 +419,10 @@ class CustomerLoader:
         already = self.committed_part_rows()  # appended before a stop, not yet logged
         for b in todo:
             stats = raw_stats.get(versions[int(b["batch_id"])])
-            if stats is None:
-                raise ConstraintViolation(f"batch {b['batch_id']} has no rows and no fallback")
+            if stats is None:  # all its lines are erased subjects': an empty snapshot
+                self.spark.createDataFrame([], RAW_SCHEMA).write.parquet(
+                    self.store.version_path(self.RAW, versions[int(b["batch_id"])]))
+                continue
             if stats["null_ids"] or stats["dup_ids"]:
                 raise ConstraintViolation(f"raw snapshot of batch {b['batch_id']} breaks its key")
             if stats["null_emails"] or stats["null_names"]:
@@ -405,10 +442,11 @@ class CustomerLoader:
             new = insert_if_absent(lowered, self.dimension(), ["customer_email"], ["customer_id"])
             keyed = gapless_keys(new, ["customer_id"], "customer_key", start=int(max_key),
                                  buckets=[F.floor(F.col("customer_id") / LINE_BUCKET_WIDTH)])
-            self.store.stage_partitions(keyed.select(*DIMENSION_SCHEMA.names, "part"), self.DIMENSION, "part",
-                                        order="customer_key")
             parts = [f"b{v.split('-')[0][1:]}-{run_id}" for v in ok]
-            written = (self.spark.read.parquet(self.store.table_path(self.DIMENSION))
+            self.store.stage_partitions(keyed.select(*DIMENSION_SCHEMA.names, "part"), self.DIMENSION, "part", parts,
+                                        order="customer_key")
+            written = (self.spark.read.schema(T.StructType([*DIMENSION_SCHEMA, T.StructField("part", T.StringType())]))
+                       .parquet(self.store.table_path(self.DIMENSION))
                        .where(F.col("part").isin(*parts)))
             _, report = check_table(written, ["customer_key", "customer_id", "customer_name", "customer_email"],
                                     ["customer_email"])
@@ -423,7 +461,7 @@ class CustomerLoader:
             if stop_after is not None and i >= stop_after:
                 raise InterruptedError(f"stopped after {i} batch commits")
             version = versions[int(b["batch_id"])]
-            n_raw = int(raw_stats[version]["rows"])
+            n_raw = int(raw_stats[version]["rows"]) if version in raw_stats else 0
             status = "failed" if int(b["batch_id"]) in failed else "ok"
             part = f"b{b['batch_id']}-{run_id}"
             entries = [(self.RAW, "version", version, {"rows": n_raw, "batch_id": int(b["batch_id"])})]
@@ -440,7 +478,6 @@ class CustomerLoader:
             self.store.commit_many(entries)
             LOG.info("batch %s: raw snapshot %s row(s), dimension %s, %s row(s) added", b["batch_id"], n_raw,
                      status, n_dim)
-        return self.dimension()
 
 
 # ------------------------------------------------------------------------ reports
@@ -532,7 +569,7 @@ def run_bronze_customer_load(spark: SparkSession, folder: str) -> DataFrame:
     loader = _loader(spark, folder, "bronze_customer_load")
     first = loader.plan()[0]
     result = loader.load_raw(first)
-    loader.log_raw_only(first, result.rows)
+    loader.log_raw_only(first, result)
     return loader.raw()
 
 

@@ -189,11 +189,10 @@ def run_dsar_erase(spark: SparkSession, folder: str) -> DataFrame:
 
     The platform state is built first: the feed and purchase tables as store
     versions, and the raw snapshot and customer dimension by the batch loader. Each
-    is then rewritten without the subjects' rows and every older version or part
-    that held them is emptied; the subjects' keyed tokens are kept, and a loader
-    given them leaves their lines out of later loads; one log row per case records
-    the erasure. Returns per source table the rows before, erased and after (every
-    delivered row counted).
+    is then rewritten without the subjects' rows and every other folder that held them
+    is emptied; the subjects' keyed tokens are kept, so loaders leave their lines out of
+    later loads; one log row per case records the erasure. Returns per source table the
+    rows before, erased and after, counted in the written tables.
     """
     from terrace.plans.customers import CustomerLoader
     from terrace.session import ensure_checkpoint_dir, run_folder
@@ -204,30 +203,24 @@ def run_dsar_erase(spark: SparkSession, folder: str) -> DataFrame:
     # The subject list is small and read several times: cut its lineage once.
     subjects = subject_requests(cases, "erase").where(F.col("subject_key").isNotNull()).checkpoint()
     raw = _subject_tables(spark, folder)
+    counts = []
     for name, df in raw.items():
-        store.publish(df, name, "0")
-        store.publish(erase_subjects(store.read(name), SUBJECT_TABLES[name], subjects), name, "1")
-        store.erase_version(name, "0")
+        before = store.publish(df, name, "0").rows
+        after = store.publish(erase_subjects(store.read(name), SUBJECT_TABLES[name], subjects), name, "1").rows
+        store.erase_old(name)
+        counts.append((name, before, before - after, after))
     loader = CustomerLoader(spark, store, raw["feed_rows"], _read(spark, folder, "landed_files"))
     loader.run()
-    old_versions = [r["version"] for r in store.commits(loader.RAW, ["version"])]
     store.publish(erase_subjects(loader.raw(), "email", subjects), loader.RAW, "erased")
-    for version in old_versions:
-        store.erase_version(loader.RAW, version)
+    store.erase_old(loader.RAW)
     store.replace_parts(erase_subjects(loader.dimension(), "customer_email", subjects), loader.DIMENSION,
                         "erased", {"max_key": loader.max_key()})
-    store.append(erased_tokens(subjects, DEMO_SECRET), "erased_subject_tokens", "1")
+    store.erase_old(loader.DIMENSION)
+    store.append(erased_tokens(subjects, DEMO_SECRET), loader.ERASED, "1")
     erased_at = F.lit(F.current_timestamp()).cast("timestamp_ntz")
     store.append(subjects.select("case_id", keyed_token("subject_key", DEMO_SECRET, spark).alias("token"),
                                  erased_at.alias("erased_at")), "erasure_log", "1")
-    hits = subjects.select(F.col("subject_key").alias("__k"), F.lit(True).alias("hit")).distinct()
-    out = None
-    for name in raw:
-        flagged = raw[name].select(normalize_email(SUBJECT_TABLES[name]).alias("__k")).join(hits, "__k", "left")
-        part = flagged.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_before"),
-                           F.count_if(F.col("hit")).alias("rows_erased"))
-        out = part if out is None else out.unionByName(part)
-    return out.withColumn("rows_after", F.col("rows_before") - F.col("rows_erased"))
+    return spark.createDataFrame(counts, "table_name string, rows_before long, rows_erased long, rows_after long")
 
 
 DSAR_ERASE_SQL = """
@@ -249,15 +242,15 @@ def run_retention_apply_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Split the audit record at the one-year cutoff; publish kept days as a new version."""
     from terrace.plans.audit import events
     from terrace.session import run_folder
+    from terrace.store import TableStore
     audit = events(_read(spark, folder, "audit_log"))
     split = retention_split(audit, "event_ts", ACCESS_LOG_RETENTION_DAYS, AUDIT_RETENTION_DATE)
-    out = run_folder(spark, "retention_apply_audit")
+    store = TableStore(spark, run_folder(spark, "retention_apply_audit"))
     # Kept rows are written day-partitioned; expired days are simply absent from it.
     # Range partitioning on (day, event id) gives each task a contiguous span of days,
     # so the files per day stay few, while a large day is still split across tasks.
     kept = split.where(~F.col("expired")).drop("expired").withColumn("event_date", F.to_date("event_ts"))
-    (kept.repartitionByRange("event_date", "event_id")
-     .write.mode("errorifexists").partitionBy("event_date").parquet(out + "/audit_kept"))
+    store.publish(kept.repartitionByRange("event_date", "event_id"), "audit_log", "1", folders_by=["event_date"])
     return retention_by_day(audit, "event_ts", ACCESS_LOG_RETENTION_DAYS, AUDIT_RETENTION_DATE)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from terrace.functions.amounts import AMOUNT_SHAPE
 from terrace.functions.emails import normalize_email
+from terrace.functions.times import elapsed_us
 
 MAX_NULL_RATE = 0.05
 PASS_RATE_TARGET = 0.995
@@ -153,8 +154,7 @@ def freshness(spark: SparkSession, feeds: Sequence[tuple[str, DataFrame, str]],
     for p in parts[1:]:
         newest = newest.unionByName(p)
     limits = catalog.select("dataset", (F.col("freshness_sla_min").cast("bigint") * 60).alias("limit_seconds"))
-    age = F.floor((F.unix_micros(t.cast("timestamp")) - F.unix_micros(F.col("newest").cast("timestamp")))
-                  / 1_000_000).cast("bigint")
+    age = F.floor(elapsed_us(t, "newest") / 1_000_000).cast("bigint")
     return (newest.join(limits, "dataset", "left")
             .select("dataset", "newest", age.alias("age_seconds"), "limit_seconds")
             .withColumn("fresh", F.coalesce(F.col("age_seconds") < F.col("limit_seconds"), F.lit(False))))

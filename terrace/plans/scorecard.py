@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from terrace.functions.times import elapsed_us
 from terrace.plans.access import active_at
 from terrace.plans.audit import events
 from terrace.plans.cases import deadline_breaches
@@ -80,7 +81,7 @@ def governance_scorecard(spark: SparkSession, catalog: DataFrame, audit: DataFra
     upto = Window.partitionBy("dataset").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
     newest = arrivals.select("month_start", "dataset", F.max("newest").over(upto).alias("newest"))
     limits = catalog.select("dataset", (F.col("freshness_sla_min") * 60).alias("limit_seconds"))
-    age = (F.unix_micros(month_end.cast("timestamp")) - F.unix_micros(F.col("newest").cast("timestamp"))) / 1_000_000
+    age = elapsed_us(month_end, "newest") / 1_000_000
     fresh = newest.join(limits, "dataset").select("month_start", "dataset",
                                                   (age < F.col("limit_seconds")).alias("fresh_at_month_end"))
     gate = batch_gate(feed_rows, landed_files).join(

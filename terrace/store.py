@@ -37,6 +37,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("info", T.StringType()),
+    T.StructField("seq", T.LongType()),
 ])
 
 
@@ -47,6 +48,7 @@ class PublishResult:
     published: bool
     rows: int | None = None
     report: list[dict] = field(default_factory=list)
+    info: dict = field(default_factory=dict)
 
 
 class TableStore:
@@ -57,6 +59,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
         self._cache: list | None = None  # this writer's view of the log (one writer)
+        self._written: dict[str, set[str]] = {}  # folders this object wrote, by table
 
     # ----------------------------------------------------------------- commit log
     def _log(self) -> DataFrame:
@@ -68,30 +71,31 @@ class TableStore:
             raise
 
     def commit(self, table: str, kind: str, version: str, info: dict | None = None) -> None:
-        row = (table, kind, str(version), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-               json.dumps(info or {}, default=str, sort_keys=True))
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        if self._cache is not None:
-            self._cache.append(T.Row(**dict(zip(LOG_SCHEMA.names, row))))
+        self.commit_many([(table, kind, version, info)])
 
     def commit_many(self, entries: Sequence[tuple[str, str, str, dict]]) -> None:
-        """Several commit entries in one single-file write: all take effect or none."""
+        """Several commit entries in one single-file write: all take effect or none.
+
+        ``seq`` orders the commits, so a clock that steps back can't revive an old version.
+        """
+        seq = 1 + max((r["seq"] or 0 for r in self._entries()), default=0)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(t, k, str(v), now, json.dumps(i or {}, default=str, sort_keys=True)) for t, k, v, i in entries]
+        rows = [(t, k, str(v), now, json.dumps(i or {}, default=str, sort_keys=True), seq) for t, k, v, i in entries]
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        if self._cache is not None:
-            self._cache.extend(T.Row(**dict(zip(LOG_SCHEMA.names, r))) for r in rows)
+        self._cache.extend(T.Row(**dict(zip(LOG_SCHEMA.names, r))) for r in rows)
 
     def table_path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def stage_partitions(self, df: DataFrame, table: str, column: str, order: str | None = None) -> None:
-        """Write ``df`` as folders ``<table>/<column>=<value>/`` in one job.
+    def stage_partitions(self, df: DataFrame, table: str, column: str, values: Sequence[str],
+                         order: str | None = None) -> None:
+        """Write ``df`` as folders ``<table>/<column>=<value>/`` in one job, for the given values.
 
         Values must be new (callers name them per run), so the dynamic overwrite only
         creates folders. They become versions (``column`` = 'v') or parts (``column`` =
         'part') when committed, and stay invisible to readers until then.
         """
+        self._written.setdefault(table, set()).update(f"{self.table_path(table)}/{column}={v}" for v in values)
         if order:
             # Contiguous ranges of (folder value, order): few files per folder, and a
             # large folder is still written by several tasks.
@@ -101,7 +105,7 @@ class TableStore:
 
     def _entries(self) -> list:
         if self._cache is None:
-            self._cache = self._log().orderBy("committed_at", "version").collect()
+            self._cache = self._log().orderBy("seq", "committed_at", "version").collect()
         return self._cache
 
     def refresh(self) -> None:
@@ -136,22 +140,24 @@ class TableStore:
         return None
 
     def publish(self, df: DataFrame, table: str, version: str, required: Sequence[str] = (),
-                keys: Sequence[str] = (), info: dict | None = None) -> PublishResult:
+                keys: Sequence[str] = (), info: dict | None = None, folders_by: Sequence[str] = ()) -> PublishResult:
         """Write ``df`` as a new version, check the written copy, then switch readers.
 
         The checks run on what was written, not on the lazy input, so a source that
         changes between actions cannot slip past them. On failure the previous version
-        stays current and a violation report is stored beside the table.
+        stays current and a violation report is stored beside the table. ``folders_by``
+        names columns that split the version into folders.
         """
         path = self.version_path(table, version)
-        df.write.mode("errorifexists").parquet(path)  # versions are never rewritten
+        self._written.setdefault(table, set()).add(path)
+        df.write.mode("errorifexists").partitionBy(*folders_by).parquet(path)  # versions are never rewritten
         written = self.spark.read.parquet(path)
         rows, report = check_table(written, required, keys)
         if report:
             self._store_report(table, version, report)
-            return PublishResult(table, version, False, None, report)
+            return PublishResult(table, version, False, None, report, info or {})
         self.commit(table, "version", version, {"rows": rows, **(info or {})})
-        return PublishResult(table, version, True, rows, [])
+        return PublishResult(table, version, True, rows, [], info or {})
 
     def _store_report(self, table: str, version: str, report: list[dict]) -> None:
         rows = [(table, version, r["rule"], r["columns"], int(r["rows"])) for r in report]
@@ -163,11 +169,30 @@ class TableStore:
         return self.spark.read.parquet(f"{self.root}/_reports/{table}")
 
     def erase_version(self, table: str, version: str) -> None:
-        """Physically empty an old version folder (Spark replaces its files)."""
-        path = self.version_path(table, version)
-        schema = self.spark.read.parquet(path).schema
-        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-        self.commit(table, "erase", version)
+        """Physically empty an old version folder that this object wrote."""
+        self._empty(table, [self.version_path(table, version)])
+
+    def erase_old(self, table: str) -> list[str]:
+        """Empty the folders of ``table`` that readers don't see; return those left as they are.
+
+        This covers old versions and parts, refused versions and folders that a stopped
+        load never committed. Folders that another run wrote are left to their owner.
+        """
+        seen = {self.part_path(table, p) for p in self.committed_parts(table)}
+        if self.current_version(table) is not None:
+            seen.add(self.version_path(table, self.current_version(table)))
+        listed = {self.version_path(table, r["version"]) for r in self.commits(table, ["version"])}
+        listed |= {self.part_path(table, r["version"]) for r in self.commits(table, ["part"])}
+        return self._empty(table, sorted((listed | self._written.get(table, set())) - seen))
+
+    def _empty(self, table: str, paths: Sequence[str]) -> list[str]:
+        """Replace the files of those ``paths`` that this object wrote; return the others."""
+        own = [p for p in paths if p in self._written.get(table, set())]
+        for path in own:
+            self.spark.createDataFrame([], self.read(table).schema).write.mode("overwrite").parquet(path)
+            self.commit(table, "erase", path.rsplit("=", 1)[1])
+            self._written[table].remove(path)
+        return [p for p in paths if p not in own]
 
     # --------------------------------------------------------------------- parts
     def part_path(self, table: str, part: str) -> str:
@@ -186,20 +211,17 @@ class TableStore:
     def replace_parts(self, df: DataFrame, table: str, part: str, info: dict | None = None) -> int:
         """Replace all committed parts of ``table`` by ``df`` (one new part) at once.
 
-        The new part and the retirement of every old part are one commit; the old
-        part folders are then emptied, so their rows are physically gone.
+        The new part and the retirement of every old part are one commit. ``erase_old``
+        then empties the retired folders.
         """
         old = self.committed_parts(table)
         folder = f"{part}-{uuid.uuid4().hex[:8]}"
         path = self.part_path(table, folder)
+        self._written.setdefault(table, set()).add(path)
         df.write.mode("errorifexists").parquet(path)
         rows, _ = check_table(self.spark.read.parquet(path))
         self.commit_many([(table, "part", folder, {"rows": rows, "part": str(part), **(info or {})}),
                           *[(table, "drop_part", p, {}) for p in old]])
-        for p in old:
-            folder = self.part_path(table, p)
-            schema = self.spark.read.parquet(folder).schema
-            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
         return rows
 
     def append(self, df: DataFrame, table: str, part: str, info: dict | None = None,
@@ -216,6 +238,7 @@ class TableStore:
             return 0
         folder = f"{part}-{uuid.uuid4().hex[:8]}"
         path = self.part_path(table, folder)
+        self._written.setdefault(table, set()).add(path)
         df.write.mode("errorifexists").parquet(path)
         written = self.spark.read.parquet(path)
         rows, report = check_table(written, required, keys)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from terrace.functions.times import elapsed_us
 from terrace.plans.audit import AUDIT_COLUMNS
 from terrace.streaming.append_once import start_append_once
 
@@ -30,9 +31,7 @@ def start_audit_log_ingest(stream: DataFrame, checkpoint: str, target: str,
 
 
 def _late(df: DataFrame):
-    delay_us = F.unix_micros(F.col("ingested_at").cast("timestamp")) - F.unix_micros(
-        F.col("event_ts").cast("timestamp"))
-    return delay_us > ON_TIME_LIMIT_SECONDS * 1_000_000
+    return elapsed_us("ingested_at", "event_ts") > ON_TIME_LIMIT_SECONDS * 1_000_000
 
 
 def on_time_window_counts(stream: DataFrame) -> DataFrame:

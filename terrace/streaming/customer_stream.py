@@ -23,17 +23,19 @@ FILE_COLUMNS = ["file_id", "batch_id", "path", "landed_at", "header", "declared_
 
 
 class CustomerFeedStream:
-    def __init__(self, spark: SparkSession, store: TableStore, feed_rows: DataFrame, file_schema):
+    def __init__(self, spark: SparkSession, store: TableStore, feed_rows: DataFrame, file_schema,
+                 secret: str | None = None):
         self.spark = spark
         self.store = store
         self.feed_rows = feed_rows
         self.file_schema = file_schema
+        self.secret = secret
 
     def landed(self) -> DataFrame:
         return self.store.read(MANIFEST, self.file_schema)
 
     def loader(self) -> CustomerLoader:
-        return CustomerLoader(self.spark, self.store, self.feed_rows, self.landed())
+        return CustomerLoader(self.spark, self.store, self.feed_rows, self.landed(), self.secret)
 
     def complete_batches(self, closed: bool = False) -> set[int]:
         """Batches whose files have all landed (one row per batch: small)."""

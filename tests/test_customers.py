@@ -109,8 +109,8 @@ def test_empty_batch_needs_fallback(spark, scratch):
     loader = C.CustomerLoader(spark, TableStore(spark, scratch), feed.where("false"), files)
     with pytest.raises(Exception):
         loader.load_raw(loader.plan()[0])
-    fallback = spark.createDataFrame([(1, 1, 1, "Alice Example", "alice@example.com"),
-                                      (2, 1, 2, "Bob Example", "bob@example.com")], FEED) \
+    fallback = spark.createDataFrame([(1, 1, 1, "Mira Quill", "mira@quill.test"),
+                                      (2, 1, 2, "Tomas Reed", "tomas@reed.test")], FEED) \
         .withColumn("landed_at", F.lit(dt.datetime(2026, 1, 1)))
     result = loader.load_raw(loader.plan()[0], fallback=fallback)
     assert result.rows == 2
@@ -143,3 +143,28 @@ def test_ignored_name_changes_against_plain_python(spark, medium):
     got = {r.customer_key: (r.other_names, r.latest_name)
            for r in C.ignored_name_changes(feed, files, C.derive_dimension(feed, files)).collect()}
     assert got == {k: (len(v[0]), v[1]) for k, v in want.items()}
+
+
+def test_a_raw_load_leaves_its_batch_to_the_next_run(spark, scratch):
+    feed, files = _runs(spark)
+    loader = C.CustomerLoader(spark, TableStore(spark, scratch), feed, files)
+    first = loader.plan()[0]
+    loader.log_raw_only(first, loader.load_raw(first))
+    assert [r.dimension_status for r in loader.load_log().collect()] == ["not_run"]
+    assert loader.run().count() == 5
+    assert [r.dimension_status for r in loader.load_log().orderBy("batch_id").collect()] == ["ok", "ok", "failed"]
+
+
+def test_an_empty_batch_stops_only_itself_and_its_fallback_rows_use_up_ids(spark, scratch):
+    feed, files = _runs(spark)
+    loader = C.CustomerLoader(spark, TableStore(spark, scratch), feed.where("file_id <> 2"), files)
+    with pytest.raises(C.ConstraintViolation, match="no fallback"):
+        loader.run()
+    assert loader.dimension().count() == 4
+    # Made-up rows that stand in for the empty batch.
+    fallback = spark.createDataFrame([(1, 2, 1, "Kim", "kim@x.io"), (2, 2, 2, "Lou", "lou@x.io")], FEED) \
+        .withColumn("landed_at", F.lit(dt.datetime(2026, 1, 1)))
+    loader.run(fallback=fallback)
+    log = [tuple(r) for r in loader.load_log().orderBy("batch_id").select("rows_read", "high_water").collect()]
+    assert log == [(7, 7), (2, 9), (3, 12)]
+    assert sorted(r.id for r in loader.raw().collect()) == [10, 11, 12]

@@ -79,7 +79,7 @@ def test_source_fallback(spark):
 
     from terrace.operators import source_fallback
     empty = spark.createDataFrame([], "name string")
-    sample = spark.createDataFrame([("Alice Example",)], "name string")
+    sample = spark.createDataFrame([("Mira Quill",)], "name string")
     assert source_fallback(empty, sample).count() == 1
     with pytest.raises(ValueError):
         source_fallback(empty, None)

@@ -1,5 +1,6 @@
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from terrace.functions.emails import normalize_email
@@ -22,9 +23,8 @@ def test_export_records_are_the_source_rows(spark, medium):
         else:
             assert set(record) == set(tables["purchases"].columns)
             assert record["customer_email"].strip(" \t").lower() == requests[r.case_id]
-    purchases = [json.loads(r.record)["purchase_id"] for r in got if r.table_name == "purchases"]
     per_case = [(r.case_id, json.loads(r.record)["purchase_id"]) for r in got if r.table_name == "purchases"]
-    assert len(per_case) == len(set(per_case)) and len(purchases) >= 0
+    assert len(per_case) == len(set(per_case))
 
 
 def test_erasure_laws(spark, medium):
@@ -76,13 +76,15 @@ def test_erasure_reaches_every_layer_and_later_loads(spark, scratch, small):
     assert loader.dimension().where(F.col("customer_email") == victim.customer_email).count() == 0
     assert loader.max_key() == top
     # A later batch carrying the erased subject again is loaded without that line.
-    tokens = P.erased_tokens(subjects, "made-up-secret")
+    store.append(P.erased_tokens(subjects, "made-up-secret"), loader.ERASED, "1")
     late = spark.createDataFrame([(10**6, 10**6, 1, "Again", victim.customer_email),
                                   (10**6 + 1, 10**6, 2, "New Person", "new.person@x.example")],
                                  "row_id long, file_id long, line_no int, name string, email string")
     late_file = spark.createDataFrame([(10**6, 10**6, "p", dt.datetime(2027, 1, 1), "name,email", 2, 1)], files.schema)
-    later = CustomerLoader(spark, store, feed.unionByName(late), files.unionByName(late_file), tokens,
-                           "made-up-secret")
+    later = CustomerLoader(spark, store, feed.unionByName(late), files.unionByName(late_file))
+    with pytest.raises(ValueError, match="secret"):
+        later.run()
+    later.secret = "made-up-secret"
     out = later.run()
     assert out.where(F.col("customer_email") == victim.customer_email).count() == 0
     new = out.where(F.col("customer_email") == "new.person@x.example").collect()

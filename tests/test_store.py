@@ -42,3 +42,19 @@ def test_erase_version_empties_old_files(spark, scratch):
     store.erase_version("t", "1")
     assert spark.read.parquet(store.version_path("t", "1")).count() == 0
     assert [r.k for r in store.read("t").collect()] == [2]
+
+
+def test_erasure_empties_every_folder_that_readers_do_not_see(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.publish(spark.range(3), "t", "1")
+    refused = store.publish(spark.range(3).union(spark.range(1)), "t", "2", keys=["id"])
+    assert not refused.published
+    store.publish(spark.range(1), "t", "3")
+    assert store.erase_old("t") == []
+    rows = [spark.read.parquet(store.version_path("t", v)).count() for v in "123"]
+    assert rows == [0, 0, 1]
+    # Another run's folders are named, not touched.
+    other = TableStore(spark, scratch)
+    other.publish(spark.range(2), "t", "4")
+    assert store.version_path("t", "3") in other.erase_old("t")
+    assert spark.read.parquet(store.version_path("t", "3")).count() == 1
