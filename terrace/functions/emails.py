@@ -17,6 +17,13 @@ EMAIL_SHAPE = r"^[^@]+@[^@]+[.][^@]+"
 EMAIL_PAD = " \t"
 
 
+# Characters an address in running text is made of, besides the @.
+ADDRESS_CHARS = "A-Za-z0-9._%+-"
+# A longest run of these with an @ in it. It starts where a run starts and never steps back,
+# so a long text without addresses is read once.
+RUN_WITH_AT = f"(?<![{ADDRESS_CHARS}@])[{ADDRESS_CHARS}]*+@[{ADDRESS_CHARS}@]*+"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -40,6 +47,18 @@ def normalize_email(c) -> Column:
     return F.lower(trim_pad(c))
 
 
+def find_addresses(c) -> Column:
+    """Distinct lower-case e-mail addresses anywhere in a text; an empty array for NULL.
+
+    The text is cut into its longest runs of ``ADDRESS_CHARS``, less points at both ends. A
+    run is an address when it holds one @ with something before it, and a point with
+    something on both sides after it.
+    """
+    runs = F.regexp_extract_all(F.coalesce(_col(c), F.lit("")), F.lit(RUN_WITH_AT), F.lit(0))
+    runs = F.transform(runs, lambda r: F.lower(F.trim(r, F.lit("."))))
+    return F.array_distinct(F.filter(runs, lambda r: r.rlike(r"^[^@]+@[^@]+[.][^@]+$")))
+
+
 def email_domain(c) -> Column:
     """Text after the last '@'; NULL when the value is NULL or has no '@'."""
     c = _col(c)

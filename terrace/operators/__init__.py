@@ -12,8 +12,6 @@ from terrace.operators.constraints import (
 from terrace.operators.dedup import first_per_key, last_per_key, one_per_key
 from terrace.operators.keys import gapless_keys
 from terrace.operators.tables import (
-    ensure_table,
-    gold_rollup,
     insert_if_absent,
     latest_per_key,
     normalize_lower,
@@ -28,8 +26,6 @@ __all__ = [
     "conform_columns",
     "enforce_not_null",
     "enforce_unique",
-    "ensure_table",
-    "gold_rollup",
     "insert_if_absent",
     "latest_per_key",
     "normalize_lower",

@@ -46,6 +46,30 @@ def grant_reconciliation(grants: DataFrame, as_of) -> DataFrame:
             .where(F.col("status").isNotNull()))
 
 
+def processing_register(catalog: DataFrame, grants: DataFrame, audit: DataFrame, as_of) -> DataFrame:
+    """Each personal-data dataset with its lawful basis, who holds access and what was done with it.
+
+    Repeated deliveries of an event change none of the figures, so events aren't told apart.
+    """
+    personal = catalog.where(F.col("classification") == "pii")
+    names = personal.select("dataset").distinct()
+    holders = (grants.where(active_at(as_of)).join(names, "dataset", "left_semi").groupBy("dataset")
+               .agg(F.array_sort(F.collect_set("role")).alias("recipient_roles"),
+                    F.count_distinct("user_id").alias("holders")))
+    # One row per user and action first, so that a busy account weighs no more than others.
+    done = (audit.where((F.col("outcome") == "allow") & (F.col("event_ts") < _ts(as_of)))
+            .join(names, "dataset", "left_semi").groupBy("dataset", "user_id", "action")
+            .agg(F.max("event_ts").alias("last")).groupBy("dataset")
+            .agg(F.array_sort(F.collect_set("action")).alias("activities"), F.count_distinct("user_id").alias("users"),
+                 F.max("last").alias("last_activity_at")))
+    none, zero = F.array().cast("array<string>"), F.lit(0).cast("bigint")
+    return (personal.join(holders, "dataset", "left").join(done, "dataset", "left")
+            .select("dataset_id", "dataset", "owner", "lawful_basis", "retention_days",
+                    F.coalesce("recipient_roles", none).alias("recipient_roles"),
+                    F.coalesce("holders", zero).alias("holders"), F.coalesce("activities", none).alias("activities"),
+                    F.coalesce("users", zero).alias("users"), "last_activity_at"))
+
+
 def review_due_notices(grants: DataFrame, as_of) -> DataFrame:
     """Active grants whose review is due within seven days of ``as_of``, or overdue."""
     today = F.to_date(_ts(as_of))
@@ -137,6 +161,28 @@ FROM j WHERE iam_role IS NULL OR db_role IS NULL OR iam_role <> db_role
 """
 
 
+def run_processing_register(spark, folder: str) -> DataFrame:
+    """The record of processing activities for every personal-data dataset."""
+    return processing_register(*(_read(spark, folder, t) for t in ("catalog_entries", "access_grants", "audit_log")),
+                               REVIEW_DATE)
+
+
+PROCESSING_REGISTER_SQL = """
+WITH g AS (SELECT dataset, list_sort(list(DISTINCT role)) AS roles, count(DISTINCT user_id) AS holders
+           FROM access_grants WHERE granted_at <= TIMESTAMP '2026-07-01 00:00:00'
+             AND (revoked_at IS NULL OR revoked_at > TIMESTAMP '2026-07-01 00:00:00')
+             AND (expires_at IS NULL OR expires_at > TIMESTAMP '2026-07-01 00:00:00') GROUP BY 1),
+a AS (SELECT dataset, list_sort(list(DISTINCT action)) AS actions, count(DISTINCT user_id) AS users,
+             max(event_ts) AS last_at
+      FROM audit_log WHERE outcome = 'allow' AND event_ts < TIMESTAMP '2026-07-01 00:00:00' GROUP BY 1)
+SELECT dataset_id, c.dataset, owner, lawful_basis, retention_days, coalesce(roles, []) AS recipient_roles,
+       coalesce(holders, 0) AS holders, coalesce(actions, []) AS activities, coalesce(users, 0) AS users,
+       last_at AS last_activity_at
+FROM catalog_entries c LEFT JOIN g ON g.dataset = c.dataset LEFT JOIN a ON a.dataset = c.dataset
+WHERE classification = 'pii'
+"""
+
+
 def run_review_due_notices(spark, folder: str) -> DataFrame:
     """Active grants whose access review falls due within seven days of the review date, or is overdue."""
     return review_due_notices(_read(spark, folder, "access_grants"), REVIEW_DATE)

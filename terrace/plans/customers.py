@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrace.functions.emails import is_valid_email
-from terrace.operators.constraints import ConstraintViolation, check_table
+from terrace.operators.constraints import ConstraintViolation, check_table, conform_columns
 from terrace.operators.dedup import first_per_key
 from terrace.operators.keys import gapless_keys
 from terrace.operators.tables import insert_if_absent, project_rename, stamp_load_time
@@ -204,15 +204,15 @@ class CustomerLoader:
         self.landed_files = landed_files
         self.secret = secret
 
-    def _drop_erased(self, numbered: DataFrame) -> DataFrame:
-        """Leave out lines of the store's erased subjects (after numbering, so ids stay the same)."""
+    def _drop_erased(self, numbered: DataFrame, run_ts) -> DataFrame:
+        """Leave out lines of subjects erased by ``run_ts`` (after numbering, so ids stay the same)."""
         tokens = self.store.read(self.ERASED)
         if tokens is None:
             return numbered
         if self.secret is None:
             raise ValueError("the store lists erased subjects: the load needs the secret of their tokens")
         from terrace.plans.privacy import exclude_erased
-        return exclude_erased(numbered, "email", tokens, self.secret)
+        return exclude_erased(numbered, "email", tokens, self.secret, run_ts)
 
     def plan(self) -> list[dict]:
         """Unfinished batches in load order: feed lines, rows read and high-water mark before.
@@ -300,7 +300,8 @@ class CustomerLoader:
             lines, rows_read = fallback, fallback.count()
         if not rows_read:
             raise ConstraintViolation(f"batch {batch['batch_id']} has no rows and no fallback")
-        numbered = self._drop_erased(number_lines(lines, int(batch["high_water_before"])))
+        numbered = self._drop_erased(number_lines(lines, int(batch["high_water_before"])),
+                                     F.lit(batch["batch_ts"]).cast("timestamp_ntz"))
         snapshot = raw_snapshot(numbered, batch["batch_ts"])
         version = f"b{batch['batch_id']}-{uuid.uuid4().hex[:8]}"
         result = self.store.publish(snapshot, self.RAW, version, required=["id"], keys=["id"],
@@ -401,7 +402,7 @@ class CustomerLoader:
                  .join(F.broadcast(arrivals), "file_id").join(F.broadcast(meta), "batch_id"))
         numbered = self._drop_erased(gapless_keys(
             lines, BATCH_ORDER + LINE_ORDER, "id", start=int(todo[0]["high_water_before"]),
-            buckets=[F.col("batch_ts"), F.col("batch_id")] + _line_buckets()))
+            buckets=[F.col("batch_ts"), F.col("batch_id")] + _line_buckets()), F.col("batch_ts"))
         raw = first_per_key(numbered.select("v", "id", "name", "email", "batch_ts"), ["v", "email"], ["id"],
                             keep_null_keys=True)
         self.store.stage_partitions(raw.select("id", "name", "email", F.col("batch_ts").alias("ingestion_timestamp"),
@@ -480,6 +481,37 @@ class CustomerLoader:
                      status, n_dim)
 
 
+FEED_SCHEMA = T.StructType([
+    T.StructField("row_id", T.LongType()),
+    T.StructField("file_id", T.LongType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("email", T.StringType()),
+])
+
+
+def load_customer_files(spark: SparkSession, store: TableStore, lines: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """Load scanned customer files (``file_id``, ``line_no`` and their own columns) into the dimension.
+
+    Tables that the platform lacks are created first. Columns are bound by exact name: a missing
+    one is NULL, others are dropped. Batches whose files hold no lines are left out. A second
+    run over the same files finds every batch loaded and changes nothing.
+    """
+    store.ensure(CustomerLoader.RAW, RAW_SCHEMA)
+    store.ensure(CustomerLoader.DIMENSION, DIMENSION_SCHEMA)
+    # The loads read the lines several times: scan and number the files once.
+    feed = f"{store.root}/landed_lines/{uuid.uuid4().hex}"
+    conform_columns(lines, FEED_SCHEMA).write.mode("errorifexists").parquet(feed)
+    feed_rows = spark.read.parquet(feed)
+    return CustomerLoader(spark, store, feed_rows, with_lines(landed_files, feed_rows)).run()
+
+
+def with_lines(landed_files: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """The files of batches that have at least one line."""
+    filled = landed_files.join(feed_rows.select("file_id").distinct(), "file_id", "left_semi").select("batch_id")
+    return landed_files.join(filled.distinct(), "batch_id", "left_semi")
+
+
 # ------------------------------------------------------------------------ reports
 def email_validity(feed_rows: DataFrame) -> DataFrame:
     """Every feed row with its e-mail and whether it has the loose address shape."""
@@ -528,6 +560,23 @@ def ignored_name_changes(feed_rows: DataFrame, landed_files: DataFrame, dimensio
                     F.col("other_names").cast("bigint"), "latest_name"))
 
 
+def customer_name_history(feed_rows: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """Every name a customer has had, and from which load to which it was valid.
+
+    Lines without a name or an e-mail are ignored. A batch states one name per customer, the
+    one on its first line; a batch that states another than the one before begins a version.
+    """
+    lines = landed_lines(feed_rows.where(F.col("name").isNotNull() & F.col("email").isNotNull()), landed_files)
+    stated = (lines.groupBy(F.lower("email").alias("customer_email"), "batch_ts", "batch_id")
+              .agg(F.lower(F.min_by("name", F.struct(*LINE_ORDER))).alias("customer_name")))
+    # A customer has at most one row per batch here, however often they are sent.
+    by_batch = Window.partitionBy("customer_email").orderBy(*BATCH_ORDER)
+    begins = stated.withColumn("before", F.lag("customer_name").over(by_batch)).where(
+        F.col("before").isNull() | (F.col("before") != F.col("customer_name")))
+    return begins.select("customer_email", F.row_number().over(by_batch).alias("version_no"), "customer_name",
+                         F.col("batch_ts").alias("valid_from"), F.lead("batch_ts").over(by_batch).alias("valid_to"))
+
+
 def dimension_email_quality(dimension: DataFrame) -> DataFrame:
     """Per dimension load (created_at): customers added, and how many carry an
     address without the loose e-mail shape, an empty one, or one padded with spaces
@@ -663,6 +712,11 @@ def run_ignored_name_changes(spark: SparkSession, folder: str) -> DataFrame:
     return ignored_name_changes(feed, files, derive_dimension(feed, files))
 
 
+def run_customer_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every name of each customer with the time it was valid."""
+    return customer_name_history(_read(spark, folder, "feed_rows"), _read(spark, folder, "landed_files"))
+
+
 def run_dimension_email_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed, empty and padded addresses among each dimension load's new customers."""
     feed, files = _read(spark, folder, "feed_rows"), _read(spark, folder, "landed_files")

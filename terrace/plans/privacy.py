@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.functions.emails import normalize_email
+from terrace.functions.emails import find_addresses, normalize_email
 from terrace.functions.hashing import ROW_JSON_OPTIONS, keyed_token
 from terrace.operators.dedup import one_per_key
 
@@ -102,10 +102,71 @@ def erased_tokens(subjects: DataFrame, secret: str) -> DataFrame:
     return subjects.select(keyed_token("subject_key", secret, subjects.sparkSession).alias("token")).distinct()
 
 
-def exclude_erased(df: DataFrame, column: str, tokens: DataFrame, secret: str) -> DataFrame:
-    """Drop rows of a later load that belong to an erased subject."""
+def exclude_erased(df: DataFrame, column: str, tokens: DataFrame, secret: str, run_ts=None) -> DataFrame:
+    """Drop rows of a later load that belong to an erased subject.
+
+    Where ``tokens`` say when each subject was erased (``erased_at``), loads that ran before
+    (``run_ts``, a column of ``df`` or one time) keep the subject's rows.
+    """
     keyed = df.select("*", keyed_token(normalize_email(column), secret).alias("__t"))
-    return keyed.join(tokens.select(F.col("token").alias("__t")), "__t", "left_anti").select(*df.columns)
+    same = keyed["__t"] == tokens["token"]
+    if "erased_at" in tokens.columns:
+        same = same & (tokens["erased_at"] <= run_ts)
+    return keyed.join(tokens, same, "left_anti").select(*df.columns)
+
+
+def erased_since(cases: DataFrame, secret: str) -> DataFrame:
+    """Token of each subject whose erasure request is closed, and when it first was."""
+    done = cases.where((F.col("kind") == "dsar") & (F.col("request_type") == "erase")
+                       & F.col("closed_at").isNotNull() & F.col("subject_email").isNotNull())
+    return (done.select(keyed_token(normalize_email("subject_email"), secret, cases.sparkSession).alias("token"),
+                        "closed_at")
+            .groupBy("token").agg(F.min("closed_at").alias("erased_at")))
+
+
+def erasure_followup(feed_rows: DataFrame, landed_files: DataFrame, tokens: DataFrame, secret: str) -> DataFrame:
+    """Per batch, the feed rows that its load drops as their subject was erased before it ran."""
+    from terrace.plans.customers import batch_summary, landed_lines
+    # One row per batch and address: a busy address is counted before it meets the list.
+    lines = (landed_lines(feed_rows.where(F.col("email").isNotNull()), landed_files)
+             .groupBy("batch_id", "batch_ts", normalize_email("email").alias("address"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    keyed = lines.select("batch_id", "batch_ts", "n", keyed_token("address", secret, feed_rows.sparkSession).alias("token"))
+    dropped = (keyed.join(tokens, "token").where(F.col("erased_at") <= F.col("batch_ts"))
+               .groupBy("batch_id").agg(F.sum("n").alias("rows_dropped"), F.count(F.lit(1)).alias("subjects")))
+    zero = F.lit(0).cast("bigint")
+    return (batch_summary(feed_rows, landed_files).join(dropped, "batch_id", "left")
+            .select("batch_id", F.col("batch_ts").alias("run_ts"), "rows_read",
+                    F.coalesce("rows_dropped", zero).alias("rows_dropped"),
+                    F.coalesce("subjects", zero).alias("subjects")))
+
+
+def personal_data_scan(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """E-mail addresses in every text column: rows, rows with an address, distinct addresses.
+
+    Only the addresses found leave the scan, one row for each and one for each value
+    without any, and they are counted per address before they are counted per column.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    columns = [(t, f.name) for t, df in tables.items() for f in df.schema.fields if f.dataType.typeName() == "string"]
+    cells = None
+    for name, df in tables.items():
+        found = [F.struct(F.lit(c).alias("column_name"), find_addresses(F.col(f"`{c}`")).alias("found"))
+                 for t, c in columns if t == name]
+        if not found:
+            continue
+        part = (df.select(F.explode(F.array(*found)).alias("cell"))
+                .select(F.lit(name).alias("table_name"), "cell.column_name", F.posexplode_outer("cell.found"))
+                .groupBy("table_name", "column_name", F.col("col").alias("address"))
+                .agg(F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("row_count"),
+                     F.count_if(F.col("pos") == 0).alias("with_address")))
+        cells = part if cells is None else cells.unionByName(part)
+    counts = cells.groupBy("table_name", "column_name").agg(
+        F.sum("row_count").alias("row_count"), F.sum("with_address").alias("rows_with_address"),
+        F.count("address").alias("addresses"))
+    listed = spark.createDataFrame(columns, "table_name string, column_name string")
+    return (listed.join(counts, ["table_name", "column_name"], "left")
+            .fillna(0, ["row_count", "rows_with_address", "addresses"]))
 
 
 def retention_split(df: DataFrame, ts: str, days: int | None, as_of) -> DataFrame:
@@ -161,6 +222,55 @@ FROM feed_rows
 """
 
 
+# Other tables with text in which addresses may stand.
+TEXT_TABLES = ("documents", "conversations", "pages")
+
+
+def run_personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Where e-mail addresses stand, in every text column of every table."""
+    from terrace.sources.tables import RAW_TABLES
+    return personal_data_scan({name: _read(spark, folder, name) for name in (*RAW_TABLES, *TEXT_TABLES)})
+
+
+_RUNS = ("list_distinct(list_filter(list_transform(regexp_extract_all({c}, '[A-Za-z0-9._%+@-]+'), "
+         "lambda x: lower(trim(x, '.'))), lambda x: regexp_full_match(x, '[^@]+@[^@]+[.][^@]+')))")
+
+
+def personal_data_scan_sql(columns: list[tuple[str, str]]) -> str:
+    """The scan of the given (table, column) pairs as plain SQL."""
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+        f"count(*) FILTER (WHERE len(f) > 0) AS rows_with_address, "
+        f"len(list_distinct(coalesce(flatten(list(f) FILTER (WHERE len(f) > 0)), []))) AS addresses "
+        f"FROM (SELECT {_RUNS.format(c=c)} AS f FROM {t})" for t, c in columns)
+
+
+def run_customer_erasure_followup(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every batch without the subjects erased before it ran, and count what was left out.
+
+    The list of erased subjects is stored as keyed tokens; the loader reads it from there.
+    """
+    from terrace.plans.customers import CustomerLoader
+    from terrace.session import run_folder
+    from terrace.store import TableStore
+    feed, files = _read(spark, folder, "feed_rows"), _read(spark, folder, "landed_files")
+    store = TableStore(spark, run_folder(spark, "customer_erasure_followup"))
+    store.append(erased_since(_read(spark, folder, "gov_cases"), DEMO_SECRET), CustomerLoader.ERASED, "1")
+    CustomerLoader(spark, store, feed, files, DEMO_SECRET).run()
+    return erasure_followup(feed, files, store.read(CustomerLoader.ERASED), DEMO_SECRET)
+
+
+CUSTOMER_ERASURE_FOLLOWUP_SQL = """
+WITH e AS (SELECT lower(trim(subject_email, ' ' || chr(9))) AS k, min(closed_at) AS since FROM gov_cases
+           WHERE kind = 'dsar' AND request_type = 'erase' AND closed_at IS NOT NULL GROUP BY 1),
+b AS (SELECT batch_id, max(landed_at) AS run_ts FROM landed_files GROUP BY 1),
+r AS (SELECT l.batch_id, lower(trim(f.email, ' ' || chr(9))) AS k
+      FROM feed_rows f JOIN landed_files l ON f.file_id = l.file_id)
+SELECT b.batch_id, b.run_ts, count(r.batch_id) AS rows_read, count(e.k) AS rows_dropped, count(DISTINCT e.k) AS subjects
+FROM b LEFT JOIN r ON r.batch_id = b.batch_id LEFT JOIN e ON e.k = r.k AND e.since <= b.run_ts GROUP BY 1, 2
+"""
+
+
 def run_dsar_locate(spark: SparkSession, folder: str) -> DataFrame:
     """Records per subject request in every table holding customer e-mails, zero counts included."""
     return dsar_locate(_read(spark, folder, "gov_cases"), _subject_tables(spark, folder))

@@ -7,7 +7,7 @@ unknown currencies go to quarantine with a reason instead of failing the load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.functions.amounts import amount_band, amount_bin, normalize_currency, parse_amount
@@ -89,6 +89,27 @@ def revenue_by_domain_monthly(clean: DataFrame) -> DataFrame:
                     "purchases", "revenue"))
 
 
+def cohort_retention(clean: DataFrame) -> DataFrame:
+    """How many customers of each first-purchase month buy again, month by month.
+
+    Refunds and guests are left out. Purchases are first summed per customer and month, so
+    the window over a customer sees one row a month, however much they buy.
+    """
+    monthly = (clean.where((F.col("amount") >= 0) & F.col("customer_email").isNotNull())
+               .groupBy("customer_email", F.trunc("purchased_at", "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    cohort = F.min("month").over(Window.partitionBy("customer_email"))
+    months = [F.year(c) * 12 + F.month(c) for c in ("month", "cohort_month")]
+    cells = (monthly.withColumn("cohort_month", cohort)
+             .groupBy("cohort_month", (months[0] - months[1]).cast("int").alias("month_no"))
+             .agg(F.count(F.lit(1)).alias("customers"), F.sum("n").alias("purchases")))
+    # Every customer buys in the month that makes the cohort, so month 0 has them all.
+    size = F.max(F.when(F.col("month_no") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return (cells.withColumn("cohort_size", size)
+            .select("cohort_month", "month_no", "cohort_size", "customers", "purchases",
+                    (F.col("customers") / F.col("cohort_size")).cast("double").alias("retention")))
+
+
 def late_restatements(clean: DataFrame) -> DataFrame:
     """Purchases arriving after their day's totals were first published (day + 2, 00:00)."""
     day = F.to_date("purchased_at")
@@ -216,6 +237,23 @@ GROUP BY 1, 2
 """
 
 
+def run_purchase_cohort_retention(spark, folder: str) -> DataFrame:
+    """Share of each first-purchase month's customers who buy again in later months."""
+    return cohort_retention(clean_purchases(_read(spark, folder, "purchases")))
+
+
+PURCHASE_COHORT_RETENTION_SQL = "WITH " + _CLEAN_CTE + r""",
+b AS (SELECT customer_email, CAST(date_trunc('month', purchased_at) AS DATE) AS m,
+             CAST(date_trunc('month', min(purchased_at) OVER (PARTITION BY customer_email)) AS DATE) AS cohort_month
+      FROM clean WHERE amount >= 0 AND customer_email IS NOT NULL),
+s AS (SELECT cohort_month, count(DISTINCT customer_email) AS cohort_size FROM b GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INT) AS month_no, any_value(cohort_size) AS cohort_size,
+       count(DISTINCT customer_email) AS customers, count(*) AS purchases,
+       CAST(count(DISTINCT customer_email) AS DOUBLE) / any_value(cohort_size) AS retention
+FROM b JOIN s USING (cohort_month) GROUP BY 1, 2
+"""
+
+
 def run_k_anonymize_purchases(spark, folder: str) -> DataFrame:
     """Purchases released without identifiers, only in quasi-identifier groups of five or more."""
     return k_anonymous_release(clean_purchases(_read(spark, folder, "purchases")), k=5)

@@ -209,6 +209,58 @@ def catalog_gaps(catalog: DataFrame) -> DataFrame:
             .where(F.size("issues") > 0))
 
 
+INCIDENT_HOURS = 72
+# Raw tables and the catalog dataset that each belongs to; the others belong to none.
+DATASET_OF_TABLE = {
+    "feed_rows": "bronze.customers_raw",
+    "landed_files": "bronze.customers_raw",
+    "purchases": "bronze.purchases_raw",
+    "audit_log": "bronze.audit_log_raw",
+}
+
+
+def incidents(failures: DataFrame, catalog: DataFrame, as_of) -> DataFrame:
+    """One incident per failure (check_type, subject, dataset): who must act, and by when."""
+    people = catalog.groupBy("dataset").agg(F.min_by(F.struct("owner", "steward"), "dataset_id").alias("who"))
+    due = F.lit(as_of).cast("timestamp_ntz") + F.make_interval(hours=F.lit(INCIDENT_HOURS))
+    return failures.join(people, "dataset", "left").select(
+        "check_type", "subject", "dataset", "who.owner", "who.steward",
+        F.when(F.col("check_type") == "completeness", "P1").alias("priority"), due.alias("due_at"))
+
+
+def failed_checks(tables: Mapping[str, DataFrame], as_of) -> DataFrame:
+    """Every failed result of the checks over the raw tables: check_type, subject, dataset."""
+    dataset = F.create_map(*[F.lit(x) for pair in DATASET_OF_TABLE.items() for x in pair])
+
+    def of(kind, found, subject, table):
+        return found.select(F.lit(kind).alias("check_type"), subject.alias("subject"), dataset[table].alias("dataset"))
+
+    table, fresh = F.col("table_name"), freshness(tables["feed_rows"].sparkSession, feeds_of(tables),
+                                                  tables["catalog_entries"], as_of)
+    parts = [
+        of("completeness", completeness(tables).where("failed"), F.concat_ws(".", table, "column_name"), table),
+        of("uniqueness", uniqueness(tables).where("NOT passed"), table, table),
+        of("referential", referential(tables).where("NOT passed"), F.col("check_name"),
+           F.substring_index("check_name", ".", 1)),
+        fresh.where("NOT fresh").select(F.lit("freshness").alias("check_type"), F.col("dataset").alias("subject"),
+                                        "dataset"),
+        of("schema", schema_check(tables["purchases"], PURCHASE_SCHEMA).where("status <> 'ok'"),
+           F.concat(F.lit("purchases."), "column_name"), F.lit("purchases")),
+        of("pass_rate", pass_rate_per_file(tables["feed_rows"]).where("NOT meets_target"),
+           F.col("file_id").cast("string"), F.lit("feed_rows")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def feeds_of(tables: Mapping[str, DataFrame]) -> list[tuple[str, DataFrame, str]]:
+    """Raw feeds with their catalog dataset and arrival column."""
+    return [(DATASET_OF_TABLE[t], tables[t], c)
+            for t, c in (("landed_files", "landed_at"), ("purchases", "received_at"), ("audit_log", "ingested_at"))]
+
+
 def column_profile(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """Row and NULL counts (exact) and approximate distinct values of every column.
 
@@ -324,10 +376,7 @@ DQ_REFERENTIAL_SQL = "\nUNION ALL\n".join([
 def run_dq_freshness(spark, folder: str) -> DataFrame:
     """Age of each raw feed's newest arrival against its catalog freshness limit."""
     t = _tables(spark, folder, ["landed_files", "purchases", "audit_log", "catalog_entries"])
-    feeds = [("bronze.customers_raw", t["landed_files"], "landed_at"),
-             ("bronze.purchases_raw", t["purchases"], "received_at"),
-             ("bronze.audit_log_raw", t["audit_log"], "ingested_at")]
-    return freshness(spark, feeds, t["catalog_entries"], CHECK_DATE)
+    return freshness(spark, feeds_of(t), t["catalog_entries"], CHECK_DATE)
 
 
 DQ_FRESHNESS_SQL = """
@@ -359,6 +408,24 @@ FROM feed_rows GROUP BY file_id
 """
 
 
+def run_dq_incident_register(spark, folder: str) -> DataFrame:
+    """Check the raw tables and record one incident per failure.
+
+    Beside the register lie a notice for each owner and steward, and a tag for each dataset concerned.
+    """
+    from terrace.session import run_folder
+    t = _tables(spark, folder)
+    out = run_folder(spark, "dq_incident_register")
+    (incidents(failed_checks(t, CHECK_DATE), t["catalog_entries"], CHECK_DATE)
+     .write.mode("errorifexists").parquet(out + "/incidents"))
+    register = spark.read.parquet(out + "/incidents")
+    (register.select("check_type", "subject", "dataset", "due_at", F.explode(F.array("owner", "steward")).alias("to"))
+     .where(F.col("to").isNotNull()).distinct().write.mode("errorifexists").parquet(out + "/notices"))
+    (register.where(F.col("dataset").isNotNull()).select("dataset", F.lit("DQ-failed").alias("tag")).distinct()
+     .write.mode("errorifexists").parquet(out + "/catalog_tags"))
+    return register
+
+
 def run_dq_gate(spark, folder: str) -> DataFrame:
     """Gate every batch: append status rows, tag failures, publish passing batches.
 

@@ -139,6 +139,12 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return None
 
+    def ensure(self, table: str, schema: T.StructType | str) -> bool:
+        """Create ``table`` without rows if it doesn't exist; never alter one that does."""
+        if self.commits(table, ["version", "part"]):
+            return False
+        return self.publish(self.spark.createDataFrame([], schema), table, f"new-{uuid.uuid4().hex[:8]}").published
+
     def publish(self, df: DataFrame, table: str, version: str, required: Sequence[str] = (),
                 keys: Sequence[str] = (), info: dict | None = None, folders_by: Sequence[str] = ()) -> PublishResult:
         """Write ``df`` as a new version, check the written copy, then switch readers.

@@ -9,6 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+def make_table(rows: DataFrame, day: str, target: str) -> None:
+    """Make the table at target readable before its first row; rows that it has stay."""
+    rows.sparkSession.createDataFrame([], rows.schema).write.mode("append").partitionBy(day).parquet(target)
+
+
+def append_new(batch: DataFrame, keys: Sequence[str], day: str, target: str) -> None:
+    """Append rows of batch whose keys the table at target lacks, looking only at the days in batch."""
+    days = [r[0] for r in batch.select(day).distinct().collect()]
+    kept = (batch.sparkSession.read.schema(batch.schema).parquet(target)
+            .where(F.col(day).isin(days) | F.col(day).isNull()))
+    kept = kept.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = [batch[k].eqNullSafe(kept[f"_{k}"]) for k in keys]
+    new = batch.dropDuplicates(list(keys)).join(kept, same, "left_anti")
+    new.write.mode("append").partitionBy(day).parquet(target)
+
+
 def start_append_once(stream: DataFrame, keys: Sequence[str], day: str, checkpoint: str, target: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Append rows of stream whose keys the Parquet table at target doesn't hold yet.
@@ -17,16 +33,6 @@ def start_append_once(stream: DataFrame, keys: Sequence[str], day: str, checkpoi
     with the days it touches alone, so no state is kept and nothing is ever too late. A
     micro-batch that is repeated after a stop finds its own rows and adds what is missing.
     """
-    spark, schema = stream.sparkSession, stream.schema
-    spark.createDataFrame([], schema).write.mode("append").partitionBy(day).parquet(target)
-
-    def append(batch: DataFrame, _: int) -> None:
-        days = [r[0] for r in batch.select(day).distinct().collect()]
-        kept = batch.sparkSession.read.schema(schema).parquet(target).where(F.col(day).isin(days) | F.col(day).isNull())
-        kept = kept.select(*[F.col(k).alias(f"_{k}") for k in keys])
-        same = [batch[k].eqNullSafe(kept[f"_{k}"]) for k in keys]
-        new = batch.dropDuplicates(list(keys)).join(kept, same, "left_anti")
-        new.write.mode("append").partitionBy(day).parquet(target)
-
-    return (stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    make_table(stream, day, target)
+    return (stream.writeStream.foreachBatch(lambda batch, _: append_new(batch, keys, day, target))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())

@@ -1,8 +1,8 @@
 """Audit record from a stream: clean day-partitioned ingest and hourly counts.
 
-A delivery may repeat exactly. The ingest keeps every event, however late it arrives. The
-hourly counts expect rows in arrival order, up to three days after ``event_ts``; a
-watermark of that delay plus a margin bounds their state.
+A delivery may repeat exactly. The ingest and the complete hourly counts keep every event,
+however late it arrives. Closed hours are emitted behind a watermark, as rows come in
+arrival order and an on-time row has a limit.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from terrace.functions.times import elapsed_us
 from terrace.plans.audit import AUDIT_COLUMNS
-from terrace.streaming.append_once import start_append_once
+from terrace.store import TableStore
+from terrace.streaming.append_once import append_new, make_table, start_append_once
 
-MAX_ARRIVAL_DELAY = "4 days"      # longest arrival delay (three days) plus margin
 ON_TIME_LIMIT_SECONDS = 2 * 3600  # a record later than this is late for hourly counts
 # Watermark on the hour an on-time row belongs to: its two-hour limit plus the hour.
 ON_TIME_HOUR_DELAY = "3 hours"
@@ -50,62 +50,60 @@ def on_time_window_counts(stream: DataFrame) -> DataFrame:
             .select(F.col("__h").cast("timestamp_ntz").alias("window_start"), "dataset", "events", "users"))
 
 
-def all_window_counts(stream: DataFrame) -> DataFrame:
-    """Hourly on-time events, distinct on-time users and late rows per dataset.
-
-    Run in update mode: a window's row is re-emitted whenever a (late) row changes
-    it, until the watermark (three days plus margin) passes and its state is
-    dropped. Every row of a window is counted, on time or late.
-    """
-    hour = F.date_trunc("hour", "event_ts").cast("timestamp")
-    rows = (stream.select("event_id", hour.alias("__h"), "user_id", "dataset", _late(stream).alias("late"))
-            .withWatermark("__h", MAX_ARRIVAL_DELAY)
-            .dropDuplicates(["event_id", "__h"]))
-    return (rows.groupBy("__h", "dataset")
-            .agg(F.count_if(~F.col("late")).alias("events"),
-                 F.size(F.collect_set(F.when(~F.col("late"), F.col("user_id")))).cast("bigint").alias("users"),
-                 F.count_if("late").alias("late_rows"))
-            .select(F.col("__h").cast("timestamp_ntz").alias("window_start"), "dataset", "events", "users",
-                    "late_rows"))
+def window_counts(events: DataFrame) -> DataFrame:
+    """Hourly on-time events, distinct on-time users and late rows per dataset; ``events`` has each event once."""
+    late = _late(events)
+    return (events.groupBy(F.date_trunc("hour", "event_ts").cast("timestamp_ntz").alias("window_start"), "dataset")
+            .agg(F.count_if(~late).alias("events"), F.count_distinct(F.when(~late, F.col("user_id"))).alias("users"),
+                 F.count_if(late).alias("late_rows")))
 
 
 class WindowTable:
-    """Keeps the latest row per (window_start, dataset) from an update-mode stream.
+    """The complete hourly counts, one part per day; a late row has its day counted again.
 
-    Each micro-batch publishes a new store version: the previous rows whose key the
-    micro-batch does not carry, plus the micro-batch's rows. A micro-batch replayed
-    after a restart publishes the same content again as a newer version.
+    Events are kept once each under ``events``, partitioned by day, so there is no delay
+    after which a late row would be lost. A micro-batch that is repeated after a stop adds
+    no event and counts its days again. One commit swaps all days that a micro-batch touches.
     """
 
     TABLE = "audit_window_counts"
 
-    def __init__(self, store):
+    def __init__(self, store: TableStore, events: str):
         self.store = store
-
-    def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        current = self.store.read(self.TABLE)
-        if current is None:
-            merged = updates
-        else:
-            keys = [current["window_start"] == updates["window_start"],
-                    current["dataset"].eqNullSafe(updates["dataset"])]
-            merged = current.join(updates, keys, "left_anti").unionByName(updates)
-        self.store.publish(merged, self.TABLE, f"mb{batch_id:09d}-{uuid.uuid4().hex[:8]}",
-                           required=["window_start"], keys=["window_start", "dataset"])
+        self.events = events
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        append_new(batch, ["event_id", "event_ts"], "event_date", self.events)
+        days = [r[0] for r in batch.select("event_date").distinct().collect()]
+        if not days:
+            return
+        # A new session's batch may not share the store's: read with the store's own.
+        kept = self.store.spark.read.schema(batch.schema).parquet(self.events).where(F.col("event_date").isin(days))
+        run = f"{batch_id:09d}-{uuid.uuid4().hex[:8]}"
+        part = F.concat(F.to_date("window_start").cast("string"), F.lit(f"-{run}"))
+        new = {str(d): f"{d}-{run}" for d in days}
+        self.store.stage_partitions(window_counts(kept).withColumn("part", part), self.TABLE, "part",
+                                    list(new.values()), order="window_start")
+        old = [c for c in self.store.committed_parts(self.TABLE) if c[:10] in new]
+        self.store.commit_many([*[(self.TABLE, "part", name, {}) for name in new.values()],
+                                *[(self.TABLE, "drop_part", name, {}) for name in old]])
 
     def read(self) -> DataFrame:
         return self.store.read(self.TABLE)
 
 
-def start_window_counts(stream: DataFrame, checkpoint: str, target: str, store,
+def start_window_counts(stream: DataFrame, checkpoint: str, target: str, store: TableStore,
                         trigger: dict | None = None) -> list[StreamingQuery]:
-    """Two checkpointed queries: closed on-time windows (append) and the full table."""
+    """Two checkpointed queries: closed on-time windows (append) and the complete table."""
     trig = trigger or {"availableNow": True}
-    table = WindowTable(store)
+    rows = stream.select("event_id", "event_ts", "user_id", "dataset", "ingested_at",
+                         F.to_date("event_ts").alias("event_date"))
+    make_table(rows, "event_date", target + "/events")
+    table = WindowTable(store, target + "/events")
     return [
         on_time_window_counts(stream).writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint + "/on_time").trigger(**trig).start(target + "/closed_on_time"),
-        all_window_counts(stream).writeStream.outputMode("update").foreachBatch(table.upsert)
+        rows.writeStream.foreachBatch(table.upsert)
         .option("checkpointLocation", checkpoint + "/all").trigger(**trig).start(),
     ]
 

@@ -6,11 +6,14 @@ import decimal
 import duckdb
 import pytest
 
-from terrace.plans import access, audit, cases, customers, privacy, purchases, quality
+from terrace.plans import access, audit, cases, customers, lineage, privacy, purchases, quality
 from terrace.sources.tables import RAW_TABLES
-from terrace.streaming import audit_stream, purchase_stream
 
 QUERIES = {
+    "processing_register": (access.run_processing_register, access.PROCESSING_REGISTER_SQL),
+    "dataset_lineage": (lineage.run_dataset_lineage, lineage.DATASET_LINEAGE_SQL),
+    "purchase_cohort_retention": (purchases.run_purchase_cohort_retention, purchases.PURCHASE_COHORT_RETENTION_SQL),
+    "customer_erasure_followup": (privacy.run_customer_erasure_followup, privacy.CUSTOMER_ERASURE_FOLLOWUP_SQL),
     "grant_reconciliation": (access.run_grant_reconciliation, access.GRANT_RECONCILIATION_SQL),
     "review_due_notices": (access.run_review_due_notices, access.REVIEW_DUE_NOTICES_SQL),
     "exception_overruns": (access.run_exception_overruns, access.EXCEPTION_OVERRUNS_SQL),
@@ -60,13 +63,6 @@ QUERIES = {
     "catalog_governance_gaps": (quality.run_catalog_governance_gaps, quality.CATALOG_GOVERNANCE_GAPS_SQL),
 }
 
-STREAM_SQL = {
-    "audit_log_ingest": audit_stream.AUDIT_LOG_INGEST_SQL,
-    "audit_window_counts_stream": audit_stream.AUDIT_WINDOW_COUNTS_STREAM_SQL,
-    "purchase_raw_load": purchase_stream.PURCHASE_RAW_LOAD_SQL,
-}
-
-
 def _norm(v):
     if isinstance(v, float):
         return round(v, 6)
@@ -101,14 +97,11 @@ def test_query_matches_its_sql(spark, small, name):
     assert same_rows(run(spark, small), duck(small), sql)
 
 
-@pytest.mark.parametrize("name", ["access_without_grant", "first_seen_per_email", "dq_gate", "dsar_locate",
+@pytest.mark.parametrize("name", ["processing_register", "dataset_lineage", "purchase_cohort_retention",
+                                  "customer_erasure_followup", "access_without_grant", "first_seen_per_email", "dq_gate", "dsar_locate",
                                   "dimension_email_quality", "gold_customer_revenue_daily",
                                   "exception_overruns", "purchase_clean_load", "request_trace"])
 def test_query_matches_its_sql_on_odd_rows(spark, data_folder, name):
     odd = data_folder("odd")
     run, sql = QUERIES[name]
     assert same_rows(run(spark, odd), duck(odd), sql)
-
-
-def test_stream_sql_is_complete():
-    assert all(sql.strip().upper().startswith(("SELECT", "WITH")) for sql in STREAM_SQL.values())

@@ -5,6 +5,7 @@ import datetime as dt
 from terrace.plans.audit import AUDIT_SCHEMA
 from terrace.store import TableStore
 from terrace.streaming.audit_stream import WindowTable, start_audit_log_ingest, start_window_counts
+from terrace.streaming.customer_stream import HELD_BACK, CustomerFeedStream
 from terrace.streaming.purchase_stream import start_purchase_raw_load
 
 T0 = dt.datetime(2026, 3, 1, 10, 0)
@@ -43,14 +44,15 @@ def test_audit_ingest_survives_restart(spark, scratch):
 def test_window_counts_split_on_time_and_late(spark, scratch):
     rows = sorted(_audit_rows(), key=lambda r: r[-1])
     store = TableStore(spark, scratch + "/store")
-    for chunk in (rows[:3], rows[3:6], rows[6:]):
+    six_days_late = (9, _at(-6 * 1440), *rows[0][2:])
+    for chunk in (rows[:3], rows[3:6], rows[6:], [six_days_late, rows[0]]):
         _land(spark, chunk, scratch + "/in")
         for q in start_window_counts(_stream(spark, scratch + "/in"), scratch + "/cp", scratch + "/out", store):
             q.awaitTermination()
     got = sorted((r.window_start, r.dataset or "", r.events, r.users, r.late_rows)
-                 for r in WindowTable(store).read().collect())
+                 for r in WindowTable(store, scratch + "/out/events").read().collect())
     hour = T0.replace(minute=0)
-    assert got == [(hour, "a", 2, 2, 1), (hour + dt.timedelta(hours=1), "", 1, 1, 1),
+    assert got == [(hour - dt.timedelta(days=6), "a", 0, 0, 1), (hour, "a", 2, 2, 1), (hour + dt.timedelta(hours=1), "", 1, 1, 1),
                    (hour + dt.timedelta(hours=6), "b", 1, 1, 0)]
 
 
@@ -68,3 +70,26 @@ def test_purchase_stream_keeps_each_purchase_once(spark, scratch):
         start_purchase_raw_load(stream, scratch + "/cp", scratch + "/raw").awaitTermination()
     got = sorted(tuple(r)[:-1] for r in spark.read.parquet(scratch + "/raw").collect())
     assert got == sorted({*one, *two, *late}, key=lambda r: r[0])
+
+
+def test_customer_batches_load_when_their_announced_files_are_in(spark, scratch):
+    # Made-up files (file, batch, arrival minute), each with one line. Batch 2 is announced with two
+    # files and gets three, batch 3 never gets its second one, and nobody announced batch 4.
+    files = [(1, 2, 1), (2, 1, 2), (3, 2, 3), (4, 2, 4), (5, 3, 5), (6, 4, 6)]
+    file_type = "file_id long, batch_id long, landed_at timestamp_ntz"
+    feed = spark.createDataFrame([(f, f, 1, f"N{f}", f"p{f}@x.example") for f, _, _ in files],
+                                 "row_id long, file_id long, line_no int, name string, email string")
+    manifests = spark.createDataFrame([(1, 1), (2, 2), (3, 2)], "batch_id long, file_count long")
+    schema = spark.createDataFrame([], file_type).schema
+    results = []
+    for step in (3, 6):
+        base = f"{scratch}/{step}"
+        stream = CustomerFeedStream(spark, TableStore(spark, base + "/store"), feed, manifests, schema)
+        for i in range(0, 6, step):
+            landed = [(f, b, _at(m)) for f, b, m in files[i:i + step]]
+            spark.createDataFrame(landed, schema).coalesce(1).write.mode("append").parquet(base + "/in")
+            stream.start(spark.readStream.schema(schema).parquet(base + "/in"), base + "/cp").awaitTermination()
+        results.append([tuple(r) for r in stream.finish().orderBy("customer_key").collect()])
+        assert {r.file_id for r in stream.store.read(HELD_BACK).collect()} == {4, 5, 6}
+    assert results[0] == results[1] == [(1, 1, "n2", "p2@x.example", _at(2)), (2, 2, "n1", "p1@x.example", _at(3)),
+                                        (3, 3, "n3", "p3@x.example", _at(3))]
