@@ -21,7 +21,7 @@ EMAIL_PAD = " \t"
 ADDRESS_CHARS = "A-Za-z0-9._%+-"
 # A longest run of these with an @ in it. It starts where a run starts and never steps back,
 # so a long text without addresses is read once.
-RUN_WITH_AT = f"(?<![{ADDRESS_CHARS}@])[{ADDRESS_CHARS}]*+@[{ADDRESS_CHARS}@]*+"
+RUN_WITH_AT = f"(?<![@{ADDRESS_CHARS}])[{ADDRESS_CHARS}]*+@[@{ADDRESS_CHARS}]*+"
 
 
 def _col(c) -> Column:

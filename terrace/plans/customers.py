@@ -498,7 +498,7 @@ def load_customer_files(spark: SparkSession, store: TableStore, lines: DataFrame
     run over the same files finds every batch loaded and changes nothing.
     """
     store.ensure(CustomerLoader.RAW, RAW_SCHEMA)
-    store.ensure(CustomerLoader.DIMENSION, DIMENSION_SCHEMA)
+    store.ensure(CustomerLoader.DIMENSION, DIMENSION_SCHEMA, appended=True)
     # The loads read the lines several times: scan and number the files once.
     feed = f"{store.root}/landed_lines/{uuid.uuid4().hex}"
     conform_columns(lines, FEED_SCHEMA).write.mode("errorifexists").parquet(feed)

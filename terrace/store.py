@@ -139,11 +139,18 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return None
 
-    def ensure(self, table: str, schema: T.StructType | str) -> bool:
-        """Create ``table`` without rows if it doesn't exist; never alter one that does."""
+    def ensure(self, table: str, schema: T.StructType | str, appended: bool = False) -> None:
+        """Create ``table`` without rows if it doesn't exist; never alter one that does.
+
+        ``appended`` tables grow by parts, the others are replaced by versions.
+        """
         if self.commits(table, ["version", "part"]):
-            return False
-        return self.publish(self.spark.createDataFrame([], schema), table, f"new-{uuid.uuid4().hex[:8]}").published
+            return
+        empty = self.spark.createDataFrame([], schema)
+        if appended:
+            self.append(empty, table, "new")
+        else:
+            self.publish(empty, table, f"new-{uuid.uuid4().hex[:8]}")
 
     def publish(self, df: DataFrame, table: str, version: str, required: Sequence[str] = (),
                 keys: Sequence[str] = (), info: dict | None = None, folders_by: Sequence[str] = ()) -> PublishResult:

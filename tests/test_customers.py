@@ -168,3 +168,31 @@ def test_an_empty_batch_stops_only_itself_and_its_fallback_rows_use_up_ids(spark
     log = [tuple(r) for r in loader.load_log().orderBy("batch_id").select("rows_read", "high_water").collect()]
     assert log == [(7, 7), (2, 9), (3, 12)]
     assert sorted(r.id for r in loader.raw().collect()) == [10, 11, 12]
+
+
+def test_customer_files_load_into_an_empty_platform_once(spark, scratch):
+    # Made-up lines as scanned: file 2 lacks the column email, file 3 holds no lines.
+    lines = spark.createDataFrame([(1, 1, "Ann", "A@x.example", "web"), (1, 2, "", "", "web"), (2, 1, "Bo", None, "app")],
+                                  "file_id long, line_no int, name string, email string, source string")
+    at = [dt.datetime(2026, 3, d) for d in (1, 2, 3)]
+    files = spark.createDataFrame([(1, 1, at[0]), (2, 2, at[1]), (3, 3, at[2])],
+                                  "file_id long, batch_id long, landed_at timestamp_ntz")
+    store = TableStore(spark, scratch)
+    first = sorted(tuple(r) for r in C.load_customer_files(spark, store, lines, files).collect())
+    assert first == [(1, 1, "ann", "a@x.example", at[0]), (2, 2, "", "", at[0])]
+    again = C.load_customer_files(spark, TableStore(spark, scratch), lines, files)
+    assert sorted(tuple(r) for r in again.collect()) == first
+
+
+def test_name_history_starts_a_version_when_a_name_returns(spark):
+    # Made-up lines of one customer in four batches; the third batch repeats the second's name.
+    names = ["Ann", "Anna", "ANNA", "ann"]
+    feed = spark.createDataFrame([(i, i, 1, n, "A@x.example") for i, n in enumerate(names)]
+                                 + [(9, 0, 2, "Later", "a@X.example"), (10, 0, 3, None, "b@x.example")],
+                                 "row_id long, file_id long, line_no int, name string, email string")
+    at = [dt.datetime(2026, 3, d) for d in (1, 2, 3, 4)]
+    files = spark.createDataFrame([(i, i, t) for i, t in enumerate(at)],
+                                  "file_id long, batch_id long, landed_at timestamp_ntz")
+    got = sorted(tuple(r) for r in C.customer_name_history(feed, files).collect())
+    assert got == [("a@x.example", 1, "ann", at[0], at[1]), ("a@x.example", 2, "anna", at[1], at[3]),
+                   ("a@x.example", 3, "ann", at[3], None)]

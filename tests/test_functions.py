@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from terrace.functions import amount_band, is_valid_email, keyed_token, normalize_email, parse_amount
+from terrace.functions.emails import find_addresses
 from terrace.functions.hashing import derived_key
 
 VALID = ["a@b.c", "a@b.c@d", "a@..c", "a b@c d.e f", " a@b.c"]
@@ -53,3 +54,10 @@ def test_keyed_token_matches_hashlib(spark):
     assert derived_key(secret) == key
     plan = rows.select(keyed_token("e", secret, spark))._jdf.queryExecution().toString()
     assert secret not in plan
+
+
+def test_addresses_are_found_in_running_text(spark):
+    # Made-up texts.
+    texts = ["mailto:Jo@a.example.", "a@b a@@b.c a@.c @a.b", "x@y.z,X@Y.Z <..q+1@w.v..>", "", None, "z" * 100_000]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(find_addresses("t")).collect()
+    assert [r[0] for r in rows] == [["jo@a.example"], [], ["x@y.z", "q+1@w.v"], [], [], []]
