@@ -110,7 +110,7 @@ def cut_pieces(texts: DataFrame, repeated) -> DataFrame:
 
 
 def repeated_starts(pieces: pd.DataFrame) -> pd.DataFrame:
-    """Runs of repeated strings in pieces (piece_id, piece, copies, shift), from one suffix array.
+    """Runs of repeated strings in pieces (piece_id, piece, copies), from one suffix array.
 
     A string repeats if its piece has copies, or if it shares LENGTH bytes with a neighbour
     in the array. Returns piece_id, start and end of each run.
@@ -131,30 +131,49 @@ def repeated_starts(pieces: pd.DataFrame) -> pd.DataFrame:
     edges = np.flatnonzero(np.diff(repeats.astype(np.int8), prepend=0, append=0))
     start, end = edges[::2], edges[1::2]
     piece = np.searchsorted(begins, start, "right") - 1
-    shift = pieces["shift"].to_numpy()[piece] - begins[piece]
-    return pd.DataFrame({"piece_id": pieces["piece_id"].to_numpy()[piece], "start": start + shift, "end": end + shift})
+    return pd.DataFrame({"piece_id": pieces["piece_id"].to_numpy()[piece], "start": start - begins[piece], "end": end - begins[piece]})
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
-    """(text_key, spans) for rows of (text_key, text): start and end bytes to remove, not yet merged."""
-    pieces = stored(cut_pieces(texts, _repeated_grams(texts)), "text-pieces")
+def single_strings(pieces: DataFrame) -> DataFrame:
+    """(piece_id, copies, shift, string_id, string): each string of pieces (piece_id, piece, copies, starts)."""
+    string = F.col("piece").substr(F.col("shift").cast("int") + 1, F.lit(LENGTH))
+    return (pieces.withColumn("shift", F.explode(F.sequence(F.lit(0).cast("long"), F.col("starts") - 1)))
+            .select("piece_id", "copies", "shift", F.unhex(F.md5(string)).alias("string_id"), string.alias("string")))
+
+
+def sorted_pieces(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What goes into the suffix arrays, and where it stands, for stored rows of cut_pieces.
+
+    The first table has piece_id, piece, copies and shard, one row for each different piece; the
+    second piece_id, text_key and first. Pieces round a passage that very many documents share
+    are too much for one array. They are cut into single strings, each of which is a piece of
+    its own, dealt out by its whole content.
+    """
     different = pieces.groupBy("piece_id").agg(F.first("piece", ignorenulls=True).alias("piece"), F.count("*").alias("copies"),
                                                F.first("starts").alias("starts"), F.first("gram").alias("gram"))
+    places = pieces.select("piece_id", "text_key", "first", "gram").distinct()
     sizes = pieces.where("piece IS NOT NULL").groupBy("gram").agg(F.sum(F.octet_length("piece")).alias("bytes"))
-    total = sizes.agg(F.sum("bytes")).first()[0] or 0
-    # Pieces round a passage that very many documents share are too much for one array. They are
-    # cut into single strings, which are dealt out by their whole content.
-    large = F.coalesce(F.col("bytes") > GROUP_BYTES, F.lit(False))
-    shift = F.explode(F.when(large, F.sequence(F.lit(0).cast("long"), F.col("starts") - 1)).otherwise(F.array(F.lit(-1).cast("long"))))
-    string = F.col("piece").substr(F.col("shift").cast("int") + 1, F.lit(LENGTH))
-    shared = (different.join(sizes.where(F.col("bytes") > GROUP_BYTES), "gram", "left").select("*", shift.alias("shift"))
-              .withColumns({"piece": F.when(F.col("shift") >= 0, string).otherwise(F.col("piece")),
-                            "gram": F.when(F.col("shift") >= 0, F.xxhash64(string)).otherwise(F.col("gram")),
-                            "shift": F.greatest("shift", F.lit(0))}))
-    shards = max(1, -(-total // SHARD_BYTES))
-    runs = (shared.select("piece_id", "piece", "copies", "shift", F.pmod(F.xxhash64("gram"), F.lit(shards)).alias("shard"))
-            .groupBy("shard").applyInPandas(lambda rows: repeated_starts(rows), "piece_id binary, start long, end long"))
-    return (pieces.select("piece_id", "text_key", "first").distinct().join(runs, "piece_id")
+    large = F.col("bytes") > GROUP_BYTES
+    total, n_large = sizes.agg(F.coalesce(F.sum(F.when(~large, F.col("bytes"))), F.lit(0)), F.count_if(large)).first()
+    if n_large:
+        shared = sizes.where(large).select("gram")
+        strings = single_strings(different.join(shared, "gram", "left_semi"))
+        single = stored(strings.groupBy("string").agg(F.sum("copies").alias("copies"), F.first("string_id").alias("piece_id"))
+                        .select("piece_id", F.col("string").alias("piece"), "copies", F.xxhash64("string").alias("gram")), "text-strings")
+        total += single.count() * LENGTH
+        different = different.join(shared, "gram", "left_anti").select(single.columns).unionByName(single)
+        cut = (places.join(shared, "gram", "left_semi").join(strings.select("piece_id", "shift", "string_id"), "piece_id")
+               .select(F.col("string_id").alias("piece_id"), "text_key", (F.col("first") + F.col("shift")).alias("first")))
+        places = places.join(shared, "gram", "left_anti").select(cut.columns).unionByName(cut)
+    shard = F.pmod(F.xxhash64("gram"), F.lit(max(1, -(-total // SHARD_BYTES))))
+    return different.select("piece_id", "piece", "copies", shard.alias("shard")), places.select("piece_id", "text_key", "first")
+
+
+def repeated_spans(texts: DataFrame) -> DataFrame:
+    """(text_key, spans) for rows of (text_key, text): start and end bytes to remove, not yet merged."""
+    different, places = sorted_pieces(stored(cut_pieces(texts, _repeated_grams(texts)), "text-pieces"))
+    runs = different.groupBy("shard").applyInPandas(lambda rows: repeated_starts(rows), "piece_id binary, start long, end long")
+    return (places.join(runs, "piece_id")
             .select("text_key", F.struct((F.col("first") + F.col("start")).alias("start"),
                                          (F.col("first") + F.col("end") + LENGTH - 1).alias("end")).alias("span"))
             .groupBy("text_key").agg(F.collect_list("span").alias("spans")))

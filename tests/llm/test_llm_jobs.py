@@ -72,6 +72,21 @@ def test_repeated_strings_go_everywhere(docs, group_bytes, monkeypatch):
     assert repeated_text.remove_repeats(docs).columns == docs.columns
 
 
+def test_a_string_of_many_documents_is_sorted_once(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "GROUP_BYTES", 100)
+    monkeypatch.setattr(repeated_text, "SHARD_BYTES", 2000)
+    rng = random.Random(6)
+    passage = words(rng, 45)
+    texts = spark.createDataFrame([(i, f"{words(rng, 40)} {passage} {words(rng, 40)}") for i in range(40)], "text_key long, text string")
+    pieces = repeated_text.cut_pieces(texts, repeated_text._repeated_grams(texts)).persist()
+    rows = repeated_text.sorted_pieces(pieces)[0].collect()
+    assert len(rows) == len({bytes(r.piece) for r in rows}) and max(r.copies for r in rows) == 40
+    shards = collections.Counter()
+    for r in rows:
+        shards[r.shard] += len(r.piece)
+    assert len(shards) > 1 and max(shards.values()) < 5 * 2000
+
+
 def shingles(text):
     found = (text or "").split()
     return {tuple(found[i:i + 5]) for i in range(max(len(found) - 4, 1))} if found else set()
