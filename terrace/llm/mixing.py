@@ -79,7 +79,8 @@ def draw_slots(targets: DataFrame, total: int, block: int, shard_slots: int, max
     """(source, shard, slot, block): the block that each slot of each output shard takes.
 
     A shard gives each source the whole part of its expected slots and draws the few that
-    remain from a multinomial over the fractions.
+    remain from a multinomial over the fractions. How many remain is rounded on the running
+    total of all shards, so fractions that are too small for a slot in one shard add up.
     """
     shards = max(1, round(total / (block * shard_slots)))
     blocks = F.ceil(F.col("source_size") / block)
@@ -92,9 +93,10 @@ def draw_slots(targets: DataFrame, total: int, block: int, shard_slots: int, max
         whole = np.floor(rows["expected"].to_numpy() + 1e-9)
         part = np.maximum(rows["expected"].to_numpy() - whole, 0)
         part[part < 1e-6] = 0
-        rest = round(part.sum())
+        shard = int(rows["shard"].iloc[0])
+        rest = round((shard + 1) * part.sum()) - round(shard * part.sum())
         if rest:
-            whole += np.random.default_rng([seed, int(rows["shard"].iloc[0])]).multinomial(rest, part / part.sum())
+            whole += np.random.default_rng([seed, shard]).multinomial(rest, part / part.sum())
         return rows.assign(slots=whole.astype("int64"))[["source", "shard", "blocks", "slots"]]
 
     counts = expected.select("source", "shard", "blocks", "expected").groupBy("shard").applyInPandas(

@@ -147,6 +147,13 @@ def test_mix_repeats_no_document_too_often_and_reruns_alike(docs, texts):
     assert mix.agg(F.sum("words")).first()[0] == sum(r[4] for r in rows)
 
 
+def test_small_sources_keep_their_share_over_many_shards(spark):
+    sizes = spark.createDataFrame([("a", 20_972_160), ("b", 200)], "source string, source_size long")
+    slots = mixing.draw_slots(mixing.source_targets(sizes), 20_972_360, 128, 8192, 3, 7)
+    taken = {r.source: r["count"] for r in slots.groupBy("source").count().collect()}
+    assert 4 <= taken["b"] <= 6 and taken["a"] == pytest.approx(20_971_760 / 128, abs=4)
+
+
 def test_token_counts_use_and_extend_the_cache(docs, scratch, monkeypatch):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
