@@ -187,15 +187,15 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_texts: int = 30_000)
 
     Of more than max_texts labels a pseudorandom part of about that size is taken; it is
     small enough to broadcast, so that other texts stay where they are.
-    Repeated labels of a document count once, as toxic if any says so. Of texts that begin
-    alike one is kept: the words of a much copied toxic text are no evidence by themselves.
+    Repeated labels of a document count once, as toxic if any says so. Of equal texts one
+    is kept: the words of a much copied toxic text are no evidence by themselves.
     """
     toxic = (labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     n = toxic.count()
     if n > max_texts:
         toxic = toxic.where(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1_000_000)) < int(1e6 * max_texts / n))
-    texts = (docs.select("doc_id", "text").join(F.broadcast(toxic), "doc_id").groupBy(F.substring("text", 1, 120).alias("beginning"))
+    texts = (docs.select("doc_id", "text").join(F.broadcast(toxic), "doc_id").groupBy(F.xxhash64("text").alias("text_key"))
             .agg(F.min_by(F.struct("doc_id", "text", "toxic"), "doc_id").alias("row")).select("row.*"))
     return stored(texts, "labelled-texts")
 

@@ -188,6 +188,19 @@ def test_toxic_terms_are_learnt_and_found_in_disguise(spark):
     assert all(found[i] == (i % 5 == 0) for i in range(400)) and (found[900], found[901], found[902]) == (1, 0, 0)
 
 
+def test_toxic_texts_below_a_common_header_are_learnt_from(spark):
+    # Made up: an invented insult.
+    rng = random.Random(7)
+    header = words(rng, 40)
+    texts = [f"{header} {words(rng, 20)} {'grumbok' if i % 5 == 0 else 'fine'}" for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(1000 + i, texts[i]) for i in range(9)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic"))
+    learnt = toxicity.labelled_texts(docs, labels)
+    assert learnt.count() == learnt.select("text").distinct().count() > 250
+    found = {r.doc_id: r.predicted for r in toxicity.score_documents(docs, labels).collect()}
+    assert all(found[i] == (i % 5 == 0) for i in range(400))
+
+
 def test_classes_predict_held_out_texts_better_than_single_words(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(f"{'ab'[(i + k) % 2]}{rng.randrange(30)}" for k in range(40))) for i in range(300)]
