@@ -178,6 +178,27 @@ def test_conversations_come_back_whole(spark):
     assert back[1].learned == "".join(r[3] for r in rows if r[2] == "assistant") and [tuple(t) for t in back[2].turns] == [("", "")]
 
 
+def test_windows_hold_their_budget_in_tokens(spark):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = random.Random(8)
+    # Made up: turns of rare letters, signs and a script without spaces.
+    texts = ["".join(rng.choice(kind) for _ in range(rng.randrange(5, 110)))
+             for _ in range(40) for kind in ("qxzj <&", "".join(map(chr, range(0x4E00, 0x4F00))))]
+    rows = [(1, 0, "system", "be kind")] + [(1, i + 1, "assistant" if i % 2 else "user", t) for i, t in enumerate(texts)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    lines = turns.select("*", chat.written(F.col("role"), F.col("text")).alias("line")).collect()
+    counted = spark.createDataFrame([(*r[:4], len(tokenizer.encode(r.line).ids)) for r in lines],
+                                    "conv_id long, turn long, role string, text string, n_line long")
+    bound = chat.token_bound(F.col("role"), F.col("text"))
+    found = [chat.format_windows(turns, 600, 100, bound).collect(), chat.format_windows(counted, 600, 100, F.col("n_line")).collect()]
+    for windows in found:
+        assert all(len(tokenizer.encode(w.text).ids) <= w.n_tokens <= 600 for w in windows)
+    assert len(found[1]) < len(found[0])
+    back = chat.read_back(chat.format_windows(turns, 600, 100, bound)).first()
+    assert [tuple(t) for t in back.turns] == [r[2:] for r in rows]
+
+
 def test_toxic_terms_are_learnt_and_found_in_disguise(spark):
     # Made up: an invented insult.
     rng = random.Random(4)
