@@ -82,7 +82,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     n_blocks, n_groups = -(-n_vectors // BLOCK_VECTORS) or 1, -(-n_queries // BLOCK_QUERIES) or 1
 
     def placed(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        return rows.withColumns({own: F.pmod(F.xxhash64("row"), F.lit(n_own)).cast("int"),
+        # Columns of its own: queries may stem from the same table as vectors.
+        return rows.select(*[F.col(c).alias(c) for c in rows.columns]).withColumns({own: F.pmod(F.xxhash64("row"), F.lit(n_own)).cast("int"),
                                  other: F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))}).groupBy("block", "group")
 
     def search(block: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:

@@ -135,7 +135,8 @@ def test_top_k_equals_brute_force(spark):
         if query % 20 == 0:
             scored = sorted((-sum(a * b for a, b in zip(q, v)), i) for r, i, v in kept if r != row)[:20]
             want += [(query, n, i, -s) for n, (s, i) in enumerate(scored, 1)]
-    assert sorted(map(tuple, top_k.top_k(vectors, vectors.where("vec_id % 20 = 0")).collect())) == sorted(want)
+    found = top_k.top_k(vectors, vectors.where("vec_id % 20 = 0"))
+    assert sorted(map(tuple, found.collect())) == sorted(want) and found.count() == len(want)
 
 
 def test_mix_repeats_no_document_too_often_and_reruns_alike(docs, texts):
