@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from terrace.sources import landing
 from terrace.sources.landing import scan_landed_csv
 
 
@@ -49,3 +50,34 @@ def test_landed_files_round_trip(spark, scratch, header):
     _write(scratch, "r.csv", header + "\n" + body)
     row = scan_landed_csv(spark, scratch + "/r.csv").rows.first()
     assert (row.name, row.email) == (values["name"], values["email"])
+
+
+# Made-up records whose fields hold every kind of line break, blank lines and doubled quotes.
+BROKEN = ['plain', 'two\nlines', 'a\r\nb', 'a\rb', '\n', '\n\n\n', '"', '""\n"', 'x,"y"\n,', '\r', '', ' pad ', '"\r\n"', 'end\n', 'é\n' * 40, '\r\n\r\n']
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+@pytest.mark.parametrize("part_bytes", [7, 31, 1 << 20])
+def test_records_stay_whole_wherever_the_file_is_divided(spark, scratch, end, part_bytes, monkeypatch):
+    monkeypatch.setattr(landing, "RUN_LINES", 3)
+    records = [(f"n{i}", value) for i, value in enumerate(BROKEN * 3)]
+    body = "".join(f'{name},"{value.replace(chr(34), chr(34) * 2)}"{end}' for name, value in records)
+    with open(f"{scratch}/broken.csv", "w", encoding="utf-8", newline="") as out:
+        out.write(f"name,email{end}{body}")
+    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        spark.conf.set(setting, str(part_bytes))
+    try:
+        rows = scan_landed_csv(spark, f"{scratch}/broken.csv").rows.collect()
+    finally:
+        for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+            spark.conf.unset(setting)
+    assert [(r.name, r.email) for r in sorted(rows, key=lambda r: r.line_no)] == records
+    assert sorted(r.line_no for r in rows) == list(range(1, len(records) + 1))
+
+
+def test_a_file_with_an_unclosed_quote_is_rejected(spark, scratch):
+    _write(scratch, "good.csv", 'name,email\nAnn,"a@x.io"\n')
+    _write(scratch, "open.csv", 'name,email\nAnn,"a@x.io\nBo,b@x.io\n')
+    scan = scan_landed_csv(spark, scratch + "/*.csv")
+    assert [r.name for r in scan.rows.collect()] == ["Ann"]
+    assert [(os.path.basename(r.path), r.reason) for r in scan.rejected.collect()] == [("open.csv", "quotes that don't pair")]
