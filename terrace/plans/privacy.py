@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from terrace.functions.emails import find_addresses, normalize_email
 from terrace.functions.hashing import ROW_JSON_OPTIONS, keyed_token
 from terrace.operators.dedup import one_per_key
+from terrace.session import ensure_checkpoint_dir, run_folder
+from terrace.store import TableStore
 
 # Tables that hold customer e-mails, and the column carrying the address.
 SUBJECT_TABLES = {"feed_rows": "email", "purchases": "customer_email"}
@@ -22,6 +24,7 @@ SUBJECT_TABLES = {"feed_rows": "email", "purchases": "customer_email"}
 COPY_KEYS = {"purchases": ["purchase_id"]}
 
 ACCESS_LOG_RETENTION_DAYS = 365
+PART_SUFFIX = "-[0-9a-f]{8}$"  # what a stored part's folder adds to its name
 
 
 def pseudonymize(df: DataFrame, column: str, secret: str, key_col: str, out: str) -> DataFrame:
@@ -251,8 +254,6 @@ def run_customer_erasure_followup(spark: SparkSession, folder: str) -> DataFrame
     The list of erased subjects is stored as keyed tokens; the loader reads it from there.
     """
     from terrace.plans.customers import CustomerLoader
-    from terrace.session import run_folder
-    from terrace.store import TableStore
     feed, files = _read(spark, folder, "feed_rows"), _read(spark, folder, "landed_files")
     store = TableStore(spark, run_folder(spark, "customer_erasure_followup"))
     store.append(erased_since(_read(spark, folder, "gov_cases"), DEMO_SECRET), CustomerLoader.ERASED, "1")
@@ -289,11 +290,61 @@ SELECT case_id, subject_key, 'purchases', coalesce(p.n, 0) FROM r LEFT JOIN p ON
 
 def run_dsar_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export each export request's records, one folder per case."""
-    from terrace.session import run_folder
     found = dsar_export(_read(spark, folder, "gov_cases"), _subject_tables(spark, folder))
     return write_exports(spark, found, run_folder(spark, "dsar_export"))
 
 
+def erase_by_part(store: TableStore, table: str, subjects: DataFrame) -> DataFrame:
+    """Erase subjects from a stored table by rewriting only the parts that hold their records.
+
+    Returns table_name, part, rows_before, rows_erased and rewritten for every part. The
+    parts concerned are found by the file each record stands in; the files of all others stay
+    as they are, and those of rewritten parts are deleted once readers see the new ones.
+    Subjects without an address match nothing.
+    """
+    ensure_checkpoint_dir(store.spark)
+    column = SUBJECT_TABLES[table]
+    keys = subjects.where(F.col("subject_key").isNotNull()).select("subject_key").distinct()
+    folder = F.regexp_extract("_metadata.file_path", "/part=([^/]+)/", 1)
+    held = (store.read(table).select(normalize_email(column).alias("subject_key"), folder.alias("folder"))
+            .groupBy("folder", "subject_key").agg(F.count(F.lit(1)).alias("n"))
+            .join(keys.withColumn("asked", F.lit(True)), "subject_key", "left"))
+    report = (held.groupBy("folder").agg(F.sum("n").alias("rows_before"), F.sum(F.when(F.col("asked"), F.col("n")).otherwise(0)).alias("rows_erased"))
+              .checkpoint())  # the files it was counted from will go
+    names = {folder: name for name, folder in store.parts(table).items()}
+    concerned = [r.folder for r in report.where("rows_erased > 0").select("folder").collect()]
+    if concerned:
+        rows = store.spark.read.parquet(*[store.part_path(table, f) for f in concerned])
+        rows = rows.withColumn("part", F.regexp_replace(folder, PART_SUFFIX, ""))
+        kept = erase_subjects(rows, column, subjects)
+        store.write_parts(kept, table, F.col("part"), column, [names[f] for f in concerned])
+        store.delete_retired_parts(table)
+    return report.select(F.lit(table).alias("table_name"), F.regexp_replace("folder", PART_SUFFIX, "").alias("part"),
+                         "rows_before", "rows_erased", (F.col("rows_erased") > 0).alias("rewritten"))
+
+
+def run_subject_erasure_by_part(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase requested subjects from the feed, stored by file, and from purchases, stored by day."""
+    store = TableStore(spark, run_folder(spark, "subject_erasure_by_part"))
+    subjects = subject_requests(_read(spark, folder, "gov_cases"), "erase")
+    parts = {"feed_rows": (F.col("file_id"), "row_id"), "purchases": (F.to_date("purchased_at"), "purchase_id")}
+    reports = []
+    for name, (part, order) in parts.items():
+        store.write_parts(_read(spark, folder, name), name, part, order)
+        reports.append(erase_by_part(store, name, subjects))
+    return reports[0].unionByName(reports[1])
+
+
+SUBJECT_ERASURE_BY_PART_SQL = """
+WITH s AS (SELECT DISTINCT lower(trim(subject_email, ' ' || chr(9))) AS k FROM gov_cases
+           WHERE kind = 'dsar' AND request_type = 'erase' AND subject_email IS NOT NULL),
+r AS (SELECT 'feed_rows' AS table_name, CAST(file_id AS VARCHAR) AS part, email AS e FROM feed_rows
+      UNION ALL SELECT 'purchases', CAST(CAST(purchased_at AS DATE) AS VARCHAR), customer_email FROM purchases)
+SELECT table_name, part, count(*) AS rows_before, count(s.k) AS rows_erased, count(s.k) > 0 AS rewritten
+FROM r LEFT JOIN s ON s.k = lower(trim(r.e, ' ' || chr(9))) GROUP BY 1, 2
+"""
+
+
 def run_dsar_erase(spark: SparkSession, folder: str) -> DataFrame:
     """Erase requested subjects from every customer table and layer.
 
@@ -305,8 +356,6 @@ def run_dsar_erase(spark: SparkSession, folder: str) -> DataFrame:
     rows before, erased and after, counted in the written tables.
     """
     from terrace.plans.customers import CustomerLoader
-    from terrace.session import ensure_checkpoint_dir, run_folder
-    from terrace.store import TableStore
     store = TableStore(spark, run_folder(spark, "dsar_erase"))
     cases = _read(spark, folder, "gov_cases")
     ensure_checkpoint_dir(spark)
@@ -351,8 +400,6 @@ FROM purchases
 def run_retention_apply_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Split the audit record at the one-year cutoff; publish kept days as a new version."""
     from terrace.plans.audit import events
-    from terrace.session import run_folder
-    from terrace.store import TableStore
     audit = events(_read(spark, folder, "audit_log"))
     split = retention_split(audit, "event_ts", ACCESS_LOG_RETENTION_DAYS, AUDIT_RETENTION_DATE)
     store = TableStore(spark, run_folder(spark, "retention_apply_audit"))
@@ -374,8 +421,6 @@ FROM (SELECT DISTINCT * FROM audit_log) GROUP BY 1
 
 def run_retention_apply_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Drop raw purchases past the catalog's retention; publish the rest as a version."""
-    from terrace.session import run_folder
-    from terrace.store import TableStore
     days = catalog_retention(_read(spark, folder, "catalog_entries"), "bronze.purchases_raw")
     purchases = _read(spark, folder, "purchases")
     split = retention_split(purchases, "purchased_at", days, PURCHASE_RETENTION_DATE)

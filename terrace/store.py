@@ -25,7 +25,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -221,6 +221,40 @@ class TableStore:
         """Logical names of every part ever committed to ``table``."""
         return {json.loads(r["info"]).get("part", r["version"]) for r in self.commits(table, ["part"])}
 
+    def parts(self, table: str) -> dict[str, str]:
+        """Logical name and folder name of each part readers see."""
+        seen = set(self.committed_parts(table))
+        return {json.loads(r["info"]).get("part", r["version"]): r["version"]
+                for r in self.commits(table, ["part"]) if r["version"] in seen}
+
+    def write_parts(self, df: DataFrame, table: str, part: Column, order: str, replaced: Sequence[str] = ()) -> None:
+        """Write the rows of each value of ``part`` as a part of that name, in place of the old one if there is one.
+
+        ``replaced`` names old parts that go even if no new row has their name. One commit
+        switches readers; all other parts keep their files. ``order`` is a column that spreads
+        the rows of a large part over tasks.
+        """
+        name = F.coalesce(part.cast("string"), F.lit("none"))
+        names = [r[0] for r in df.select(name.alias("part")).distinct().collect()]
+        old, run = self.parts(table), uuid.uuid4().hex[:8]
+        if names:
+            self.stage_partitions(df.withColumn("part", F.concat(name, F.lit(f"-{run}"))), table, "part",
+                                  [f"{n}-{run}" for n in names], order)
+        gone = [old[n] for n in dict.fromkeys([*names, *replaced]) if n in old]
+        if names or gone:
+            self.commit_many([*[(table, "part", f"{n}-{run}", {"part": n}) for n in names],
+                              *[(table, "drop_part", folder, {}) for folder in gone]])
+
+    def delete_retired_parts(self, table: str) -> None:
+        """Delete the folders of parts that readers no longer see, as far as this object wrote them."""
+        seen = {self.part_path(table, p) for p in self.committed_parts(table)}
+        retired = {self.part_path(table, r["version"]) for r in self.commits(table, ["drop_part"])} - seen
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for path in sorted(retired & self._written.get(table, set())):
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+            self._written[table].remove(path)
+
     def replace_parts(self, df: DataFrame, table: str, part: str, info: dict | None = None) -> int:
         """Replace all committed parts of ``table`` by ``df`` (one new part) at once.
 

@@ -1,4 +1,5 @@
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from terrace.functions.emails import normalize_email
 from terrace.plans import privacy as P
 from terrace.sources.tables import read_table
+from terrace.store import TableStore
 
 
 def test_export_records_are_the_source_rows(spark, medium):
@@ -62,7 +64,6 @@ def test_erasure_reaches_every_layer_and_later_loads(spark, scratch, small):
     import datetime as dt
 
     from terrace.plans.customers import CustomerLoader
-    from terrace.store import TableStore
     feed = read_table(spark, small, "feed_rows")
     files = read_table(spark, small, "landed_files")
     store = TableStore(spark, scratch)
@@ -89,3 +90,29 @@ def test_erasure_reaches_every_layer_and_later_loads(spark, scratch, small):
     assert out.where(F.col("customer_email") == victim.customer_email).count() == 0
     new = out.where(F.col("customer_email") == "new.person@x.example").collect()
     assert [r.customer_key for r in new] == [top + 1]
+
+
+def _files(folder):
+    return {os.path.join(at, f): os.stat(os.path.join(at, f)).st_mtime_ns
+            for at, _, files in os.walk(folder) for f in files if f.endswith(".parquet")}
+
+
+def test_erasure_leaves_the_files_of_other_parts_alone(spark, scratch):
+    rows = [(i, i % 5, f"p{i % 7}@x.io" if i % 4 else None) for i in range(60)] + [(90, 7, "only@x.io"), (91, 8, " ANN@x.io"), (92, 8, "bo@x.io")]
+    feed = spark.createDataFrame(rows, "row_id long, file_id long, email string")
+    store = TableStore(spark, scratch)
+    store.write_parts(feed, "feed_rows", F.col("file_id"), "row_id")
+    before, folders = _files(f"{scratch}/feed_rows"), store.parts("feed_rows")
+    # Made up: one subject is all that file 7 has, one is unknown, one has no address.
+    subjects = spark.createDataFrame([(1, "only@x.io"), (2, "ann@x.io"), (3, "ann@x.io"), (4, "none@x.io"), (5, None)], "case_id long, subject_key string")
+    report = {r.part: (r.rows_before, r.rows_erased, r.rewritten) for r in P.erase_by_part(store, "feed_rows", subjects).collect()}
+    assert report == {**{str(i): (12, 0, False) for i in range(5)}, "7": (1, 1, True), "8": (2, 1, True)}
+    after = _files(f"{scratch}/feed_rows")
+    for name, folder in folders.items():
+        kept = {path: at for path, at in before.items() if f"part={folder}/" in path}
+        assert kept and (kept.items() <= after.items() if name not in "78" else not kept.keys() & after.keys())
+    left = TableStore(spark, scratch).read("feed_rows")
+    assert left.columns == feed.columns
+    assert sorted(map(tuple, left.collect()), key=repr) == sorted((r for r in rows if r[0] not in (90, 91)), key=repr)
+    again = P.erase_by_part(store, "feed_rows", subjects).collect()
+    assert not any(r.rewritten for r in again) and len(again) == 6 and _files(f"{scratch}/feed_rows") == after

@@ -52,6 +52,7 @@ QUERIES = {
     "pseudonymize_emails": (privacy.run_pseudonymize_emails, privacy.PSEUDONYMIZE_EMAILS_SQL),
     "dsar_locate": (privacy.run_dsar_locate, privacy.DSAR_LOCATE_SQL),
     "dsar_erase": (privacy.run_dsar_erase, privacy.DSAR_ERASE_SQL),
+    "subject_erasure_by_part": (privacy.run_subject_erasure_by_part, privacy.SUBJECT_ERASURE_BY_PART_SQL),
     "retention_apply_audit": (privacy.run_retention_apply_audit, privacy.RETENTION_APPLY_AUDIT_SQL),
     "retention_apply_purchases": (privacy.run_retention_apply_purchases, privacy.RETENTION_APPLY_PURCHASES_SQL),
     "dq_uniqueness": (quality.run_dq_uniqueness, quality.DQ_UNIQUENESS_SQL),
