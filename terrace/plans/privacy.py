@@ -312,12 +312,11 @@ def erase_by_part(store: TableStore, table: str, subjects: DataFrame) -> DataFra
     report = (held.groupBy("folder").agg(F.sum("n").alias("rows_before"), F.sum(F.when(F.col("asked"), F.col("n")).otherwise(0)).alias("rows_erased"))
               .checkpoint())  # the files it was counted from will go
     names = {folder: name for name, folder in store.parts(table).items()}
-    concerned = [r.folder for r in report.where("rows_erased > 0").select("folder").collect()]
+    concerned = [names[r.folder] for r in report.where("rows_erased > 0").select("folder").collect()]
     if concerned:
-        rows = store.spark.read.parquet(*[store.part_path(table, f) for f in concerned])
-        rows = rows.withColumn("part", F.regexp_replace(folder, PART_SUFFIX, ""))
+        rows = store.read_parts(table, concerned).withColumn("part", F.regexp_replace(folder, PART_SUFFIX, ""))
         kept = erase_subjects(rows, column, subjects)
-        store.write_parts(kept, table, F.col("part"), column, [names[f] for f in concerned])
+        store.write_parts(kept, table, F.col("part"), column, concerned)
         store.delete_retired_parts(table)
     return report.select(F.lit(table).alias("table_name"), F.regexp_replace("folder", PART_SUFFIX, "").alias("part"),
                          "rows_before", "rows_erased", (F.col("rows_erased") > 0).alias("rewritten"))

@@ -196,7 +196,7 @@ def run_purchase_clean_load(spark, folder: str) -> DataFrame:
 
 
 # Readable amount per the clean-load rule, in DuckDB.
-_CLEAN_CTE = r"""
+CLEAN_CTE = r"""
 clean AS (
   SELECT purchase_id, lower(trim(customer_email, ' ' || chr(9))) AS customer_email,
          CAST(trim(amount, ' ') AS DECIMAL(14,2)) AS amount, upper(trim(currency)) AS currency,
@@ -205,7 +205,7 @@ clean AS (
   WHERE regexp_full_match(trim(amount, ' '), '-?[0-9]+([.][0-9]{1,2})?')
     AND upper(trim(currency)) IN ('EUR', 'USD', 'GBP'))"""
 
-PURCHASE_CLEAN_LOAD_SQL = "WITH " + _CLEAN_CTE + "\nSELECT * FROM clean"
+PURCHASE_CLEAN_LOAD_SQL = "WITH " + CLEAN_CTE + "\nSELECT * FROM clean"
 
 
 def run_revenue_by_domain_monthly(spark, folder: str) -> DataFrame:
@@ -213,7 +213,7 @@ def run_revenue_by_domain_monthly(spark, folder: str) -> DataFrame:
     return revenue_by_domain_monthly(clean_purchases(_read(spark, folder, "purchases")))
 
 
-REVENUE_BY_DOMAIN_MONTHLY_SQL = "WITH " + _CLEAN_CTE + r""",
+REVENUE_BY_DOMAIN_MONTHLY_SQL = "WITH " + CLEAN_CTE + r""",
 b AS (SELECT CAST(date_trunc('month', purchased_at) AS DATE) AS month_start, currency, amount,
              CASE WHEN strpos(customer_email, '@') > 0 THEN regexp_extract(customer_email, '@([^@]*)$', 1) END AS domain
       FROM clean)
@@ -229,7 +229,7 @@ def run_purchase_late_restatements(spark, folder: str) -> DataFrame:
     return late_restatements(clean_purchases(_read(spark, folder, "purchases")))
 
 
-PURCHASE_LATE_RESTATEMENTS_SQL = "WITH " + _CLEAN_CTE + r"""
+PURCHASE_LATE_RESTATEMENTS_SQL = "WITH " + CLEAN_CTE + r"""
 SELECT CAST(purchased_at AS DATE) AS purchase_date, currency, count(*) AS late_rows,
        CAST(sum(amount) AS DECIMAL(24,2)) AS late_amount
 FROM clean WHERE received_at >= CAST(CAST(purchased_at AS DATE) + 2 AS TIMESTAMP)
@@ -242,7 +242,7 @@ def run_purchase_cohort_retention(spark, folder: str) -> DataFrame:
     return cohort_retention(clean_purchases(_read(spark, folder, "purchases")))
 
 
-PURCHASE_COHORT_RETENTION_SQL = "WITH " + _CLEAN_CTE + r""",
+PURCHASE_COHORT_RETENTION_SQL = "WITH " + CLEAN_CTE + r""",
 b AS (SELECT customer_email, CAST(date_trunc('month', purchased_at) AS DATE) AS m,
              CAST(date_trunc('month', min(purchased_at) OVER (PARTITION BY customer_email)) AS DATE) AS cohort_month
       FROM clean WHERE amount >= 0 AND customer_email IS NOT NULL),
@@ -259,7 +259,7 @@ def run_k_anonymize_purchases(spark, folder: str) -> DataFrame:
     return k_anonymous_release(clean_purchases(_read(spark, folder, "purchases")), k=5)
 
 
-K_ANONYMIZE_PURCHASES_SQL = "WITH " + _CLEAN_CTE + r""",
+K_ANONYMIZE_PURCHASES_SQL = "WITH " + CLEAN_CTE + r""",
 r AS (SELECT channel, currency, CAST(date_trunc('month', purchased_at) AS DATE) AS purchase_month,
              CASE WHEN amount >= 1000 THEN '1000+' WHEN amount >= 500 THEN '500-1000'
                   WHEN amount >= 250 THEN '250-500' WHEN amount >= 100 THEN '100-250'
@@ -355,7 +355,7 @@ def run_customer_revenue_summary(spark, folder: str) -> DataFrame:
 
 def _known_cte():
     from terrace.plans.customers import DIMENSION_KEYS_CTE
-    return ("WITH " + _CLEAN_CTE + "," + DIMENSION_KEYS_CTE + r""",
+    return ("WITH " + CLEAN_CTE + "," + DIMENSION_KEYS_CTE + r""",
 known AS (SELECT trim(customer_email, ' ' || chr(9)) AS e, min(customer_key) AS customer_key FROM dim GROUP BY 1),
 kp AS (SELECT c.*, k.customer_key FROM clean c JOIN known k ON c.customer_email = k.e)""")
 

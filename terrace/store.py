@@ -227,6 +227,11 @@ class TableStore:
         return {json.loads(r["info"]).get("part", r["version"]): r["version"]
                 for r in self.commits(table, ["part"]) if r["version"] in seen}
 
+    def read_parts(self, table: str, names: Sequence[str]) -> DataFrame:
+        """The rows of the named parts alone; there must be one."""
+        folders = self.parts(table)
+        return self.spark.read.parquet(*[self.part_path(table, folders[n]) for n in names])
+
     def write_parts(self, df: DataFrame, table: str, part: Column, order: str, replaced: Sequence[str] = ()) -> None:
         """Write the rows of each value of ``part`` as a part of that name, in place of the old one if there is one.
 

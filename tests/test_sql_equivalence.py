@@ -6,7 +6,7 @@ import decimal
 import duckdb
 import pytest
 
-from terrace.plans import access, audit, cases, customers, lineage, privacy, purchases, quality
+from terrace.plans import access, audit, cases, customers, lineage, privacy, purchase_totals, purchases, quality
 from terrace.sources.tables import RAW_TABLES
 
 QUERIES = {
@@ -53,6 +53,8 @@ QUERIES = {
     "dsar_locate": (privacy.run_dsar_locate, privacy.DSAR_LOCATE_SQL),
     "dsar_erase": (privacy.run_dsar_erase, privacy.DSAR_ERASE_SQL),
     "subject_erasure_by_part": (privacy.run_subject_erasure_by_part, privacy.SUBJECT_ERASURE_BY_PART_SQL),
+    "purchase_totals_by_period": (purchase_totals.run_purchase_totals_by_period,
+                                  purchase_totals.PURCHASE_TOTALS_BY_PERIOD_SQL),
     "retention_apply_audit": (privacy.run_retention_apply_audit, privacy.RETENTION_APPLY_AUDIT_SQL),
     "retention_apply_purchases": (privacy.run_retention_apply_purchases, privacy.RETENTION_APPLY_PURCHASES_SQL),
     "dq_uniqueness": (quality.run_dq_uniqueness, quality.DQ_UNIQUENESS_SQL),
