@@ -8,12 +8,16 @@ with map-side-combined aggregates; windows run only over already-aggregated rows
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrace.functions.hashing import row_hash
 from terrace.functions.times import elapsed_us, epoch_us
+from terrace.session import ensure_checkpoint_dir, work_root
 
 AUDIT_COLUMNS = ["event_id", "event_ts", "user_id", "role", "dataset", "action", "outcome",
                  "source_ip", "request_id", "detail", "ingested_at"]
@@ -127,9 +131,27 @@ def daily_digest(audit: DataFrame) -> DataFrame:
 
 
 def store_digests(spark: SparkSession, digests: DataFrame, folder: str) -> DataFrame:
-    """Write digests to a folder that is never overwritten (write-once)."""
-    digests.write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder)
+    """Store each day's digest in a folder of its own, once, and return what is stored for these days.
+
+    A day that is stored already keeps its digest. If the new one differs, the day's records
+    have changed since, and nothing is written.
+    """
+    schema = "event_date date, row_count long, digest string"
+    ensure_checkpoint_dir(spark)
+    digests = digests.checkpoint()  # compared, then written: read the record once
+    try:
+        stored = spark.read.schema(schema).parquet(folder)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = spark.createDataFrame([], schema)
+    changed = digest_differences(stored.join(digests, "event_date", "left_semi"), digests.join(stored, "event_date", "left_semi"))
+    days = [str(r.event_date) for r in changed.orderBy("event_date").limit(5).collect()]
+    if days:
+        raise ValueError(f"another digest is stored for {', '.join(days)}")
+    (digests.join(stored, "event_date", "left_anti").repartition("event_date")
+     .write.mode("append").partitionBy("event_date").parquet(folder))
+    return spark.read.schema(schema).parquet(folder).join(digests.select("event_date"), "event_date", "left_semi")
 
 
 def digest_differences(original: DataFrame, copy: DataFrame) -> DataFrame:
@@ -299,9 +321,9 @@ FROM stats WHERE days >= 2 AND month_stddev > 0 AND (events - month_mean) / mont
 
 
 def run_audit_daily_digest(spark: SparkSession, folder: str) -> DataFrame:
-    """Digest every day of the audit record and store the digests write-once."""
-    from terrace.session import run_folder
-    return store_digests(spark, daily_digest(_audit(spark, folder)), run_folder(spark, "audit_daily_digest"))
+    """Digest every day of the audit record and store the digests write-once, in one place per source folder."""
+    source = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return store_digests(spark, daily_digest(_audit(spark, folder)), f"{work_root(spark)}/terrace/audit_digests/{source}")
 
 
 def run_privileged_activity_report(spark: SparkSession, folder: str) -> DataFrame:
