@@ -220,7 +220,6 @@ class CustomerLoader:
         Only lines of their files are counted; the load log has the figures of the others.
         ``rows_read`` differs from ``lines`` where fallback rows were loaded for an empty batch.
         """
-        self._files: dict = {}
         logged, done = self._logged(), self.finished()
         feed, files = self.feed_rows, self.landed_files
         if done:
@@ -238,17 +237,10 @@ class CustomerLoader:
             mark += rows
         return out
 
-    def _load_files(self, batch_ids) -> None:
-        """File ids and arrivals of the given batches only (a handful per batch)."""
-        wanted = [int(b) for b in batch_ids if int(b) not in self._files]
-        if not wanted:
-            return
-        for b in wanted:
-            self._files[b] = []
-        rows = (self.landed_files.where(F.col("batch_id").isin(*wanted))
-                .select("file_id", "batch_id", "landed_at").collect())
-        for f in rows:
-            self._files[int(f["batch_id"])].append((f["file_id"], f["landed_at"]))
+    def _lines_of(self, batches: DataFrame) -> DataFrame:
+        """Feed lines of batches (batch_id and more columns) with their files' arrival."""
+        files = self.landed_files.select("file_id", "batch_id", "landed_at").join(batches, "batch_id")
+        return self.feed_rows.join(files, "file_id")
 
     def _logged(self) -> dict[int, dict]:
         """The last load-log entry of each batch."""
@@ -284,14 +276,8 @@ class CustomerLoader:
         return self.store.read(self.RAW, RAW_SCHEMA)
 
     def batch_lines(self, batch) -> DataFrame:
-        """The batch's feed lines; its file ids (a handful) are pushed into the feed scan."""
-        if not hasattr(self, "_files"):
-            self.plan()
-        self._load_files([batch["batch_id"]])
-        files = self._files.get(int(batch["batch_id"]), [])
-        ids = [f for f, _ in files]
-        arrivals = self.spark.createDataFrame(files, "file_id long, landed_at timestamp_ntz")
-        return self.feed_rows.where(F.col("file_id").isin(*ids)).join(F.broadcast(arrivals), "file_id")
+        """The batch's feed lines."""
+        return self._lines_of(self.spark.createDataFrame([(int(batch["batch_id"]),)], "batch_id long")).drop("batch_id")
 
     def load_raw(self, batch, fallback: DataFrame | None = None):
         """Publish the batch's raw snapshot; ``fallback`` rows stand in for a batch without lines."""
@@ -389,17 +375,12 @@ class CustomerLoader:
         another. A stop before a commit leaves only unlisted folders, which the rerun
         replaces. ``stop_after`` and ``stage_only`` stop a run on purpose (drills).
         """
-        self._load_files([b["batch_id"] for b in todo])
         run_id = uuid.uuid4().hex[:8]
         versions = {int(b["batch_id"]): f"b{b['batch_id']}-{run_id}" for b in todo}
         meta = self.spark.createDataFrame(
             [(int(b["batch_id"]), b["batch_ts"], versions[int(b["batch_id"])]) for b in todo],
             "batch_id long, batch_ts timestamp_ntz, v string")
-        files = [(f, int(b["batch_id"]), t) for b in todo for f, t in self._files.get(int(b["batch_id"]), [])]
-        arrivals = self.spark.createDataFrame(files, "file_id long, batch_id long, landed_at timestamp_ntz")
-        # One row per pending batch and per landed file: small, broadcast to the scan.
-        lines = (self.feed_rows.where(F.col("file_id").isin(*[f for f, _, _ in files]))
-                 .join(F.broadcast(arrivals), "file_id").join(F.broadcast(meta), "batch_id"))
+        lines = self._lines_of(meta)
         numbered = self._drop_erased(gapless_keys(
             lines, BATCH_ORDER + LINE_ORDER, "id", start=int(todo[0]["high_water_before"]),
             buckets=[F.col("batch_ts"), F.col("batch_id")] + _line_buckets()), F.col("batch_ts"))

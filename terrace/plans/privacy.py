@@ -73,6 +73,9 @@ def dsar_export(cases: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         col = SUBJECT_TABLES[name]
+        # Other people's rows go first: few are left to tell apart and to write as JSON.
+        asked = requests.select(F.col("subject_key").alias("__asked"))
+        df = df.join(asked, normalize_email(col) == F.col("__asked"), "left_semi")
         if name in COPY_KEYS:
             df = one_per_key(df, COPY_KEYS[name])
         record = F.to_json(F.struct(*[F.col(c) for c in df.columns]), ROW_JSON_OPTIONS)
@@ -87,8 +90,8 @@ def dsar_export(cases: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def write_exports(spark: SparkSession, exports: DataFrame, folder: str) -> DataFrame:
     """One export folder per case (``case_id=<id>``), JSON lines of table and record."""
-    # A case's records are few (one subject's rows): one task per case folder.
-    exports.repartition("case_id").write.mode("errorifexists").partitionBy("case_id").json(folder)
+    # Ranges of (case, record): a case has few files, and a busy address is written by several tasks.
+    exports.repartitionByRange("case_id", "record").write.mode("errorifexists").partitionBy("case_id").json(folder)
     return spark.read.schema("table_name string, record string, case_id bigint").json(folder).select(
         "case_id", "table_name", "record")
 

@@ -116,11 +116,10 @@ def uniqueness(tables: Mapping[str, DataFrame], keys: Sequence[tuple[str, list[s
 
 def orphans(child: DataFrame, child_col, parent: DataFrame, parent_col, name: str) -> DataFrame:
     """One result row: child rows whose non-NULL reference has no parent."""
-    c = child.select(child_col.alias("ref")).where(F.col("ref").isNotNull())
+    # Rows are counted per reference before the join, so a hot value meets its parent once.
+    c = child.select(child_col.alias("ref")).where(F.col("ref").isNotNull()).groupBy("ref").agg(F.count(F.lit(1)).alias("n"))
     p = parent.select(parent_col.alias("ref")).where(F.col("ref").isNotNull()).distinct()
-    missing = c.join(p, "ref", "left_anti")
-    # Orphans are first counted per reference value, so hot values shrink early.
-    per_ref = missing.groupBy("ref").agg(F.count(F.lit(1)).alias("n"))
+    per_ref = c.join(p, "ref", "left_anti")
     return per_ref.agg(F.lit(name).alias("check_name"),
                        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
                        F.count(F.lit(1)).alias("orphan_keys"))
@@ -173,7 +172,8 @@ def batch_gate(feed_rows: DataFrame, landed_files: DataFrame) -> DataFrame:
     """Per batch: NULL rates, surplus e-mails, pass rate and a passed/failed status.
 
     Duplicate e-mails are reported but do not fail a batch, because the raw load
-    removes them. Surplus e-mails are counted per (batch, e-mail) first.
+    removes them. Surplus e-mails are counted per (batch, e-mail) first. A batch without
+    lines has no rates and fails: there is nothing to publish.
     """
     rows = feed_rows.join(landed_files.select("file_id", "batch_id"), "file_id")
     per_email = (rows.where(F.col("email").isNotNull()).groupBy("batch_id", "email")
@@ -184,8 +184,9 @@ def batch_gate(feed_rows: DataFrame, landed_files: DataFrame) -> DataFrame:
         F.count_if(F.col("name").isNull()).alias("name_nulls"),
         F.count_if(F.col("email").isNull()).alias("email_nulls"),
         F.count_if(F.col("name").isNotNull() & F.col("email").isNotNull()).alias("passed"))
-    out = stats.join(per_email, "batch_id", "left").select(
-        "batch_id", "row_count",
+    batches = landed_files.select("batch_id").distinct()
+    out = batches.join(stats, "batch_id", "left").join(per_email, "batch_id", "left").select(
+        "batch_id", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
         (F.col("name_nulls") / F.col("row_count")).cast("double").alias("name_null_rate"),
         (F.col("email_nulls") / F.col("row_count")).cast("double").alias("email_null_rate"),
         F.coalesce("surplus_emails", F.lit(0)).cast("bigint").alias("surplus_emails"),
@@ -451,12 +452,12 @@ def run_dq_gate(spark, folder: str) -> DataFrame:
 
 
 DQ_GATE_SQL = """
-WITH r AS (SELECT f.*, l.batch_id FROM feed_rows f JOIN landed_files l ON f.file_id = l.file_id),
-s AS (SELECT batch_id, count(*) AS row_count,
-             CAST(count(*) FILTER (WHERE name IS NULL) AS DOUBLE) / count(*) AS name_null_rate,
-             CAST(count(*) FILTER (WHERE email IS NULL) AS DOUBLE) / count(*) AS email_null_rate,
+WITH r AS (SELECT f.*, l.batch_id FROM landed_files l LEFT JOIN feed_rows f ON f.file_id = l.file_id),
+s AS (SELECT batch_id, count(row_id) AS row_count,
+             CAST(count(row_id) FILTER (WHERE name IS NULL) AS DOUBLE) / nullif(count(row_id), 0) AS name_null_rate,
+             CAST(count(row_id) FILTER (WHERE email IS NULL) AS DOUBLE) / nullif(count(row_id), 0) AS email_null_rate,
              count(email) - count(DISTINCT email) AS surplus_emails,
-             CAST(count(*) FILTER (WHERE name IS NOT NULL AND email IS NOT NULL) AS DOUBLE) / count(*) AS pass_rate
+             CAST(count(*) FILTER (WHERE name IS NOT NULL AND email IS NOT NULL) AS DOUBLE) / nullif(count(row_id), 0) AS pass_rate
       FROM r GROUP BY batch_id)
 SELECT *, CASE WHEN name_null_rate <= 0.05 AND email_null_rate <= 0.05 AND pass_rate >= 0.995
                THEN 'passed' ELSE 'failed' END AS status FROM s

@@ -50,8 +50,10 @@ def governance_scorecard(spark: SparkSession, catalog: DataFrame, audit: DataFra
               .agg(F.count_if(F.col("outcome") == "allow").alias("allowed_events"),
                    F.count_if(F.col("outcome") == "deny").alias("denied_events"),
                    F.count_distinct("user_id").alias("users")))
-    # The report's months: one small aggregate, then a literal array of dates.
-    lo, hi = audit.agg(F.min(month), F.max(month)).first()
+    # The report's months, from the first to the last that any input has: a literal array of dates.
+    spans = [df.agg(F.min(c), F.max(c)).first() for df, c in (
+        (audit, month), (cases, F.trunc("opened_at", "month")), (landed_files, F.trunc("landed_at", "month")))]
+    lo, hi = min((s[0] for s in spans if s[0]), default=None), max((s[1] for s in spans if s[1]), default=None)
     month_list = F.array(*[F.lit(m) for m in _months(lo, hi)])
     grid = catalog.select("dataset", "layer", "critical", F.explode(month_list).alias("month_start"))
     breaches = deadline_breaches(spark, cases, as_of).select("case_id", F.col("status").alias("deadline"))

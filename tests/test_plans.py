@@ -20,14 +20,14 @@ def test_search_filters_reach_the_parquet_scan(spark, small):
     assert "LessThan(event_ts,2026-03-08" in plan
 
 
-def test_batch_load_pushes_file_ids(spark, small, scratch):
+def test_a_batch_load_finds_its_files_by_a_join(spark, small, scratch):
     from terrace.store import TableStore
     loader = customers.CustomerLoader(spark, TableStore(spark, scratch), read_table(spark, small, "feed_rows"),
                                       read_table(spark, small, "landed_files"))
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     batch = loader.plan()[0]
     plan = _plan(loader.batch_lines(batch))
-    assert "In(file_id" in plan or "EqualTo(file_id" in plan
+    assert "Join" in plan and "In(file_id" not in plan and "EqualTo(file_id" not in plan
 
 
 @pytest.mark.parametrize("build", [

@@ -44,3 +44,10 @@ def test_gate_statuses(spark, medium):
     for r in gate:
         ok = r.name_null_rate <= 0.05 and r.email_null_rate <= 0.05 and r.pass_rate >= 0.995
         assert r.status == ("passed" if ok else "failed")
+
+
+def test_a_batch_without_lines_is_held_back(spark):
+    files = spark.createDataFrame([(1, 1), (2, 1), (3, 2)], "file_id long, batch_id long")
+    feed = spark.createDataFrame([(1, 1, "Ann", "a@x.io")], "row_id long, file_id long, name string, email string")
+    rows = {r.batch_id: (r.row_count, r.pass_rate, r.status) for r in Q.batch_gate(feed, files).collect()}
+    assert rows == {1: (1, 1.0, "passed"), 2: (0, None, "failed")}

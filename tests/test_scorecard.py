@@ -8,7 +8,8 @@ def test_scorecard_covers_every_dataset_and_month(spark, medium):
     t = {n: read_table(spark, medium, n) for n in ("catalog_entries", "audit_log", "access_grants", "gov_cases",
                                                    "feed_rows", "landed_files", "purchases")}
     card = scorecard.run_governance_scorecard(spark, medium).collect()
-    months = {r.m for r in t["audit_log"].select(F.trunc("event_ts", "month").alias("m")).distinct().collect()}
+    months = {r.m for name, c in (("audit_log", "event_ts"), ("gov_cases", "opened_at"), ("landed_files", "landed_at"))
+              for r in t[name].select(F.trunc(c, "month").alias("m")).distinct().collect()}
     datasets = {r.dataset for r in t["catalog_entries"].select("dataset").collect()}
     assert {(r.month_start, r.dataset) for r in card} == {(m, d) for m in months for d in datasets}
     assert len(card) == len(months) * len(datasets)
