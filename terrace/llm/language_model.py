@@ -63,9 +63,9 @@ class Frequent:
     @classmethod
     def of(cls, counts: DataFrame) -> Frequent:
         """At most FREQUENT rows, 4 MB, whatever the vocabulary: all words above some count."""
-        times = counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().toPandas().sort_values("n", ascending=False)
+        times = counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().toArrow().to_pandas().sort_values("n", ascending=False)
         fitting = times["n"][times["count"].cumsum() <= FREQUENT]
-        top = counts.where(F.col("n") >= int(fitting.min() if len(fitting) else 1 << 62)).select("word", "n").toPandas()
+        top = counts.where(F.col("n") >= int(fitting.min() if len(fitting) else 1 << 62)).select("word", "n").toArrow().to_pandas()
         top = top.sort_values(["n", "word"], ascending=[False, True])
         words = top["word"].to_numpy(np.int64).view(np.uint64)
         units = np.where(np.arange(len(top)) < OWN_UNIT, np.arange(len(top)) + 1, -1)
@@ -122,7 +122,7 @@ def _neighbours(coded: DataFrame, classes: np.ndarray) -> np.ndarray:
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(total[cells])], ["cell", "n"])
 
-    found = (coded.select("units").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))).toPandas()
+    found = (coded.select("units").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))).toArrow().to_pandas()
     table = np.zeros(UNITS * 2 * CLASSES)
     table[found["cell"].to_numpy(np.int64)] = found["n"].to_numpy(float)
     return table.reshape(UNITS, 2 * CLASSES)
@@ -183,7 +183,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(unit), pa.array(total[0][unit]), pa.array(total[1][unit])], ["unit", "n", "kinds"])
 
     units = counts.mapInArrow(sizes, "unit long, n long, kinds long").groupBy("unit").agg(
-        F.sum("n").alias("n"), F.sum("kinds").alias("kinds")).toPandas()
+        F.sum("n").alias("n"), F.sum("kinds").alias("kinds")).toArrow().to_pandas()
     tokens, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
     np.add.at(tokens, classes[units["unit"].to_numpy(int)], units["n"].to_numpy(float))
     np.add.at(kinds, classes[units["unit"].to_numpy(int)], units["kinds"].to_numpy(float))
