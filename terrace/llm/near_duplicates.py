@@ -25,7 +25,7 @@ SHINGLE = 5
 TREES = 40
 FULL_DEPTH = 12
 HASHES = 240
-BLOCK_TEXTS = 1024
+BLOCK_TEXTS = 512
 BLOCK_WORDS = 1 << 19
 
 
