@@ -104,7 +104,10 @@ def draw_slots(targets: DataFrame, total: int, block: int, shard_slots: int, max
     earlier = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
     place = F.col("first") + F.col("slot")
     epoch = F.floor(place / F.col("blocks"))
+    # Rows are few here and their slots many: a fixed number of partitions keeps the slots of a large source apart.
+    spread = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (counts.withColumn("first", F.sum("slots").over(earlier) - F.col("slots")).where("slots > 0")
+            .repartition(spread, "source", "shard")
             .withColumn("slot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1)))
             .where(place < F.col("blocks") * max_repeats)
             .select("source", "shard", "slot", permuted(F.pmod(place, F.col("blocks")), F.col("blocks"), F.xxhash64(

@@ -249,3 +249,10 @@ def test_empty_tables(empty, spark, scratch):
     results = [repeated_text.removal_digests(empty), near_duplicates.near_duplicate_classes(empty), mixing.mix_sources(empty)[1],
                decontamination.leaked_documents(empty, benchmark), toxicity.score_documents(empty, labels), language_model.score_texts(empty)]
     assert [r.count() for r in results] == [0] * 6
+
+
+def test_slots_of_one_large_source_are_spread_over_tasks(spark):
+    targets = spark.createDataFrame([("a", 400_000, 400_000.0), (None, 50, 150.0)], "source string, source_size long, target double")
+    slots = mixing.draw_slots(targets, 400_050, 10, 512, 3, 7).where("source = 'a'")
+    tasks = [r["count"] for r in slots.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(tasks) > 2 and max(tasks) < sum(tasks) / 2 and 39_000 < sum(tasks) <= 40_500
