@@ -106,7 +106,7 @@ def leaked_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of docs that hold no passage of the benchmark, with all their columns."""
     leaks = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaked"), F.col("text_key").alias("_leaked_key")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("_leaked")) & (F.xxhash64(docs["text"]) == F.col("_leaked_key"))
+    same = docs["doc_id"].eqNullSafe(leaks["_leaked"]) & (F.xxhash64(docs["text"]) == leaks["_leaked_key"])
     return docs.join(leaks, same, "left_anti")
 
 

@@ -178,7 +178,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", F.xxhash64("text").alias("_key")).join(classes, "_key")
     first = keyed.groupBy("_class").agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first.*")
     first = first.withColumnRenamed("doc_id", "_first")
-    same = docs["doc_id"].eqNullSafe(F.col("_first")) & (F.xxhash64(docs["text"]) == F.col("_key"))
+    same = docs["doc_id"].eqNullSafe(first["_first"]) & (F.xxhash64(docs["text"]) == first["_key"])
     one = docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])
     wordless = F.coalesce(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(True))
     return one.unionByName(docs.where(wordless))

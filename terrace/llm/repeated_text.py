@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.llm.suffix_sorting import sorted_suffixes
@@ -195,11 +195,11 @@ def without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
-def _with_spans(docs: DataFrame) -> DataFrame:
-    """docs and the column _spans."""
+def _with_spans(docs: DataFrame) -> tuple[DataFrame, Column]:
+    """docs with one more column, and that column: the spans of each text. docs may have any other columns."""
     texts = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("text_key"), "text")
     spans = stored(repeated_spans(texts), "repeated-spans").select(F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
-    return docs.join(spans, F.xxhash64(docs["text"]) == F.col("_key"), "left").drop("_key")
+    return docs.join(spans, F.xxhash64(docs["text"]) == spans["_key"], "left").drop(spans["_key"]), spans["_spans"]
 
 
 def removal_digests(docs: DataFrame) -> DataFrame:
@@ -219,7 +219,7 @@ def removal_digests(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:3]),
                                               pa.array(columns[3], pa.string())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return _with_spans(docs.select("doc_id", "text")).mapInArrow(
+    return _with_spans(docs.select("doc_id", "text"))[0].mapInArrow(
         digest, f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
@@ -230,7 +230,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pd.Series([t if s is None or t is None else without(t.encode(), merged(s)).decode(errors="ignore")
                           for t, s in zip(texts, spans)], dtype=object)
 
-    return _with_spans(docs).withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut("text", "_spans"))).drop("_spans")
+    joined, spans = _with_spans(docs)
+    return joined.withColumn("text", F.when(spans.isNull(), docs["text"]).otherwise(cut(docs["text"], spans))).drop(spans)
 
 
 def run_repeated_text(spark: SparkSession, folder: str) -> DataFrame:

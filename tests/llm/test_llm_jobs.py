@@ -256,3 +256,14 @@ def test_slots_of_one_large_source_are_spread_over_tasks(spark):
     slots = mixing.draw_slots(targets, 400_050, 10, 512, 3, 7).where("source = 'a'")
     tasks = [r["count"] for r in slots.groupBy(F.spark_partition_id()).count().collect()]
     assert len(tasks) > 2 and max(tasks) < sum(tasks) / 2 and 39_000 < sum(tasks) <= 40_500
+
+
+def test_documents_may_have_columns_named_like_those_of_the_jobs(docs):
+    names = ["_key", "_spans", "_first", "_leaked", "_leaked_key", "_class", "text_key", "block", "n"]
+    more = docs.select("*", *[F.lit(name).alias(name) for name in names])
+    benchmark = docs.where("doc_id = 3").select(F.col("doc_id").alias("item_id"), "text")
+    for job in (repeated_text.remove_repeats, near_duplicates.keep_one_of_each, lambda d: decontamination.drop_leaked(d, benchmark)):
+        found = job(more)
+        assert found.columns == more.columns
+        assert sorted(map(repr, found.select(docs.columns).collect())) == sorted(map(repr, job(docs).collect()))
+        assert found.select(names).distinct().collect() == [tuple(names)]
