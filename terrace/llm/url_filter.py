@@ -17,6 +17,8 @@ from terrace.llm.words import stored
 
 LINK = r"""(?i)href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 DAMPING = 0.85
+RANKS = ("trust", "distrust")
+STEPS_STORED = 4
 
 
 @dataclass(frozen=True)
@@ -78,30 +80,38 @@ def host_links(pages: DataFrame) -> DataFrame:
     return linked.unionByName(up).unionByName(down).where("source <> target")
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, steps: int = 9) -> DataFrame:
+def spread_trust(links: DataFrame, seeds: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """(host, trust, distrust): personalised PageRank of both kinds of seeds.
 
     seeds: host, trust and distrust, each adding up to 1. Trust goes along the links and
-    distrust against them. Ranks are written to the shared folder every third step.
+    distrust against them, until no host is newly reached and no rank still moves by more
+    than tolerance of itself. Ranks are written to the shared folder every STEPS_STORED steps.
     """
     def shares(frm: str, to: str, name: str) -> DataFrame:
         total = links.groupBy(F.col(frm).alias("host")).agg(F.sum("weight").alias("total"))
         return (links.groupBy(F.col(frm).alias("host"), F.col(to).alias("to")).agg(F.sum("weight").alias("weight"))
                 .join(total, "host").select("host", "to", (F.col("weight") / F.col("total")).alias(name)))
 
-    forward = shares("source", "target", "trust_share").withColumn("distrust_share", F.lit(0.0))
-    backward = shares("target", "source", "distrust_share").withColumn("trust_share", F.lit(0.0))
-    arcs = stored(forward.unionByName(backward), "url-arcs")
-    start = seeds.select("host", (F.col("trust") * (1 - DAMPING)).alias("trust"),
-                         (F.col("distrust") * (1 - DAMPING)).alias("distrust"))
-    ranks = seeds
-    for step in range(1, steps + 1):
+    def step(ranks: DataFrame) -> DataFrame:
         moved = arcs.join(ranks, "host").select(
             F.col("to").alias("host"), (F.col("trust") * F.col("trust_share") * DAMPING).alias("trust"),
             (F.col("distrust") * F.col("distrust_share") * DAMPING).alias("distrust"))
-        ranks = moved.unionByName(start).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if step % 3 == 0:
-            ranks = stored(ranks, "url-ranks")
+        return moved.unionByName(start).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+
+    forward = shares("source", "target", "trust_share").withColumn("distrust_share", F.lit(0.0))
+    backward = shares("target", "source", "distrust_share").withColumn("trust_share", F.lit(0.0))
+    arcs = stored(forward.unionByName(backward), "url-arcs")
+    start = seeds.select("host", *[(F.col(c) * (1 - DAMPING)).alias(c) for c in RANKS])
+    # Ranks grow from the seeds' own share, so what is still to come is below DAMPING / (1 - DAMPING) of a step.
+    rest = tolerance * (1 - DAMPING) / DAMPING
+    ranks, moving = start, True
+    while moving:
+        before = ranks.select("host", *[F.col(c).alias(f"{c}_before") for c in RANKS])
+        for _ in range(STEPS_STORED):
+            ranks = step(ranks)
+        ranks = stored(ranks, "url-ranks")
+        moves = [F.col(c) - F.coalesce(f"{c}_before", F.lit(0.0)) > rest * STEPS_STORED * F.col(c) for c in RANKS]
+        moving = not ranks.join(before, "host", "left").where(moves[0] | moves[1]).isEmpty()
     return ranks
 
 
