@@ -120,8 +120,17 @@ def test_leaks_with_replaced_words_are_found(spark):
              " ".join(items[2].split()[:9]), None, "", "short item"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    assert {r.doc_id: r["items"] for r in decontamination.leaked_documents(docs, benchmark).collect()} == {0: "0", 1: "1"}
-    assert sorted(r.doc_id for r in decontamination.drop_leaked(docs, benchmark).collect()) == [2, 3, 4, 5, 6]
+    assert {r.doc_id: r["items"] for r in decontamination.leaked_documents(docs, benchmark).collect()} == {0: "0", 1: "1", 6: "4"}
+    assert sorted(r.doc_id for r in decontamination.drop_leaked(docs, benchmark).collect()) == [2, 3, 4, 5]
+
+
+def test_short_benchmark_items_match_whole(spark):
+    items = ["Who wrote this very play?", "thank you", "", None, "!"]
+    texts = ["Quiz: who wrote this very play - a poet", "who wrote this very long play", "I thank you for it", "Thank you!", "", None, "?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {r.doc_id: (r["items"], r.matched_words) for r in decontamination.leaked_documents(docs, benchmark).collect()}
+    assert found == {0: ("0", 5), 3: ("1", 2)}
 
 
 def test_top_k_equals_brute_force(spark):
@@ -231,6 +240,28 @@ def test_classes_predict_held_out_texts_better_than_single_words(spark):
     assert held[0] > held[1] + 100 and scores.where("doc_id >= 900").select("n_tokens").distinct().collect() == [(1,)]
 
 
+def test_trust_reaches_hosts_far_from_any_seed(spark):
+    """Ranks against repeated matrix products, on a chain of links longer than one written interval and a ring."""
+    ring = [(f"r{i}", f"r{(i + 1) % 5}") for i in range(5)]
+    edges = [(f"h{i}", f"h{i + 1}") for i in range(14)] + ring + [("h3", "r0")]
+    links = spark.createDataFrame([(a, b, 1.0) for a, b in edges], "source string, target string, weight double")
+    seeds = spark.createDataFrame([("h0", 1.0, 0.0), ("h14", 0.0, 1.0)], "host string, trust double, distrust double")
+    got = {r.host: (r.trust, r.distrust) for r in url_filter.spread_trust(links, seeds).collect()}
+    hosts = sorted({h for e in edges for h in e})
+    want = {}
+    for kind, seed, arcs in ((0, "h0", edges), (1, "h14", [(b, a) for a, b in edges])):
+        out = collections.Counter(a for a, _ in arcs)
+        moves = np.zeros((len(hosts), len(hosts)))
+        for a, b in arcs:
+            moves[hosts.index(b), hosts.index(a)] += 1 / out[a]
+        start = np.array([0.15 * (h == seed) for h in hosts])
+        for host, rank in zip(hosts, np.linalg.solve(np.eye(len(hosts)) - 0.85 * moves, start)):
+            want[host, kind] = rank
+    for host in hosts:
+        for kind in (0, 1):
+            assert got.get(host, (0, 0))[kind] == pytest.approx(want[host, kind], rel=0.02, abs=1e-12)
+
+
 def test_urls_follow_the_longest_rule_and_then_their_links(spark):
     link = '<a href="http://bad.test/x">'
     pages = spark.createDataFrame([(1, "http://A.good.test/x?y", ""), (2, "http://bad.test/x", ""), (3, "http://friend.example/", link),
