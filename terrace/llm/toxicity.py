@@ -113,12 +113,13 @@ def _fit_curve(features: np.ndarray, labels: np.ndarray, ridge: float = 0.01) ->
     return tuple(w)
 
 
-def learn_lexicon(labelled: DataFrame, max_texts: int = 30_000, max_terms: int = 10_000) -> Lexicon:
+def learn_lexicon(labelled: DataFrame, max_texts: int = 30_000) -> Lexicon:
     """Learn from rows of (doc_id, text, toxic), a pseudorandom max_texts of them at most.
 
     Terms need clear evidence (log-likelihood ratio), a hundredth of the toxic texts, and
     eight times the rate of clean ones. A longer beginning is left out where a shorter one tells
-    as much. Without rows of both labels the lexicon is empty and nothing is toxic.
+    as much. As each needs a share of the texts, their number is bounded by the words of
+    max_texts texts. Without rows of both labels the lexicon is empty and nothing is toxic.
     """
     labelled = labelled.where("toxic IN (0, 1)")
     n = labelled.count()
@@ -134,8 +135,7 @@ def learn_lexicon(labelled: DataFrame, max_texts: int = 30_000, max_terms: int =
     weight = F.log((F.col("toxic") + 0.5) / n_toxic / ((F.col("clean") + 0.5) / (n_all - n_toxic)))
     terms = (_document_counts(labelled, _stems).where(F.col("toxic") >= max(2, n_toxic / 100))
              .withColumn("evidence", evidence).withColumn("weight", weight)
-             .where(f"evidence > 20 AND weight > {math.log(8)}")
-             .orderBy(F.desc("evidence"), "term").limit(max_terms).collect())
+             .where(f"evidence > 20 AND weight > {math.log(8)}").collect())
     weights: dict[str, float] = {}
     for row in sorted(terms, key=lambda r: (len(r.term), r.term)):
         if not any(weights.get(row.term[:n], -math.inf) > row.weight - 1.5 for n in range(4, len(row.term))):
@@ -153,9 +153,8 @@ def learn_lexicon(labelled: DataFrame, max_texts: int = 30_000, max_terms: int =
             pairs.add(folded[start:folded.find(" ", end + 1) + 1])
         return pairs - {""}
 
-    excused = _document_counts(labelled, phrases).where("clean >= 5 AND clean > 20 * toxic") \
-        .orderBy(F.desc("clean"), "term").limit(max_terms).collect() if weights else []
-    lexicon.exceptions = [row.term for row in excused]
+    excused = _document_counts(labelled, phrases).where("clean >= 5 AND clean > 20 * toxic").collect() if weights else []
+    lexicon.exceptions = sorted(row.term for row in excused)
     names = "hit double, share double, toxic double"
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
