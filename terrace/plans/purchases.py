@@ -110,6 +110,19 @@ def cohort_retention(clean: DataFrame) -> DataFrame:
                     (F.col("customers") / F.col("cohort_size")).cast("double").alias("retention")))
 
 
+def purchase_facts(clean: DataFrame, names: DataFrame) -> DataFrame:
+    """Each clean purchase with the version of the customer's name that was valid at the time.
+
+    names: customer_email, version_no, customer_name, valid_from and valid_to (NULL: still valid).
+    Versions of a customer don't overlap, so each purchase appears once; guests, purchases before
+    the first version and those without an e-mail have no name. Later versions change no earlier row.
+    """
+    valid = ((F.col("p.customer_email") == F.col("v.customer_email")) & (F.col("v.valid_from") <= F.col("p.purchased_at"))
+             & (F.col("v.valid_to").isNull() | (F.col("v.valid_to") > F.col("p.purchased_at"))))
+    return (clean.alias("p").join(names.alias("v"), valid, "left")
+            .select("purchase_id", "p.customer_email", "version_no", "customer_name", "amount", "currency", "channel", "purchased_at"))
+
+
 def late_restatements(clean: DataFrame) -> DataFrame:
     """Purchases arriving after their day's totals were first published (day + 2, 00:00)."""
     day = F.to_date("purchased_at")
@@ -348,6 +361,13 @@ def refresh_late_days(store, table: str, clean: DataFrame, dimension: DataFrame,
                          required=["purchase_date", "channel", "currency", "revenue"], keys=GOLD_KEYS)
 
 
+def run_purchase_facts(spark, folder: str) -> DataFrame:
+    """The sales fact table: purchases with the customer's name as it stood when they bought."""
+    from terrace.plans.customers import customer_name_history
+    names = customer_name_history(_read(spark, folder, "feed_rows"), _read(spark, folder, "landed_files"))
+    return purchase_facts(clean_purchases(_read(spark, folder, "purchases")), names)
+
+
 def run_customer_revenue_summary(spark, folder: str) -> DataFrame:
     """Purchases, revenue, first and last purchase per known customer and currency."""
     return customer_revenue_summary(clean_purchases(_read(spark, folder, "purchases")), _dimension(spark, folder))
