@@ -141,6 +141,19 @@ def single_strings(pieces: DataFrame) -> DataFrame:
             .select("piece_id", "copies", "shift", F.unhex(F.md5(string)).alias("string_id"), string.alias("string")))
 
 
+def different_pieces(pieces: DataFrame, n_shards: int) -> DataFrame:
+    """(shard, piece_id, piece, copies, starts): each different piece once, dealt out by its gram.
+
+    Bytes move once: the rows of a shard arrive together and stay to be sorted. Rows without
+    bytes are counted before they join them.
+    """
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(n_shards)))
+    given = dealt.where("piece IS NOT NULL").select("shard", "piece_id", "piece", "starts", F.lit(1).cast("long").alias("copies"))
+    more = dealt.where("piece IS NULL").groupBy("shard", "piece_id").agg(F.first("starts").alias("starts"), F.count("*").alias("copies"))
+    return (given.unionByName(more, allowMissingColumns=True).repartition("shard").groupBy("shard", "piece_id")
+            .agg(F.first("piece", ignorenulls=True).alias("piece"), F.sum("copies").alias("copies"), F.first("starts").alias("starts")))
+
+
 def sorted_pieces(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What goes into the suffix arrays, and where it stands, for stored rows of cut_pieces.
 
@@ -149,24 +162,27 @@ def sorted_pieces(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     are too much for one array. They are cut into single strings, each of which is a piece of
     its own, dealt out by its whole content.
     """
-    different = pieces.groupBy("piece_id").agg(F.first("piece", ignorenulls=True).alias("piece"), F.count("*").alias("copies"),
-                                               F.first("starts").alias("starts"), F.first("gram").alias("gram"))
+    def shards(size: int) -> int:
+        return max(1, -(-size // SHARD_BYTES))
+
+    columns = ["piece_id", "piece", "copies", "shard"]
     places = pieces.select("piece_id", "text_key", "first", "gram").distinct()
     sizes = pieces.where("piece IS NOT NULL").groupBy("gram").agg(F.sum(F.octet_length("piece")).alias("bytes"))
     large = F.col("bytes") > GROUP_BYTES
-    total, n_large = sizes.agg(F.coalesce(F.sum(F.when(~large, F.col("bytes"))), F.lit(0)), F.count_if(large)).first()
-    if n_large:
-        shared = sizes.where(large).select("gram")
-        strings = single_strings(different.join(shared, "gram", "left_semi"))
-        single = stored(strings.groupBy("string").agg(F.sum("copies").alias("copies"), F.first("string_id").alias("piece_id"))
-                        .select("piece_id", F.col("string").alias("piece"), "copies", F.xxhash64("string").alias("gram")), "text-strings")
-        total += single.count() * LENGTH
-        different = different.join(shared, "gram", "left_anti").select(single.columns).unionByName(single)
-        cut = (places.join(shared, "gram", "left_semi").join(strings.select("piece_id", "shift", "string_id"), "piece_id")
-               .select(F.col("string_id").alias("piece_id"), "text_key", (F.col("first") + F.col("shift")).alias("first")))
-        places = places.join(shared, "gram", "left_anti").select(cut.columns).unionByName(cut)
-    shard = F.pmod(F.xxhash64("gram"), F.lit(max(1, -(-total // SHARD_BYTES))))
-    return different.select("piece_id", "piece", "copies", shard.alias("shard")), places.select("piece_id", "text_key", "first")
+    total, large_bytes = sizes.agg(*[F.coalesce(F.sum(F.when(kind, F.col("bytes"))), F.lit(0)) for kind in (~large, large)]).first()
+    if not large_bytes:
+        return different_pieces(pieces, shards(total)).select(columns), places.drop("gram")
+    shared = sizes.where(large).select("gram")
+    strings = single_strings(stored(different_pieces(pieces.join(shared, "gram", "left_semi").withColumn("gram", F.xxhash64("piece_id")),
+                                                     shards(large_bytes)), "text-shared-pieces"))
+    single = stored(strings.groupBy("string").agg(F.sum("copies").alias("copies"), F.first("string_id").alias("piece_id"))
+                    .select("piece_id", F.col("string").alias("piece"), "copies"), "text-strings")
+    total += single.count() * LENGTH
+    different = (different_pieces(pieces.join(shared, "gram", "left_anti"), shards(total)).select(columns)
+                 .unionByName(single.withColumn("shard", F.pmod(F.xxhash64("piece"), F.lit(shards(total))))))
+    cut = (places.join(shared, "gram", "left_semi").join(strings.select("piece_id", "shift", "string_id"), "piece_id")
+           .select(F.col("string_id").alias("piece_id"), "text_key", (F.col("first") + F.col("shift")).alias("first")))
+    return different, places.join(shared, "gram", "left_anti").select(cut.columns).unionByName(cut)
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
