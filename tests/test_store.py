@@ -58,3 +58,22 @@ def test_erasure_empties_every_folder_that_readers_do_not_see(spark, scratch):
     other.publish(spark.range(2), "t", "4")
     assert store.version_path("t", "3") in other.erase_old("t")
     assert spark.read.parquet(store.version_path("t", "3")).count() == 1
+
+
+def jobs_of(spark, name, run):
+    """How many Spark jobs run() starts."""
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        run()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+
+def test_commits_start_no_job_and_are_seen_by_the_next_process(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.commit("t", "load", "0")
+    assert jobs_of(spark, "commits", lambda: [store.commit("t", "load", str(i), {"n": i}) for i in range(1, 9)]) == 0
+    seen = TableStore(spark, scratch).commits("t")
+    assert [r["version"] for r in seen] == [str(i) for i in range(9)] and seen == store.commits("t")
+    assert len({r["seq"] for r in seen}) == 9
