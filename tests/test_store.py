@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from terrace.store import TableStore
 
@@ -77,3 +78,11 @@ def test_commits_start_no_job_and_are_seen_by_the_next_process(spark, scratch):
     seen = TableStore(spark, scratch).commits("t")
     assert [r["version"] for r in seen] == [str(i) for i in range(9)] and seen == store.commits("t")
     assert len({r["seq"] for r in seen}) == 9
+
+
+def test_emptying_many_old_folders_takes_no_job_each(spark, scratch):
+    store = TableStore(spark, scratch)
+    for v in range(7):
+        store.publish(spark.range(v + 1).withColumn("day", F.col("id") % 2), "t", str(v), folders_by=["day"])
+    assert jobs_of(spark, "erase", lambda: store.erase_old("t")) < 6
+    assert [spark.read.parquet(store.version_path("t", str(v))).count() for v in range(7)] == [0] * 6 + [7]
