@@ -7,6 +7,7 @@ from brute import replay
 from terrace.plans import customers as C
 from terrace.sources.tables import read_table
 from terrace.store import TableStore
+from test_store import jobs_of
 
 FEED = "row_id long, file_id long, line_no int, name string, email string"
 FILES = "file_id long, batch_id long, landed_at timestamp_ntz"
@@ -196,3 +197,16 @@ def test_name_history_starts_a_version_when_a_name_returns(spark):
     got = sorted(tuple(r) for r in C.customer_name_history(feed, files).collect())
     assert got == [("a@x.example", 1, "ann", at[0], at[1]), ("a@x.example", 2, "anna", at[1], at[3]),
                    ("a@x.example", 3, "ann", at[3], None)]
+
+
+def test_more_batches_take_no_more_jobs(spark, scratch):
+    def load(batches):
+        # Made-up customer lines, two in each batch.
+        feed = spark.createDataFrame([(2 * b + i, b, i + 1, "N", f"p{b}-{i}@x.test") for b in range(batches) for i in range(2)], FEED)
+        files = spark.createDataFrame([(b, b, dt.datetime(2026, 1, 1) + dt.timedelta(hours=b)) for b in range(batches)], FILES)
+        loader = C.CustomerLoader(spark, TableStore(spark, f"{scratch}/{batches}"), feed, files)
+        jobs = jobs_of(spark, f"load{batches}", loader.run)
+        assert loader.dimension().count() == 2 * batches and loader.load_log().count() == batches
+        return jobs
+
+    assert load(22) < load(2) + 10
