@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.emails import normalize_email
@@ -61,27 +61,40 @@ def smallest_sets(columns: Iterable[str], not_keys: Iterable[frozenset[str]]) ->
     return found - {frozenset()} or ({frozenset([c]) for c in columns} if found else set())
 
 
+def row_cells(table: DataFrame) -> Column:
+    """A row in hashes of its values: it tells different rows apart, and in which columns."""
+    return F.array(*[F.xxhash64(F.col(c).isNull(), c) for c in table.columns])
+
+
+def rows_by_values(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The lowest (a) and highest (b) row hash for each set of values in the named columns, all as numbers."""
+    return (table.select(F.xxhash64(*names).alias("key"), F.hash(*names).alias("more"), F.xxhash64(row_cells(table)).alias("row"))
+            .groupBy("key", "more").agg(F.min("row").alias("a"), F.max("row").alias("b")))
+
+
 def candidate_keys(table: DataFrame) -> list[list[str]]:
     """All smallest sets of columns without NULLs by which no two different rows agree.
 
     Sets are tried that may be keys by what is known. Where one isn't, some pairs of rows show
     it, and the columns in which such a pair agrees rule out all sets within them. So few of
     the many sets of columns are ever tried, each with one aggregate; only pairs reach the driver.
+    Rows move as hashes: 96 bits of the values tried and 64 of the row. What the rows of a pair
+    have in common is looked up afterwards.
     """
     filled = table.agg(F.count(F.lit(1)).alias("rows"), *[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(table.columns)]).first()
     columns = [c for i, c in enumerate(table.columns) if filled["rows"] and filled[f"n{i}"] == filled["rows"]]
-    # A row in hashes of its values tells different rows apart, and in which columns.
-    row = F.array(*[F.xxhash64(F.col(c).isNull(), c) for c in table.columns])
+    cells = row_cells(table)
+    row = F.xxhash64(cells)
     keys, not_keys = set(), set()
     while tried := [sorted(s) for s in smallest_sets(columns, not_keys) - keys]:
         failures = None
         for i, names in enumerate(tried):
-            groups = (table.select(F.struct(*names).alias("key"), row.alias("row")).groupBy("key")
-                      .agg(F.min("row").alias("a"), F.max("row").alias("b")))
-            found = groups.where("a <> b").select(F.lit(i).alias("i"), "a", "b").limit(WITNESSES)
+            found = rows_by_values(table, names).where("a <> b").select(F.lit(i).alias("i"), "a", "b").limit(WITNESSES)
             failures = failures.unionByName(found) if failures else found
         pairs = failures.collect()
-        not_keys |= {frozenset(c for c, a, b in zip(table.columns, p.a, p.b) if a == b and c in columns) for p in pairs}
+        asked = sorted({r for p in pairs for r in (p.a, p.b)})
+        values = dict(table.select(row.alias("row"), cells.alias("cells")).where(F.col("row").isin(asked)).distinct().collect()) if asked else {}
+        not_keys |= {frozenset(c for c, a, b in zip(table.columns, values[p.a], values[p.b]) if a == b and c in columns) for p in pairs}
         keys |= {frozenset(names) for i, names in enumerate(tried) if i not in {p.i for p in pairs}}
     return sorted(map(sorted, keys))
 

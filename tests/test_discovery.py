@@ -53,3 +53,10 @@ def test_references_equal_comparing_every_pair_of_columns(spark):
         if child[0] != parent[0] and share >= 0.5:
             want.append((*child, *parent, share, len(set(a) & set(b)) / len(set(b))))
     assert sorted(map(tuple, found)) == sorted(want) and len(want) == 2
+
+
+def test_only_numbers_move_when_a_key_is_tried(spark):
+    table = spark.createDataFrame([("x" * 1000, 1), ("x" * 1000, 2), ("y", 3)], "a string, b int")
+    groups = discovery.rows_by_values(table, ["a"])
+    assert [kind for _, kind in groups.dtypes] == ["bigint", "int", "bigint", "bigint"]
+    assert groups.count() == 2 and groups.where("a <> b").count() == 1
