@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from terrace.operators.intervals import count_between, time_slices
 from terrace.plans.access import REVIEW_DATE
 from terrace.plans.audit import events
 
+SLICE_MOVES = 16
+
 
 def moves(audit: DataFrame) -> DataFrame:
     """(dataset, read_at, downstream, written_at): each write with the last read of each other dataset before it.
@@ -32,6 +35,21 @@ def moves(audit: DataFrame) -> DataFrame:
             .groupBy("dataset", "downstream", "written_at").agg(F.max("read_at").alias("read_at")))
 
 
+def by_slice(steps: DataFrame, slice_of) -> DataFrame:
+    """The moves that bad data can take, by the time slice in which it reached their dataset.
+
+    These are all moves read in that slice and, of those read later, the one written first
+    for each downstream dataset: it is as good as all others.
+    """
+    steps = steps.withColumn("slice", slice_of("read_at"))
+    line = Window.partitionBy("dataset", "downstream").orderBy("slice")
+    later = (steps.groupBy("dataset", "downstream", "slice").agg(F.min(F.struct("written_at", "read_at")).alias("move"))
+             .select("dataset", "downstream", F.min("move").over(line.rowsBetween(0, Window.unboundedFollowing)).alias("move"),
+                     F.sequence(F.lag("slice", 1, -1).over(line), F.col("slice") - 1).alias("slices"))
+             .select("dataset", "downstream", "move.*", F.explode("slices").alias("slice")))
+    return steps.unionByName(later)
+
+
 def reached(incidents: DataFrame, steps: DataFrame, folder: str) -> DataFrame:
     """(case_id, dataset, affected_from, ended_at) for every dataset that each incident reached.
 
@@ -45,11 +63,14 @@ def reached(incidents: DataFrame, steps: DataFrame, folder: str) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     steps = kept(steps, "moves")
+    slice_of, _ = time_slices(steps, "dataset", "read_at", SLICE_MOVES)
+    steps = kept(by_slice(steps, slice_of), "moves_by_slice")
     known = kept(incidents.select("case_id", "dataset", F.col("opened_at").alias("affected_from"), "ended_at", F.lit(True).alias("changed")), "turn0")
     turn = 0
     while not (fresh := known.where("changed")).isEmpty():
         turn += 1
-        found = (fresh.join(steps, "dataset").where("read_at >= affected_from AND written_at <= ended_at")
+        found = (fresh.withColumn("slice", slice_of("affected_from")).join(steps, ["dataset", "slice"])
+                 .where("read_at >= affected_from AND written_at <= ended_at")
                  .groupBy("case_id", F.col("downstream").alias("dataset"))
                  .agg(F.min("written_at").alias("affected_from"), F.first("ended_at").alias("ended_at")))
         before = F.min(F.when(F.col("old"), F.col("affected_from")))
@@ -71,12 +92,19 @@ def incident_spread(cases: DataFrame, audit: DataFrame, as_of: str, folder: str)
     affected = reached(incidents, moves(audit), folder)
     used = events(audit.where((F.col("outcome") == "allow") & F.col("action").isin("select", "export")),
                   ["event_id", "event_ts", "user_id", "dataset", "action"])
-    # One row per user first, so that a busy dataset's events are counted where they are read.
-    readers = (used.join(affected, "dataset").where("event_ts BETWEEN affected_from AND ended_at")
-               .groupBy("case_id", "dataset", "user_id").agg(F.count_if(F.col("action") == "export").alias("exports"))
-               .groupBy("case_id", "dataset").agg(F.count("user_id").alias("readers"), F.sum("exports").alias("exports")))
-    return (affected.join(readers, ["case_id", "dataset"], "left")
-            .select("case_id", "dataset", "affected_from", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("readers", "exports")]))
+    # One row per user and time, with the time before at which that user was there.
+    visits = Window.partitionBy("dataset", "user_id").orderBy("event_ts")
+    none = F.lit(0).cast("bigint")
+    reader = F.struct(F.lag("event_ts").over(visits).alias("before"), F.col("user_id").isNotNull().cast("bigint").alias("readers"), none.alias("exports"))
+    export = F.struct(F.lit(None).cast("timestamp_ntz").alias("before"), none.alias("readers"), F.col("exports"))
+    uses = (used.where("dataset IS NOT NULL AND event_ts IS NOT NULL").groupBy("dataset", "user_id", "event_ts")
+            .agg(F.count_if(F.col("action") == "export").alias("exports"))
+            .select("dataset", "event_ts", F.array(reader, export).alias("uses")).select("dataset", "event_ts", F.inline("uses"))
+            .where("readers > 0 OR exports > 0"))
+    affected = affected.withColumnsRenamed({"affected_from": "since", "ended_at": "until"})
+    counts = count_between(affected, uses, "dataset", "event_ts", "before", ["readers", "exports"])
+    return (affected.join(counts, ["dataset", "since", "until"], "left")
+            .select("case_id", "dataset", F.col("since").alias("affected_from"), *[F.coalesce(c, none).alias(c) for c in ("readers", "exports")]))
 
 
 def run_incident_spread(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import datetime as dt
 import random
 
 from hypothesis import given, settings
@@ -5,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from terrace.operators import check_table, first_per_key, gapless_keys, last_per_key
+from terrace.operators.intervals import count_between
 
 
 @settings(max_examples=8, deadline=None)
@@ -83,3 +85,19 @@ def test_source_fallback(spark):
     assert source_fallback(empty, sample).count() == 1
     with pytest.raises(ValueError):
         source_fallback(empty, None)
+
+
+def test_users_in_many_intervals_are_counted_from_blocks_of_time(spark):
+    rng = random.Random(4)
+    start = dt.datetime(2026, 1, 1)
+    visits = sorted({("ab"[rng.random() < 0.2], rng.randrange(9), rng.randrange(600)) for _ in range(500)})
+    last, rows = {}, []
+    for group, user, minute in visits:
+        rows.append((group, start + dt.timedelta(minutes=minute), last.get((group, user)), 1))
+        last[group, user] = rows[-1][1]
+    asked = [(rng.choice("abc"), *sorted(start + dt.timedelta(minutes=rng.randrange(-50, 650)) for _ in range(2))) for _ in range(200)]
+    want = {(g, a, b): len({u for h, u, m in visits if h == g and a <= start + dt.timedelta(minutes=m) <= b}) for g, a, b in asked}
+    got = count_between(spark.createDataFrame(asked, "dataset string, since timestamp_ntz, until timestamp_ntz"),
+                        spark.createDataFrame(rows, "dataset string, at timestamp_ntz, before timestamp_ntz, users long"),
+                        "dataset", "at", "before", ["users"], slice_rows=2)
+    assert {tuple(r)[:3]: r.users for r in got.collect() if r.users} == {k: n for k, n in want.items() if n}

@@ -3,7 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from terrace.operators.intervals import time_slices
 from terrace.plans import access, access_review, accounting, customers, incidents, purchases
 from terrace.sources.tables import read_table
 from test_sql_equivalence import duck, same_rows
@@ -72,3 +74,14 @@ def test_purchases_keep_the_name_of_their_time(spark, data_folder, scale):
         want.append((p.purchase_id, p.customer_email, *version, p.amount, p.currency, p.channel, p.purchased_at))
     got = [tuple(r) for r in purchases.run_purchase_facts(spark, folder).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr) and any(r[2] for r in got)
+
+
+def test_an_incident_meets_few_of_a_busy_datasets_moves(spark):
+    steps = spark.createDataFrame([("a", "b", at(2 * i + 1), at(2 * i)) for i in range(1000)],
+                                  "dataset string, downstream string, written_at timestamp_ntz, read_at timestamp_ntz")
+    slice_of, _ = time_slices(steps, "dataset", "read_at", 10)
+    met = incidents.by_slice(steps, slice_of)
+    assert max(r["count"] for r in met.groupBy("dataset", "slice").count().collect()) <= 12
+    for minute in (-5, 0, 777, 1998, 1999):  # the first move read from then on
+        first = met.where(f"read_at >= TIMESTAMP_NTZ'{at(minute)}'").where(slice_of(F.lit(at(minute)).cast("timestamp_ntz")) == F.col("slice"))
+        assert first.agg(F.min("written_at")).first()[0] == (at(max(0, minute + minute % 2) + 1) if minute < 1999 else None)
