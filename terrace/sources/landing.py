@@ -41,10 +41,18 @@ def numbered_records(spark: SparkSession, paths) -> DataFrame:
     text = spark.read.option("lineSep", "\n").text(paths)
     run = ["path", "block", "run"]
     here = Window.partitionBy(*run).orderBy("line")
+    # Large files take as many tasks after a shuffle as they are read by, so that no task's share grows with them.
+    tasks = text.rdd.getNumPartitions()
+    few = tasks <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def spread(df: DataFrame, *keys: str) -> DataFrame:
+        return df if few else df.repartition(tasks, *keys)
+
     lines = (text.select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
                          F.monotonically_increasing_id().alias("line"))
              .withColumn("run", F.floor(F.col("line") / RUN_LINES))
              .withColumn("quotes", F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))))
+    lines = spread(lines, *run)
     # Whether an odd number of quotes stands before the line in its run, and how many lines of either kind came so far.
     odd = F.pmod(F.sum("quotes").over(here) - F.col("quotes"), F.lit(2))
     lines = (lines.withColumn("odd", odd).withColumn("odd_lines", F.sum("odd").over(here))
@@ -56,10 +64,10 @@ def numbered_records(spark: SparkSession, paths) -> DataFrame:
             .withColumn("inside", inside).withColumn("first", F.coalesce(F.sum(starts).over(before), F.lit(0)))
             .withColumn("paired", F.pmod(F.sum("quotes").over(Window.partitionBy("path")), F.lit(2)) == 0)
             .select(*run, "inside", "first", "paired"))
-    placed = lines.join(runs, run).withColumn("pos", F.col("first") + starts)
+    placed = lines.join(F.broadcast(runs), run).withColumn("pos", F.col("first") + starts)
     whole = (F.col("odd") == F.col("inside")) & (F.pmod("quotes", F.lit(2)) == 0)
     pieces = F.array_sort(F.collect_list(F.struct("block", "line", "value")))
-    joined = (placed.where(~whole).groupBy("path", "pos", "paired")
+    joined = (spread(placed.where(~whole), "path", "pos").groupBy("path", "pos", "paired")
               .agg(F.array_join(F.transform(pieces, lambda piece: piece["value"]), "\n").alias("value")))
     records = placed.where(whole).select("path", "pos", "value", "paired").unionByName(joined)
     # A line break of two characters leaves its first one behind, outside quotes.
@@ -84,7 +92,7 @@ def scan_landed_csv(spark: SparkSession, paths, columns=("name", "email")) -> La
     headers = headers.withColumn("reason", F.when(~F.col("paired"), "quotes that don't pair").when(repeated, "repeated header name"))
     rejected = headers.where(F.col("reason").isNotNull()).select("path", "header", "reason")
     accepted = headers.where(F.col("reason").isNull())
-    body = lines.where((F.col("pos") > 1) & (F.col("value") != "")).join(accepted.select("path", "names"), "path")
+    body = lines.where((F.col("pos") > 1) & (F.col("value") != "")).join(F.broadcast(accepted.select("path", "names")), "path")
     values = fields(F.col("value"))
     out = [F.col("path"), (F.col("pos") - 1).cast("int").alias("line_no")]
     for name in columns:

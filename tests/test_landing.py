@@ -2,6 +2,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from terrace.sources import landing
 from terrace.sources.landing import scan_landed_csv
 
@@ -81,3 +83,19 @@ def test_a_file_with_an_unclosed_quote_is_rejected(spark, scratch):
     scan = scan_landed_csv(spark, scratch + "/*.csv")
     assert [r.name for r in scan.rows.collect()] == ["Ann"]
     assert [(os.path.basename(r.path), r.reason) for r in scan.rejected.collect()] == [("open.csv", "quotes that don't pair")]
+
+
+def test_a_large_file_takes_more_tasks_than_the_shuffle_setting(spark, tmp_path):
+    # Made-up customer lines.
+    (tmp_path / "large.txt").write_text("name,email\n" + "".join(f'"a\n{i}",{i}@x.example\n' for i in range(9000)))
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+        spark.conf.set("spark.sql.shuffle.partitions", "2")
+        rows = scan_landed_csv(spark, str(tmp_path)).rows
+        tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) > 4 and max(t["count"] for t in tasks) < 4500
+        assert {(r.line_no, r.name, r.email) for r in rows.collect()} == {(i + 1, f"a\n{i}", f"{i}@x.example") for i in range(9000)}
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
