@@ -101,3 +101,9 @@ def test_users_in_many_intervals_are_counted_from_blocks_of_time(spark):
                         spark.createDataFrame(rows, "dataset string, at timestamp_ntz, before timestamp_ntz, users long"),
                         "dataset", "at", "before", ["users"], slice_rows=2)
     assert {tuple(r)[:3]: r.users for r in got.collect() if r.users} == {k: n for k, n in want.items() if n}
+
+
+def test_rows_without_a_key_are_kept_in_one_pass(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "a"), (3, None), (4, None), (5, "b")], "id long, k string")
+    kept = first_per_key(df, ["k"], ["id"], distinct_order=True)
+    assert sorted(r.id for r in kept.collect()) == [1, 3, 4, 5]

@@ -86,3 +86,16 @@ def test_emptying_many_old_folders_takes_no_job_each(spark, scratch):
         store.publish(spark.range(v + 1).withColumn("day", F.col("id") % 2), "t", str(v), folders_by=["day"])
     assert jobs_of(spark, "erase", lambda: store.erase_old("t")) < 6
     assert [spark.read.parquet(store.version_path("t", str(v))).count() for v in range(7)] == [0] * 6 + [7]
+
+
+def test_staging_computes_each_row_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(n):
+        seen.add(1)
+        return n
+
+    rows = spark.range(50).select(counted("id").alias("n"), "id", (F.col("id") % 3).cast("string").alias("part"))
+    TableStore(spark, scratch).stage_partitions(rows, "t", "part", ["0", "1", "2"], order="id")
+    assert seen.value == 50 and spark.read.parquet(f"{scratch}/t").count() == 50
