@@ -210,3 +210,25 @@ def test_more_batches_take_no_more_jobs(spark, scratch):
         return jobs
 
     assert load(22) < load(2) + 10
+
+
+def test_a_stop_costs_only_the_group_being_loaded(spark, scratch, monkeypatch):
+    # Made-up customer lines, two in each of five batches; the first address comes again in each.
+    feed = spark.createDataFrame([(2 * b + i, b, i + 1, "N", f"p{b * i}@x.test") for b in range(5) for i in range(2)], FEED)
+    files = spark.createDataFrame([(b, b, dt.datetime(2026, 1, 1 + b)) for b in range(5)], FILES)
+    whole = C.CustomerLoader(spark, TableStore(spark, f"{scratch}/whole"), feed, files).run().collect()
+    monkeypatch.setattr(C, "FIRST_GROUP_LINES", 2, raising=False)
+    store = TableStore(spark, f"{scratch}/stopped")
+    loader, writes, stage = C.CustomerLoader(spark, store, feed, files), [], store.stage_partitions
+
+    def stopping(*args, **more):
+        writes.append(args[1])
+        if len(writes) == 3:
+            raise InterruptedError
+        stage(*args, **more)
+
+    monkeypatch.setattr(store, "stage_partitions", stopping)
+    with pytest.raises(InterruptedError):
+        loader.run()
+    assert loader.finished() == {0}
+    assert sorted(loader.run().collect()) == sorted(whole)
