@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+FILE_ROWS = 1 << 20  # a day with more new rows is written by several tasks
+
 
 def make_table(rows: DataFrame, day: str, target: str) -> None:
     """Make the table at target readable before its first row; rows that it has stay."""
@@ -16,13 +18,16 @@ def make_table(rows: DataFrame, day: str, target: str) -> None:
 
 def append_new(batch: DataFrame, keys: Sequence[str], day: str, target: str) -> None:
     """Append rows of batch whose keys the table at target lacks, looking only at the days in batch."""
-    days = [r[0] for r in batch.select(day).distinct().collect()]
+    rows = dict(batch.groupBy(day).count().collect())
+    days = list(rows)
     kept = (batch.sparkSession.read.schema(batch.schema).parquet(target)
             .where(F.col(day).isin(days) | F.col(day).isNull()))
     kept = kept.select(*[F.col(k).alias(f"_{k}") for k in keys])
     same = [batch[k].eqNullSafe(kept[f"_{k}"]) for k in keys]
     new = batch.dropDuplicates(list(keys)).join(kept, same, "left_anti")
-    new.write.mode("append").partitionBy(day).parquet(target)
+    # Rows of a day go to few tasks: otherwise each task writes a file for each day.
+    share = F.pmod(F.xxhash64(*keys), F.lit(1 + max(rows.values(), default=0) // FILE_ROWS))
+    new.repartition(day, share).write.mode("append").partitionBy(day).parquet(target)
 
 
 def start_append_once(stream: DataFrame, keys: Sequence[str], day: str, checkpoint: str, target: str,

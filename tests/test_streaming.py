@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from terrace.plans.audit import AUDIT_SCHEMA
 from terrace.store import TableStore
+from terrace.streaming.append_once import append_new, make_table
 from terrace.streaming.audit_stream import WindowTable, start_audit_log_ingest, start_window_counts
 from terrace.streaming.customer_stream import HELD_BACK, CustomerFeedStream
 from terrace.streaming.purchase_stream import start_purchase_raw_load
@@ -93,3 +96,15 @@ def test_customer_batches_load_when_their_announced_files_are_in(spark, scratch)
         assert {r.file_id for r in stream.store.read(HELD_BACK).collect()} == {4, 5, 6}
     assert results[0] == results[1] == [(1, 1, "n2", "p2@x.example", _at(2)), (2, 2, "n1", "p1@x.example", _at(3)),
                                         (3, 3, "n3", "p3@x.example", _at(3))]
+
+
+def test_a_day_is_appended_in_few_files(spark, scratch):
+    rows = spark.range(400).select("id", F.expr("date'2026-01-01' + cast(id % 4 as int)").alias("day"))
+    make_table(rows, "day", scratch)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        append_new(rows, ["id", "day"], "day", scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    kept = spark.read.parquet(scratch)
+    assert kept.count() == 400 and kept.select(F.input_file_name()).distinct().count() == 4
