@@ -232,3 +232,35 @@ def test_a_stop_costs_only_the_group_being_loaded(spark, scratch, monkeypatch):
         loader.run()
     assert loader.finished() == {0}
     assert sorted(loader.run().collect()) == sorted(whole)
+
+
+@pytest.mark.parametrize("erased", [False, True])
+def test_the_lines_of_a_batch_that_fits_one_task_move_once(spark, scratch, monkeypatch, erased):
+    feed, files = _runs(spark)
+    store, plans = TableStore(spark, scratch), []
+    if erased:
+        tokens = spark.createDataFrame([("no such token", dt.datetime(2026, 1, 1))], "token string, erased_at timestamp_ntz")
+        store.append(tokens, C.CustomerLoader.ERASED, "1")
+    stage = store.stage_partitions
+
+    def seen(df, *args, **more):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        stage(df, *args, **more)
+
+    monkeypatch.setattr(store, "stage_partitions", seen)
+    C.CustomerLoader(spark, store, feed, files, "made-up secret").run()
+    assert plans[0].count("Exchange hashpartitioning") == 1
+
+
+def test_batches_for_many_tasks_load_like_those_for_one(spark, scratch, monkeypatch):
+    feed, files = _runs(spark)
+
+    def load(name):
+        loader = C.CustomerLoader(spark, TableStore(spark, f"{scratch}/{name}"), feed, files)
+        loader.run()
+        snapshots = spark.read.parquet(loader.store.table_path(loader.RAW)).drop("v")
+        return [sorted(map(str, df.collect())) for df in (loader.dimension(), loader.load_log(), snapshots)]
+
+    one = load("one")
+    monkeypatch.setattr(C, "TASK_LINES", 2)
+    assert load("many") == one

@@ -99,3 +99,20 @@ def test_staging_computes_each_row_once(spark, scratch):
     rows = spark.range(50).select(counted("id").alias("n"), "id", (F.col("id") % 3).cast("string").alias("part"))
     TableStore(spark, scratch).stage_partitions(rows, "t", "part", ["0", "1", "2"], order="id")
     assert seen.value == 50 and spark.read.parquet(f"{scratch}/t").count() == 50
+
+
+def test_commits_in_turn_take_effect_one_by_one(spark, scratch, monkeypatch):
+    store, shown = TableStore(spark, scratch), []
+    show = store._show_file
+
+    def stopping(*args):
+        if len(shown) == 3:
+            raise InterruptedError
+        shown.append(args)
+        show(*args)
+
+    monkeypatch.setattr(store, "_show_file", stopping)
+    with pytest.raises(InterruptedError):
+        store.commit_in_turn([[("t", "load", str(i), {}), ("u", "load", str(i), {})] for i in range(20)])
+    later = TableStore(spark, scratch)
+    assert [[r["version"] for r in s.commits(t)] for s in (store, later) for t in "tu"] == [["0", "1", "2"]] * 4
