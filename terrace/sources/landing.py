@@ -20,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from terrace.session import ensure_checkpoint_dir
+
 # multiLine keeps line breaks inside quotes as they are.
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "multiLine": "true", "lineSep": "\n",
                "maxCharsPerColumn": "-1"}
@@ -79,23 +81,26 @@ def scan_landed_csv(spark: SparkSession, paths, columns=("name", "email")) -> La
     lines = numbered_records(spark, paths)
     headers = lines.where(F.col("pos") == 1).select(
         "path", F.regexp_replace("value", f"^{BOM}", "").alias("header"), "paired")
+    ensure_checkpoint_dir(spark)
+    headers = headers.checkpoint()  # one row per file, found by reading all lines
     width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
     schema = ", ".join(f"c{i} STRING" for i in range(width))
 
-    def fields(c):
-        parsed = F.from_csv(c, schema, CSV_OPTIONS)
-        return F.array(*[parsed[f"c{i}"] for i in range(width)])
+    def with_fields(df, record, name):
+        # A step of its own: otherwise the record is parsed again for each of its fields.
+        parsed = df.withColumn("parsed", F.from_csv(record, schema, CSV_OPTIONS))
+        return parsed.withColumn(name, F.array(*[F.col(f"parsed.c{i}") for i in range(width)])).drop("parsed")
 
-    headers = headers.withColumn("names", fields(F.col("header")))
+    headers = with_fields(headers, "header", "names")
     headers = headers.withColumn("names", F.filter("names", lambda x: x.isNotNull()))
     repeated = F.size(F.array_distinct("names")) != F.size("names")
     headers = headers.withColumn("reason", F.when(~F.col("paired"), "quotes that don't pair").when(repeated, "repeated header name"))
     rejected = headers.where(F.col("reason").isNotNull()).select("path", "header", "reason")
     accepted = headers.where(F.col("reason").isNull())
     body = lines.where((F.col("pos") > 1) & (F.col("value") != "")).join(F.broadcast(accepted.select("path", "names")), "path")
-    values = fields(F.col("value"))
+    body = with_fields(body, "value", "values")
     out = [F.col("path"), (F.col("pos") - 1).cast("int").alias("line_no")]
     for name in columns:
         at = F.array_position("names", name)
-        out.append(F.when(at > 0, F.coalesce(F.element_at(values, at.cast("int")), F.lit(""))).alias(name))
+        out.append(F.when(at > 0, F.coalesce(F.element_at("values", at.cast("int")), F.lit(""))).alias(name))
     return LandedScan(body.select(*out), rejected)
