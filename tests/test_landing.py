@@ -104,4 +104,4 @@ def test_a_large_file_takes_more_tasks_than_the_shuffle_setting(spark, tmp_path)
 def test_each_record_is_parsed_once_however_many_columns_are_read(spark, scratch):
     _write(scratch, "a.csv", "name,email,source\nAnn,ann@x.io,web\n")
     plan = scan_landed_csv(spark, scratch + "/a.csv").rows._jdf.queryExecution().optimizedPlan().toString()
-    assert max(step.count("from_csv(") for step in plan.splitlines() if "value#" in step) == 1
+    assert plan.count("(maxCharsPerColumn,-1), value#") == 1  # the end of a call that parses records
